@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -24,8 +25,12 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if v is pd.NaT:
+        return None
     if isinstance(v, pd.Timestamp):
-        return (v.tz_convert(None) if v.tzinfo else v).to_datetime64()
+        v = (v.tz_convert(None) if v.tzinfo else v).to_datetime64()
+    if isinstance(v, np.datetime64):
+        return None if np.isnat(v) else v.astype("datetime64[us]")
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
