@@ -162,3 +162,39 @@ SELECT device_id, property_measured, to_timestamp((b + 1) * 60) AS "timestamp",
        CASE WHEN fc = 0 THEN 0.0 ELSE fs / fc END AS simple_moving_average
 FROM fr
 """
+
+
+def backfill_day(spark: SparkSession, data_dir: str, table_path: str, day_start: str,
+                 day_end: str) -> DataFrame:
+    """Recompute the deployed metrics for one day and replace that day in the table.
+
+    Rows are those of bars starting in ``[day_start, day_end)``; frames still
+    see the bars just before the day.  The table is partitioned by ``date``
+    and written with dynamic partition overwrite, so only the day's partition
+    is replaced (atomically per partition) and reruns give the same table.
+    """
+    from ticksmith.functions.time import ts_literal
+
+    rows = device_metrics_job(spark, data_dir)
+    start = F.col("timestamp") - F.expr(f"INTERVAL {BAR_WIDTH_S} SECONDS")
+    day = rows.where((start >= ts_literal(day_start)) & (start < ts_literal(day_end)))
+    day = day.withColumn("date", F.to_date(start))
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        day.write.mode("overwrite").partitionBy("date").parquet(table_path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    return spark.read.parquet(table_path)
+
+
+def device_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill 2026-03-02 into a metric table (twice, to show reruns are
+    idempotent) and return that day's rows as stored."""
+    from ticksmith.session import run_folder
+
+    table = run_folder(spark, "device-metrics")
+    for _ in range(2):
+        backfill_day(spark, data_dir, table, "2026-03-02T00:00:00Z", "2026-03-03T00:00:00Z")
+    stored = spark.read.parquet(table)
+    return stored.where(F.col("date") == F.lit("2026-03-02").cast("date")).drop("date")

@@ -69,3 +69,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Needed only by the steps that run Python on executors (binary decoding,
+    stateful stream processors, record-file encoding).  The package source
+    is zipped once per session and distributed by Spark.
+    """
+    import os
+    import zipfile
+
+    app_id = spark.sparkContext.applicationId
+    if app_id in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="ticksmith-pkg-")
+    zip_path = os.path.join(out_dir, "ticksmith.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(zip_path)
+    _SHIPPED.add(app_id)
