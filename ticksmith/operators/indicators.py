@@ -103,11 +103,14 @@ def trailing_metrics(bars: DataFrame, keys: Sequence[str], width_s: float, lookb
     d = bars
     if chunk_s and n > 1:
         cb = max(int(chunk_s // width_s), n)
-        d = d.withColumns({"_tchunk": F.floor(F.col("bar") / F.lit(cb)).cast("long"),
-                           "_ctx": F.lit(False)})
-        ctx = (d.where(F.pmod(F.col("bar"), F.lit(cb)) >= F.lit(cb - (n - 1)))
-               .withColumns({"_tchunk": F.col("_tchunk") + 1, "_ctx": F.lit(True)}))
-        d = d.unionByName(ctx)
+        # Each bar belongs to its own chunk; the last n - 1 slots of a chunk
+        # are also copied, flagged as context, into the next chunk.  One
+        # explode keeps this a single pass over the bars.
+        near_end = F.pmod(F.col("bar"), F.lit(cb)) >= F.lit(cb - (n - 1))
+        copies = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+        d = d.withColumn("_ctx", F.explode(copies))
+        d = d.withColumn("_tchunk", (F.floor(F.col("bar") / F.lit(cb)) +
+                                     F.when(F.col("_ctx"), 1).otherwise(0)).cast("long"))
         part.append("_tchunk")
     ordered = Window.partitionBy(*part).orderBy("bar")
     frame = ordered.rangeBetween(-(n - 1), 0)
@@ -115,15 +118,16 @@ def trailing_metrics(bars: DataFrame, keys: Sequence[str], width_s: float, lookb
 
     need = set(wanted)
     step1 = {}
-    if need & {"up_down_movement", "relative_strength_index"}:
-        diff = x - F.lag(x).over(ordered)
-        step1["_up_d"] = F.coalesce(F.greatest(diff, F.lit(0.0)), F.lit(0.0))
-        step1["_dn_d"] = F.coalesce(F.least(diff, F.lit(0.0)), F.lit(0.0))
-    if "log_return" in need:
+    if need & {"up_down_movement", "relative_strength_index", "log_return"}:
         step1["_prev_x"] = F.lag(x).over(ordered)
+    if "log_return" in need:
         step1["_prev_bar"] = F.lag("bar").over(ordered)
     if step1:
         d = d.withColumns(step1)
+    if need & {"up_down_movement", "relative_strength_index"}:
+        diff = x - F.col("_prev_x")
+        d = d.withColumns({"_up_d": F.coalesce(F.greatest(diff, F.lit(0.0)), F.lit(0.0)),
+                           "_dn_d": F.coalesce(F.least(diff, F.lit(0.0)), F.lit(0.0))})
 
     m = F.count(F.lit(1)).over(frame)
     cols: dict[str, Column] = {"sum_movement_count": m}
@@ -203,13 +207,12 @@ def trailing_metrics(bars: DataFrame, keys: Sequence[str], width_s: float, lookb
         pv, sv = F.col("_pv"), F.col("_sv")
         out["vwap"] = F.when(F.coalesce(pv, F.lit(0.0)) == 0, F.lit(0.0)).when(
             F.coalesce(sv, F.lit(0.0)) == 0, F.lit(0.0)).otherwise(pv / sv)
-    custom_cols = [c for fn_cols in [] for c in fn_cols]
     d = d.withColumns(out)
     if "_ctx" in d.columns:
         d = d.where(~F.col("_ctx"))
     extra_custom = [c for c in cols if not c.startswith("_") and c != "sum_movement_count"]
     keep = [c for c in base_cols] + ["sum_movement_count"] + \
-        [c for c in out if c not in base_cols] + [c for c in extra_custom if c not in out] + custom_cols
+        [c for c in out if c not in base_cols] + [c for c in extra_custom if c not in out]
     seen: list[str] = []
     for c in keep:
         if c not in seen:

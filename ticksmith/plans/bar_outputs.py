@@ -133,3 +133,36 @@ def combined_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_catalogue_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature names and types of the per-device examples, per span."""
     return feature_catalogue(device_examples(spark, data_dir))
+
+
+def record_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write per-device examples as record files (per span, five shards) and
+    read them back: one row per stored record."""
+    from ticksmith.session import run_folder
+    from ticksmith.sinks.records import read_record_files, write_record_files
+
+    path = run_folder(spark, "example-records")
+    write_record_files(device_examples(spark, data_dir), path, shard_key="device_id")
+    return read_record_files(spark, path)
+
+
+def example_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-device examples as compact JSON messages."""
+    from ticksmith.sinks.records import example_messages
+
+    return example_messages(device_examples(spark, data_dir), keep=("device_id", "span_start"))
+
+
+def training_example_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars, sliding five-minute sequences and per-device snapshots written as
+    record files; returns the stored records as read back."""
+    from ticksmith.session import run_folder
+    from ticksmith.sinks.records import read_record_files, write_record_files
+
+    steps = int(SPAN_S // BAR_WIDTH_S)
+    seqs = bar_sequences(device_bars(spark, data_dir), DEVICE_KEYS, SPAN_S, BAR_WIDTH_S, BAR_FIELDS,
+                         exact_count=steps)
+    examples = sequences_to_examples(seqs, "device_id", "property_measured", steps)
+    path = run_folder(spark, "training-examples")
+    write_record_files(examples, path, shard_key="device_id")
+    return read_record_files(spark, path)
