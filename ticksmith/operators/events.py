@@ -135,8 +135,10 @@ def frame_events(alerts: DataFrame, keys: Sequence[str], gap_s: float, ts: str =
         F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}")) > gap)
     d = d.withColumn("_start", F.when(is_new, F.col(ts)))
     d = with_carry_forward(d, keys, order_cols, chunk, "_start", "frame_start").drop("_start", f"_prev_{ts}")
-    ident = F.sha2(F.to_json(F.struct(*[F.col(k) for k in keys],
-                                      F.unix_micros("frame_start").alias("start"))), 256)
+    # Same formula as the streaming frame processor: sha256 of the keys and
+    # the frame start in epoch microseconds, joined by the unit separator.
+    ident = F.sha2(F.concat_ws("\x1f", *[F.col(k).cast("string") for k in keys],
+                               F.unix_micros("frame_start").cast("string")), 256)
     return d.withColumn("event_id", F.substring(ident, 1, 32))
 
 

@@ -78,3 +78,8 @@ SELECT device_id, property_measured, ts, value, false AS is_gap_fill FROM p
 UNION ALL
 SELECT device_id, property_measured, to_timestamp((fb + 1) * 60) - INTERVAL 1 MILLISECOND, 0.0, true FROM f
 """
+
+
+def gap_fill_ttl_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-minute zero fills over the one-day range of the feed."""
+    return _as_device(gap_fill(day_points(spark, data_dir), POINT_KEYS, BAR_WIDTH_S, ttl_s=120))

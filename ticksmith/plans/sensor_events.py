@@ -336,3 +336,10 @@ SELECT device_id, event_type, min(ts) AS start_time,
        count(*) AS alert_count
 FROM f GROUP BY device_id, event_type, fno
 """
+
+
+def day_version_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version changes over the readings of one day (the stream's day range)."""
+    r = _readings(spark, data_dir)
+    day = r.where((F.col("timestamp") >= ts_literal(DAY_START)) & (F.col("timestamp") < ts_literal(HORIZON)))
+    return ev.version_changes(day)
