@@ -198,3 +198,22 @@ def device_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         backfill_day(spark, data_dir, table, "2026-03-02T00:00:00Z", "2026-03-03T00:00:00Z")
     stored = spark.read.parquet(table)
     return stored.where(F.col("date") == F.lit("2026-03-02").cast("date")).drop("date")
+
+
+def day_bars(spark: SparkSession, data_dir: str, day_start: str = "2026-03-02T00:00:00Z",
+             day_end: str = "2026-03-03T00:00:00Z") -> DataFrame:
+    """One-minute device bars over one day of points."""
+    from ticksmith.functions.time import ts_literal
+
+    pts = device_points(spark, data_dir)
+    pts = pts.where((F.col("ts") >= ts_literal(day_start)) & (F.col("ts") < ts_literal(day_end)))
+    return tumbling_bars(pts, POINT_KEYS, BAR_WIDTH_S).withColumnsRenamed(
+        {"major_key": "device_id", "minor_key": "property_measured"})
+
+
+def day_trailing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed metric set (sum, min, max, SMA, deviation, RSI) over one day, in batch."""
+    m = metric_table(day_bars(spark, data_dir), DEVICE_KEYS,
+                     ["simple_moving_average", "standard_deviation", "relative_strength_index"])
+    return m.select(*DEVICE_KEYS, "window_start", "sum_value", "min_value", "max_value",
+                    "simple_moving_average", "standard_deviation", "relative_strength_indicator")

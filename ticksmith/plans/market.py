@@ -177,3 +177,9 @@ def remap_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = feed_numeric_points(spark, data_dir).select(*SERIES, "ts", "value").unionByName(device)
     bars = tumbling_bars(align.keep_series(pts, members), SERIES, BAR_WIDTH_S)
     return align.remap_groups(bars, weights, ["last_value"])
+
+
+def feed_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote and trade points together (quotes with a null volume)."""
+    q = quote_feed(spark, data_dir)[0]
+    return q.unionByName(trade_feed(spark, data_dir)[0])

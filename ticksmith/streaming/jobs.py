@@ -149,9 +149,13 @@ EVENT_SCHEMA = ("device_id string, event_type string, event_id string, severity
                 "value double")
 
 
-def event_frames_stream(alerts: DataFrame, gap_s: float = 60, delay: str = "4 hours") -> DataFrame:
-    """Alert rows with the id of their frame (same ids as the batch framing)."""
-    d = alerts.withWatermark("timestamp", delay)
+def event_frames_stream(alerts: DataFrame, gap_s: float = 60, delay: str | None = "4 hours") -> DataFrame:
+    """Alert rows with the id of their frame (same ids as the batch framing).
+
+    ``delay`` sets the event-time watermark; pass None when the input already
+    carries one.
+    """
+    d = alerts.withWatermark("timestamp", delay) if delay else alerts
     out = _tws(d, ["device_id", "event_type"], P.EventFrameProcessor(gap_s), EVENT_SCHEMA)
     return out.select("device_id", "event_id", "event_type", "severity", "device_version", "comments",
                       "timestamp", "property_measured", "value")
@@ -199,3 +203,54 @@ def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> Data
         if schema:
             return spark.createDataFrame([], schema)
         raise
+
+
+# ------------------------------------------------------- message streams
+
+def event_framing_stream(messages: DataFrame, gap_s: float = 60,
+                         delay: str = "4 hours") -> tuple[DataFrame, DataFrame]:
+    """Alert messages to (event rows with frame ids, quarantined messages).
+
+    Messages with a null body are heartbeats.  One event-time watermark (on
+    the alert time, ``delay`` behind the latest) bounds both the dedupe of
+    redelivered copies and the framing state, so a message published late
+    still joins the frame its time places it in.
+    """
+    from ticksmith.sources.sensor import ALERT_FIELDS, decode_alerts
+
+    good, bad = decode_alerts(messages.where(F.col("body").isNotNull()))
+    beats = messages.where(F.col("body").isNull()).select(
+        F.lit(None).cast("bigint").alias("message_id"),
+        *[F.col("publish_time").alias(f) if f == "timestamp"
+          else F.lit(None).cast("double" if f == "value" else "string").alias(f) for f in ALERT_FIELDS])
+    alerts = (good.unionByName(beats).withWatermark("timestamp", delay)
+              .dropDuplicatesWithinWatermark(["message_id"]).drop("message_id"))
+    return event_frames_stream(alerts, gap_s, None), bad
+
+
+def market_feed_batches(points_path: str, dead_path: str):
+    """A ``foreachBatch`` writer: parse each batch of quote and trade messages
+    (column ``source``) into points (partitioned by date) and dead letters.
+
+    Both outputs of a batch go to ``batch_id=<n>`` folders in overwrite
+    mode, so a replayed batch replaces its own output.
+    """
+    from ticksmith.sources.market import quote_points, trade_points
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        msgs = batch.where(F.col("body").isNotNull())
+        q_pts, q_bad = quote_points(msgs.where(F.col("source") == "quote"))
+        t_pts, t_bad = trade_points(msgs.where(F.col("source") == "trade"))
+        pts = q_pts.unionByName(t_pts).withColumn("date", F.to_date("ts"))
+        pts.write.mode("overwrite").partitionBy("date").parquet(f"{points_path}/batch_id={batch_id}")
+        q_bad.unionByName(t_bad).write.mode("overwrite").parquet(f"{dead_path}/batch_id={batch_id}")
+
+    return write
+
+
+def market_feed_stream(quotes: DataFrame, trades: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
+    """Both feeds as one de-duplicated message stream tagged by ``source``."""
+    both = quotes.select(F.lit("quote").alias("source"), "*").unionByName(
+        trades.select(F.lit("trade").alias("source"), "*"))
+    return both.withWatermark("received_time", dedupe_delay).dropDuplicatesWithinWatermark(
+        ["source", "message_id"])
