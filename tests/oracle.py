@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import datetime, timezone
 
 import duckdb
 import numpy as np
@@ -27,6 +28,10 @@ def _norm(v):
         return None if math.isnan(v) else v
     if v is pd.NaT:
         return None
+    if isinstance(v, datetime) and not isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
+        return np.datetime64(v, "us")
     if isinstance(v, pd.Timestamp):
         v = (v.tz_convert(None) if v.tzinfo else v).to_datetime64()
     if isinstance(v, np.datetime64):

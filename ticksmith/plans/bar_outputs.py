@@ -166,3 +166,40 @@ def training_example_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "training-examples")
     write_record_files(examples, path, shard_key="device_id")
     return read_record_files(spark, path)
+
+
+# Reference SQL (DuckDB) for merged bars, snapshots and sequences, built on
+# the bar and frame definitions of the device metric SQL.
+from ticksmith.plans.device_metrics import _BARS_SQL  # noqa: E402
+
+MERGED_BARS_SQL = "WITH " + _BARS_SQL + """
+SELECT b.device_id, b.property_measured, to_timestamp(b.b * 60) AS window_start,
+       to_timestamp((b.b + 1) * 60) AS window_end, first_value, last_value, min_value, max_value,
+       sum_value, data_point_count, false AS has_gap_fill, data_point_count = 0 AS is_all_gap_fill,
+       CASE WHEN fc = 0 THEN 0.0 ELSE fs / fc END AS simple_moving_average,
+       sd AS standard_deviation, m AS sum_movement_count
+FROM bars b JOIN fr ON b.device_id = fr.device_id AND b.property_measured = fr.property_measured
+     AND b.b = fr.b"""
+
+WINDOW_SNAPSHOT_SQL = "WITH " + _BARS_SQL + """
+SELECT to_timestamp(b * 60) AS window_start,
+       list({'device_id': device_id, 'property_measured': property_measured, 'last_value': last_value,
+             'data_point_count': data_point_count}
+            ORDER BY device_id, property_measured, last_value, data_point_count) AS bars
+FROM bars GROUP BY b"""
+
+ENTITY_SNAPSHOT_SQL = "WITH " + _BARS_SQL + """
+SELECT device_id, to_timestamp(b * 60) AS window_start,
+       list({'property_measured': property_measured, 'last_value': last_value, 'sum_value': sum_value,
+             'data_point_count': data_point_count}
+            ORDER BY property_measured, last_value, sum_value, data_point_count) AS bars
+FROM bars GROUP BY device_id, b"""
+
+BAR_SEQUENCES_SQL = "WITH " + _BARS_SQL + """,
+spans AS (SELECT *, unnest(range(b - 4, b + 1)) AS s FROM bars)
+SELECT device_id, property_measured, to_timestamp(s * 60) AS span_start,
+       to_timestamp((s + 5) * 60) AS span_end, count(*) AS bar_count,
+       list({'window_start': to_timestamp(b * 60), 'first_value': first_value, 'last_value': last_value,
+             'min_value': min_value, 'max_value': max_value, 'sum_value': sum_value,
+             'data_point_count': data_point_count} ORDER BY b) AS bars
+FROM spans GROUP BY device_id, property_measured, s"""

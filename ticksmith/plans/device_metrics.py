@@ -217,3 +217,91 @@ def day_trailing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                      ["simple_moving_average", "standard_deviation", "relative_strength_index"])
     return m.select(*DEVICE_KEYS, "window_start", "sum_value", "min_value", "max_value",
                     "simple_moving_average", "standard_deviation", "relative_strength_indicator")
+
+
+# Reference SQL (DuckDB) for bars and single trailing metrics.  ``_BARS``
+# builds one row per series and minute with first/last by time (ties by
+# value); ``_FRAME`` pairs every bar j with the bars i of its ten-minute frame.
+_POINTS_SQL = """p AS (
+  SELECT device_id, property_measured, "timestamp" AS ts, value,
+         epoch_us("timestamp") // 60000000 AS b
+  FROM device_readings WHERE property_measured IS NOT NULL AND value IS NOT NULL)"""
+
+_BARS_SQL = _POINTS_SQL + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY device_id, property_measured, b
+                                        ORDER BY ts, value) AS rf,
+                     row_number() OVER (PARTITION BY device_id, property_measured, b
+                                        ORDER BY ts DESC, value DESC) AS rl FROM p),
+bars AS (SELECT device_id, property_measured, b,
+                max(CASE WHEN rf = 1 THEN value END) AS first_value, min(ts) AS first_ts,
+                max(CASE WHEN rl = 1 THEN value END) AS last_value, max(ts) AS last_ts,
+                min(value) AS min_value, max(value) AS max_value, sum(value) AS sum_value,
+                count(*) AS data_point_count
+         FROM ranked GROUP BY device_id, property_measured, b),
+seq AS (SELECT *, row_number() OVER (PARTITION BY device_id, property_measured ORDER BY b) AS r,
+               last_value - lag(last_value) OVER (PARTITION BY device_id, property_measured ORDER BY b) AS d,
+               lag(b) OVER (PARTITION BY device_id, property_measured ORDER BY b) AS pb
+        FROM bars),
+fr AS (SELECT j.device_id, j.property_measured, j.b, count(*) AS m,
+              sum(i.sum_value) AS fs, sum(i.data_point_count) AS fc,
+              stddev_pop(i.last_value) AS sd,
+              sum(CASE WHEN i.pb >= j.b - 9 AND i.d > 0 THEN i.d ELSE 0 END) AS up,
+              sum(CASE WHEN i.pb >= j.b - 9 AND i.d < 0 THEN i.d ELSE 0 END) AS dn,
+              sum(pow(0.5, j.r - i.r) * i.last_value) / sum(pow(0.5, j.r - i.r)) AS ema
+       FROM seq j JOIN seq i ON i.device_id = j.device_id AND i.property_measured = j.property_measured
+            AND i.b BETWEEN j.b - 9 AND j.b
+       GROUP BY j.device_id, j.property_measured, j.b)"""
+
+TUMBLING_BARS_SQL = "WITH " + _BARS_SQL + """
+SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
+       to_timestamp((b + 1) * 60) AS window_end, first_value, first_ts, last_value, last_ts,
+       min_value, max_value, sum_value, data_point_count, false AS has_gap_fill, false AS is_all_gap_fill
+FROM bars"""
+
+SMA_SQL = "WITH " + _BARS_SQL + """
+SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
+       CASE WHEN fc = 0 THEN 0.0 ELSE fs / fc END AS simple_moving_average, m AS sum_movement_count
+FROM fr"""
+
+EMA_SQL = "WITH " + _BARS_SQL + """
+SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
+       ema AS exponential_moving_average FROM fr"""
+
+STDDEV_SQL = "WITH " + _BARS_SQL + """
+SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
+       sd AS standard_deviation, m AS sum_movement_count FROM fr"""
+
+BANDS_SMA_SQL = "WITH " + _BARS_SQL + """
+SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
+       fs / fc AS bb_middle_band_sma, fs / fc + 2 * sd AS bb_upper_band_sma,
+       fs / fc - 2 * sd AS bb_bottom_band_sma FROM fr"""
+
+BANDS_EMA_SQL = "WITH " + _BARS_SQL + """
+SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
+       ema AS bb_middle_band_ema, ema + 2 * sd AS bb_upper_band_ema, ema - 2 * sd AS bb_bottom_band_ema
+FROM fr"""
+
+UP_DOWN_SQL = "WITH " + _BARS_SQL + """
+SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
+       up AS sum_up_movement, dn AS sum_down_movement, m AS sum_movement_count FROM fr"""
+
+RSI_SQL = "WITH " + _BARS_SQL + """
+SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
+       up / m AS abs_moving_average_gain, -dn / m AS abs_moving_average_loss,
+       CASE WHEN up = 0 AND dn = 0 THEN 0.0 WHEN dn = 0 THEN 0.0 WHEN up = 0 THEN 100.0
+            ELSE (up / m) / (-dn / m) END AS relative_strength,
+       CASE WHEN up = 0 AND dn = 0 THEN 0.0 WHEN dn = 0 THEN 100.0 WHEN up = 0 THEN 0.0
+            ELSE 100.0 - 100.0 / (1.0 + (up / m) / (-dn / m)) END AS relative_strength_indicator,
+       up AS sum_up_movement, dn AS sum_down_movement, m AS sum_movement_count
+FROM fr"""
+
+MEASUREMENT_POINTS_SQL = """
+SELECT device_id AS major_key, property_measured AS minor_key, "timestamp" AS ts, value,
+       false AS is_gap_fill
+FROM device_readings WHERE property_measured IS NOT NULL AND value IS NOT NULL"""
+
+LATEST_POINT_SQL = "WITH " + _POINTS_SQL + """
+SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_id, property_measured, b
+                               ORDER BY ts DESC, value DESC) AS rn FROM p) t
+WHERE rn = 1"""

@@ -83,3 +83,57 @@ SELECT device_id, property_measured, to_timestamp((fb + 1) * 60) - INTERVAL 1 MI
 def gap_fill_ttl_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-minute zero fills over the one-day range of the feed."""
     return _as_device(gap_fill(day_points(spark, data_dir), POINT_KEYS, BAR_WIDTH_S, ttl_s=120))
+
+
+def _fill_sql(day_only: bool, limit: str, value: str, after: str | None = None) -> str:
+    """DuckDB SQL for real points plus fills: ``limit`` is the last fill
+    window in terms of ``b`` (the occupied window), ``value`` the fill value
+    in terms of ``x`` (the seed value) and the series columns."""
+    day = ("AND \"timestamp\" >= TIMESTAMPTZ '2026-03-02 00:00:00+00' "
+           "AND \"timestamp\" < TIMESTAMPTZ '2026-03-03 00:00:00+00'") if day_only else ""
+    where = f"WHERE ts > TIMESTAMPTZ '{after}'" if after else ""
+    return f"""
+WITH p AS (SELECT device_id, property_measured, "timestamp" AS ts, value,
+                  epoch_us("timestamp") // 60000000 AS b
+           FROM device_readings WHERE property_measured IS NOT NULL AND value IS NOT NULL {day}),
+seed AS (SELECT device_id, property_measured, b, value AS x FROM (
+           SELECT *, row_number() OVER (PARTITION BY device_id, property_measured, b
+                                        ORDER BY ts DESC, value DESC) AS rn FROM p) t WHERE rn = 1),
+nx AS (SELECT *, lead(b) OVER (PARTITION BY device_id, property_measured ORDER BY b) AS nb FROM seed),
+f AS (SELECT device_id, property_measured, x,
+             unnest(range(b + 1, least(coalesce(nb - 1, {limit}), {limit}) + 1)) AS fb FROM nx),
+u AS (SELECT device_id, property_measured, ts, value, false AS is_gap_fill FROM p
+      UNION ALL
+      SELECT device_id, property_measured, to_timestamp((fb + 1) * 60) - INTERVAL 1 MILLISECOND,
+             {value}, true FROM f)
+SELECT * FROM u {where}
+"""
+
+
+# Reference SQL (DuckDB) for the fill variants.
+GAP_FILL_STOP_SQL = _fill_sql(True, "29541599", "x")
+GAP_FILL_EXCLUSIONS_SQL = _fill_sql(
+    False, "b + 2",
+    "CASE WHEN property_measured = 'temperature' OR (device_id = 'FT-900-0001' "
+    "AND property_measured = 'density') THEN 0.0 ELSE x END")
+GAP_FILL_AFTER_START_SQL = _fill_sql(True, "29541599", "x", after="2026-03-02 06:00:00+00")
+
+GAP_FILLED_METRICS_SQL = "WITH filled AS (" + _fill_sql(False, "b + 2", "x") + """),
+fp AS (SELECT *, epoch_us(ts) // 60000000 AS b FROM filled),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY device_id, property_measured, b
+                                        ORDER BY ts DESC, value DESC) AS rl FROM fp),
+bars AS (SELECT device_id, property_measured, b, sum(value) AS sum_value,
+                sum(CASE WHEN NOT is_gap_fill THEN value ELSE 0 END) AS real_sum,
+                count(*) FILTER (WHERE NOT is_gap_fill) AS cnt,
+                max(CASE WHEN rl = 1 THEN value END) AS last_value
+         FROM ranked GROUP BY device_id, property_measured, b),
+fr AS (SELECT j.device_id, j.property_measured, j.b, any_value(j.cnt) AS own_cnt,
+              any_value(j.sum_value) AS sum_value, sum(i.real_sum) AS fs, sum(i.cnt) AS fc,
+              stddev_pop(i.last_value) AS sd
+       FROM bars j JOIN bars i ON i.device_id = j.device_id AND i.property_measured = j.property_measured
+            AND i.b BETWEEN j.b - 9 AND j.b
+       GROUP BY j.device_id, j.property_measured, j.b)
+SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start, own_cnt = 0 AS is_all_gap_fill,
+       sum_value, CASE WHEN fc = 0 THEN 0.0 ELSE fs / fc END AS simple_moving_average,
+       sd AS standard_deviation
+FROM fr"""

@@ -343,3 +343,16 @@ def day_version_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _readings(spark, data_dir)
     day = r.where((F.col("timestamp") >= ts_literal(DAY_START)) & (F.col("timestamp") < ts_literal(HORIZON)))
     return ev.version_changes(day)
+
+RULE_LOAD_SQL = """
+SELECT event_type, severity, unnest(list_distinct(device_id)) AS device_id, property_measured,
+       baseline_value, condition
+FROM event_rules WHERE condition IN ('<', '>', '==')
+"""
+
+ASSETS_SQL = """
+SELECT asset_id, asset_type,
+       TRY_CAST(NULLIF(trim(latitude), '') AS DECIMAL(38, 18))::DOUBLE AS latitude,
+       TRY_CAST(NULLIF(trim(longitude), '') AS DECIMAL(38, 18))::DOUBLE AS longitude
+FROM assets
+"""
