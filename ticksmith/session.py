@@ -98,3 +98,28 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(zip_path)
     _SHIPPED.add(app_id)
+
+
+class state_partitions:
+    """Context manager pinning ``spark.sql.shuffle.partitions`` while a
+    stateful stream starts and runs.
+
+    A stateful stream keeps the partition count of its first run in its
+    checkpoint, so the count must be chosen for the expected state size
+    rather than inherited from whatever the session default happens to be.
+    """
+
+    def __init__(self, spark: SparkSession, n: int | None = None):
+        self.spark = spark
+        self.n = n or spark.sparkContext.defaultParallelism
+        self.prev = None
+
+    def __enter__(self):
+        self.prev = self.spark.conf.get("spark.sql.shuffle.partitions", None)
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        return self
+
+    def __exit__(self, *exc):
+        if self.prev is not None:
+            self.spark.conf.set("spark.sql.shuffle.partitions", self.prev)
+        return False

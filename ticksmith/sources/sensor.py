@@ -41,7 +41,8 @@ def payload_readings(messages: DataFrame, payload: str = "payload", time_col: st
     """Readings of gateway messages, and dead letters.
 
     Returns ``(readings, dead_letters)``.  A reading row has the ``keep``
-    columns, ``device_id``, ``timestamp``, ``device_version`` and
+    columns, ``device_id``, ``reading_pos`` (position in the device's list),
+    ``timestamp``, ``device_version`` and
     ``properties`` (map from property key as written to raw text).  Payloads
     that do not parse, and readings without a parseable ``ts``, go to the
     dead letters with the input, a reason and the message time.
@@ -53,13 +54,14 @@ def payload_readings(messages: DataFrame, payload: str = "payload", time_col: st
     devices = parsed.where(F.col("_parsed").isNotNull()).select(
         *keep, time_col, F.explode("_parsed").alias("device_id", "_readings"))
     readings = devices.select(*keep, time_col, "device_id",
-                              F.explode_outer("_readings").alias("_r")).where(F.col("_r").isNotNull())
+                              F.posexplode_outer("_readings").alias("reading_pos", "_r")
+                              ).where(F.col("_r").isNotNull())
     readings = readings.withColumn("timestamp", parse_iso_utc(F.col("_r")["ts"]))
     bad_reading = readings.where(F.col("timestamp").isNull()).select(
         F.to_json(F.create_map(F.col("device_id"), F.col("_r"))).alias("input_data"),
         F.lit("reading without a parseable ts").alias("error_message"), F.col(time_col).alias("ts"))
     good = readings.where(F.col("timestamp").isNotNull()).select(
-        *keep, "device_id", "timestamp", F.col("_r")["device_version"].alias("device_version"),
+        *keep, "device_id", "reading_pos", "timestamp", F.col("_r")["device_version"].alias("device_version"),
         F.map_filter("_r", lambda k, v: ~k.isin(*READING_META_KEYS)).alias("properties"))
     return good, bad_payload.unionByName(bad_reading)
 
