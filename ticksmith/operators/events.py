@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.functions.ranges import explode_range
 from ticksmith.functions.time import to_micros, width_micros
-from ticksmith.operators.ordered import with_carry_forward, with_neighbour
+from ticksmith.operators.ordered import ordered_scan, with_carry_forward, with_neighbour
 
 # Comparison operators a threshold rule may use.
 RULE_OPERATORS = ("<", ">", "==")
@@ -89,9 +89,8 @@ def silence_alerts(times: DataFrame, timeout_s: float, horizon, device: str = "d
     strictly before t' and not after ``horizon``.  Each alert carries the
     latest non-null version at or before t.  Output: device, ts, version.
     """
-    chunk = time_chunk(ts, chunk_s)
-    d = with_neighbour(times, [device], [ts], chunk, [ts], "next", prefix="_next_")
-    d = with_carry_forward(d, [device], [ts], chunk, version, "_ver")
+    d = ordered_scan(times, [device], [ts], time_chunk(ts, chunk_s), next_cols=[ts], carry_cols=[version])
+    d = d.withColumnsRenamed({f"next_{ts}": f"_next_{ts}", f"carry_{version}": "_ver"})
     p = width_micros(timeout_s)
     t_us = F.unix_micros(F.col(ts))
     to_next = F.floor((F.unix_micros(F.col(f"_next_{ts}")) - t_us - 1) / F.lit(p)).cast("long")

@@ -28,83 +28,77 @@ def _with_chunk(df: DataFrame, chunk: Column | str) -> DataFrame:
     return df.withColumn(_CHUNK, c)
 
 
-def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column | str,
-                   cols: Sequence[str], direction: str = "next",
-                   prefix: str | None = None) -> DataFrame:
-    """Add ``<prefix><c>``: column ``c`` of the next (or previous) row of the key.
-
-    Rows are ordered by ``order`` within each key; ``chunk`` must be a
-    function of the order columns that never decreases along that order, such
-    as a coarse time bucket.  Rows without a neighbour get null.
+def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column | str,
+                 next_cols: Sequence[str] = (), prev_cols: Sequence[str] = (),
+                 carry_cols: Sequence[str] = ()) -> DataFrame:
+    """Neighbour values and carried values per key in one chunked pass.
+
+    Adds ``next_<c>`` (column ``c`` of the following row of the key) for
+    ``next_cols``, ``prev_<c>`` (of the preceding row) for ``prev_cols`` and
+    ``carry_<c>`` (the last non-null ``c`` at or before the row) for
+    ``carry_cols``.  Rows are ordered by ``order`` within each key; ``chunk``
+    must never decrease along that order (a coarse time bucket).
+
+    One window pass over ``(key, chunk)`` computes the in-chunk answers and a
+    one-row summary per chunk (first row, last row, closing carried value);
+    a small window over the summaries carries them across chunk borders, and
+    one join brings them back.  The join's large side is already clustered
+    and sorted by ``(key, chunk)``, so only the summaries move.
     """
-    if direction not in ("next", "prev"):
-        raise ValueError("direction must be 'next' or 'prev'")
-    prefix = prefix if prefix is not None else f"{direction}_"
-    keys, order, cols = list(keys), list(order), list(cols)
+    keys, order = list(keys), list(order)
     d = _with_chunk(df, chunk)
     w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    shift = F.lead if direction == "next" else F.lag
-    d = d.select(
-        "*",
-        shift(F.lit(True)).over(w).alias("_has_nb"),
-        *[shift(F.col(c)).over(w).alias(f"_nb_{c}") for c in cols],
-        F.row_number().over(w).alias("_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy(*keys, _CHUNK)).alias("_cnt"),
-    )
-    # Border rows: the first row of each chunk (for "next" of the previous
-    # chunk) or the last row (for "prev" of the following chunk).
-    border = F.col("_rn") == (1 if direction == "next" else F.col("_cnt"))
-    edges = d.where(border).select(*keys, _CHUNK, *[F.col(c).alias(f"_e_{c}") for c in cols])
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = []
+    if next_cols:
+        cols.append(F.lead(F.lit(True)).over(w).alias("_has_next"))
+    if prev_cols:
+        cols.append(F.lag(F.lit(True)).over(w).alias("_has_prev"))
+    for c in next_cols:
+        cols += [F.lead(c).over(w).alias(f"_in_next_{c}"), F.first(c).over(whole).alias(f"_first_{c}")]
+    for c in prev_cols:
+        cols += [F.lag(c).over(w).alias(f"_in_prev_{c}"), F.last(c).over(whole).alias(f"_last_{c}")]
+    for c in carry_cols:
+        cols += [F.last(c, ignorenulls=True).over(running).alias(f"_in_carry_{c}"),
+                 F.last(c, ignorenulls=True).over(whole).alias(f"_close_{c}")]
+    d = d.select("*", *cols)
+    # One summary row per (key, chunk); the input is already clustered that
+    # way by the window, so this aggregate adds no exchange.
+    summary_cols = ([f"_first_{c}" for c in next_cols] + [f"_last_{c}" for c in prev_cols]
+                    + [f"_close_{c}" for c in carry_cols])
+    summary = d.groupBy(*keys, _CHUNK).agg(*[F.first(c).alias(c) for c in summary_cols])
     wc = Window.partitionBy(*keys).orderBy(_CHUNK)
-    eshift = F.lead if direction == "next" else F.lag
-    stitched = edges.select(
+    before = wc.rowsBetween(Window.unboundedPreceding, -1)
+    stitched = summary.select(
         *keys, _CHUNK,
-        *[eshift(F.col(f"_e_{c}")).over(wc).alias(f"_x_{c}") for c in cols])
+        *[F.lead(f"_first_{c}").over(wc).alias(f"_x_next_{c}") for c in next_cols],
+        *[F.lag(f"_last_{c}").over(wc).alias(f"_x_prev_{c}") for c in prev_cols],
+        *[F.last(f"_close_{c}", ignorenulls=True).over(before).alias(f"_x_carry_{c}") for c in carry_cols])
     out = d.join(stitched, on=[*keys, _CHUNK], how="left")
     return out.select(
-        *[c for c in df.columns],
-        *[F.when(F.col("_has_nb"), F.col(f"_nb_{c}")).otherwise(F.col(f"_x_{c}")).alias(f"{prefix}{c}")
-          for c in cols],
-    )
+        *df.columns,
+        *[F.when(F.col("_has_next"), F.col(f"_in_next_{c}")).otherwise(F.col(f"_x_next_{c}"))
+          .alias(f"next_{c}") for c in next_cols],
+        *[F.when(F.col("_has_prev"), F.col(f"_in_prev_{c}")).otherwise(F.col(f"_x_prev_{c}"))
+          .alias(f"prev_{c}") for c in prev_cols],
+        *[F.coalesce(F.col(f"_in_carry_{c}"), F.col(f"_x_carry_{c}")).alias(f"carry_{c}")
+          for c in carry_cols])
 
 
-def with_carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                       chunk: Column | str, col: str, out: str) -> DataFrame:
-    """Add ``out``: the last non-null value of ``col`` at or before each row.
-
-    The running value is computed inside each chunk; rows before the first
-    non-null value of their chunk take the last non-null value of an earlier
-    chunk of the same key.
-    """
-    keys, order = list(keys), list(order)
-    d = _with_chunk(df, chunk)
-    running = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    d = d.select("*",
-                 F.last(F.col(col), ignorenulls=True).over(running).alias("_cf_in"),
-                 F.last(F.col(col), ignorenulls=True).over(whole).alias("_cf_close"))
-    # One summary row per (key, chunk); the input is already clustered that
-    # way by the window, so this aggregate adds no exchange.
-    closing = d.groupBy(*keys, _CHUNK).agg(F.first("_cf_close").alias("_close"))
-    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = closing.select(*keys, _CHUNK,
-                           F.last(F.col("_close"), ignorenulls=True).over(before).alias("_cf_carry"))
-    res = d.join(carry, on=[*keys, _CHUNK], how="left")
-    return res.select(*df.columns, F.coalesce(F.col("_cf_in"), F.col("_cf_carry")).alias(out))
+def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column | str,
+                   cols: Sequence[str], direction: str = "next",
+                   prefix: str | None = None) -> DataFrame:
+    """Add ``<prefix><c>``: column ``c`` of the next (or previous) row of the key."""
+    if direction not in ("next", "prev"):
+        raise ValueError("direction must be 'next' or 'prev'")
+    prefix = prefix if prefix is not None else f"{direction}_"
+    out = ordered_scan(df, keys, order, chunk, next_cols=cols if direction == "next" else (),
+                       prev_cols=cols if direction == "prev" else ())
+    return out.withColumnsRenamed({f"{direction}_{c}": f"{prefix}{c}" for c in cols})
 
 
-def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     chunk: Column | str, col: str, out: str) -> DataFrame:
-    """Add ``out``: the running maximum of ``col`` up to each row, across chunks."""
-    keys, order = list(keys), list(order)
-    d = _with_chunk(df, chunk)
-    running = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_rm_in", F.max(F.col(col)).over(running))
-    closing = d.groupBy(*keys, _CHUNK).agg(F.max(F.col(col)).alias("_close"))
-    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = closing.select(*keys, _CHUNK, F.max(F.col("_close")).over(before).alias("_rm_carry"))
-    res = d.join(carry, on=[*keys, _CHUNK], how="left")
-    return res.select(*df.columns, F.greatest(F.col("_rm_in"), F.col("_rm_carry")).alias(out))
+def with_carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       chunk: Column | str, col: str, out: str) -> DataFrame:
+    """Add ``out``: the last non-null value of ``col`` at or before each row."""
+    return ordered_scan(df, keys, order, chunk, carry_cols=[col]).withColumnRenamed(f"carry_{col}", out)

@@ -55,18 +55,21 @@ def _bar_deviation(bars: DataFrame) -> DataFrame:
                         F.when(mean != 0, F.col("bar_std_dev") / F.abs(mean))))
 
 
-BAR_DEVIATION = MultiStageMetric(
-    name="coefficient_of_variation",
-    bar_aggregates={"_sum_sq": F.sum(F.col("value") * F.col("value"))},
-    compute=_bar_deviation,
-    hidden=["_sum_sq"],
-)
+def bar_deviation_metric() -> MultiStageMetric:
+    """Within-bar deviation: needs the sum of squares, which it then hides."""
+    return MultiStageMetric(
+        name="coefficient_of_variation",
+        bar_aggregates={"_sum_sq": F.sum(F.col("value") * F.col("value"))},
+        compute=_bar_deviation,
+        hidden=["_sum_sq"],
+    )
 
 
 def custom_multistage_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-bar deviation and coefficient of variation for bars of two or
     more points; the sum-of-squares helper is hidden."""
-    out = bars_with_metric(device_points(spark, data_dir), POINT_KEYS, BAR_WIDTH_S, BAR_DEVIATION)
+    out = bars_with_metric(device_points(spark, data_dir), POINT_KEYS, BAR_WIDTH_S,
+                           bar_deviation_metric())
     return out.withColumnsRenamed(_RENAME).select(
         *DEVICE_KEYS, "window_start", "data_point_count", "bar_std_dev", "coefficient_of_variation")
 
