@@ -203,3 +203,12 @@ SELECT device_id, property_measured, to_timestamp(s * 60) AS span_start,
              'min_value': min_value, 'max_value': max_value, 'sum_value': sum_value,
              'data_point_count': data_point_count} ORDER BY b) AS bars
 FROM spans GROUP BY device_id, property_measured, s"""
+
+
+def day_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-device examples over the five-minute spans of one day of points."""
+    from ticksmith.plans.device_metrics import day_bars
+
+    steps = int(SPAN_S // BAR_WIDTH_S)
+    seqs = bar_sequences(day_bars(spark, data_dir), DEVICE_KEYS, SPAN_S, SPAN_S, BAR_FIELDS, exact_count=steps)
+    return sequences_to_examples(seqs, "device_id", "property_measured", steps)

@@ -358,3 +358,63 @@ def ingest_batches(measurement_path: str, alert_path: str, message_path: str):
         alert_messages_from(alerts).write.mode("overwrite").text(f"{message_path}/batch_id={batch_id}")
 
     return write
+
+
+# ------------------------------------------------------- training examples
+
+_EXAMPLE_FLOATS = {"FIRST": "first_value", "LAST": "last_value", "MIN": "min_value", "MAX": "max_value",
+                   "SUM": "sum_value"}
+
+
+def _entries_for(metrics: dict, elem_type: str):
+    def build(x):
+        return F.array(*[F.struct(F.concat(x["p"], F.lit(f"-{name}")).alias("key"),
+                                  F.transform(x["bs"], _field(field, elem_type)).alias("value"))
+                         for name, field in metrics.items()])
+    return build
+
+
+def _field(field: str, elem_type: str):
+    return lambda b: b[field].cast(elem_type)
+
+
+def examples_stream(readings: DataFrame, width_s: int = 60, span_s: int = 300, delay: str = "4 hours",
+                    day_start: str | None = None, day_end: str | None = None) -> DataFrame:
+    """Per-device training examples over fixed spans, each emitted once its span closes.
+
+    Two chained event-time aggregations: bars per series and minute, then
+    all bars of a device per span.  A series contributes only when it has a
+    bar in every step of the span; examples follow the batch layout.
+    """
+    from ticksmith.operators.examples import CONFIG_PREFIX, MAJOR_KEY_KEY, SPAN_END_KEY, SPAN_START_KEY
+
+    steps = span_s // width_s
+    pts = readings_points(readings, day_start, day_end).withWatermark("timestamp", delay)
+    order = F.struct("timestamp", "value")
+    bars = pts.groupBy("device_id", "property_measured", F.window("timestamp", f"{width_s} seconds").alias("w")).agg(
+        F.min_by("value", order).alias("first_value"), F.max_by("value", order).alias("last_value"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.sum("value").alias("sum_value"), F.count(F.lit(1)).alias("data_point_count"))
+    spans = bars.groupBy("device_id", F.window(F.window_time("w"), f"{span_s} seconds").alias("s")).agg(
+        F.collect_list(F.struct("property_measured", F.col("w.start").alias("window_start"), "first_value",
+                                "last_value", "min_value", "max_value", "sum_value",
+                                "data_point_count")).alias("_bars"))
+    props = F.array_distinct(F.transform("_bars", lambda b: b["property_measured"]))
+    series = F.transform(props, lambda p: F.struct(
+        p.alias("p"), F.array_sort(F.filter("_bars", lambda b: b["property_measured"] == p)).alias("bs")))
+    complete = F.filter(series, lambda x: F.size(x["bs"]) == steps)
+    d = spans.select("device_id", F.col("s.start").alias("span_start"), F.col("s.end").alias("span_end"),
+                     complete.alias("_c")).where(F.size("_c") > 0)
+    floats = F.flatten(F.transform("_c", _entries_for(_EXAMPLE_FLOATS, "float")))
+    ints = F.flatten(F.transform("_c", _entries_for({"DATA_POINT_COUNT": "data_point_count"}, "bigint")))
+    meta = F.array(
+        F.struct(F.lit(SPAN_START_KEY).alias("key"), F.array(F.unix_millis("span_start")).alias("value")),
+        F.struct(F.lit(SPAN_END_KEY).alias("key"), F.array(F.unix_millis("span_end")).alias("value")),
+        F.struct(F.lit(f"{CONFIG_PREFIX}TIMESTEPS-{steps}").alias("key"),
+                 F.array(F.lit(1).cast("bigint")).alias("value")))
+    return d.select(
+        "device_id", "span_start",
+        F.map_from_entries(floats).alias("float_features"),
+        F.map_from_entries(F.concat(ints, meta)).alias("int_features"),
+        F.map_from_entries(F.array(F.struct(F.lit(MAJOR_KEY_KEY).alias("key"),
+                                            F.array("device_id").alias("value")))).alias("bytes_features"))
