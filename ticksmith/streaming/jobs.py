@@ -418,3 +418,62 @@ def examples_stream(readings: DataFrame, width_s: int = 60, span_s: int = 300, d
         F.map_from_entries(F.concat(ints, meta)).alias("int_features"),
         F.map_from_entries(F.array(F.struct(F.lit(MAJOR_KEY_KEY).alias("key"),
                                             F.array("device_id").alias("value")))).alias("bytes_features"))
+
+
+# ------------------------------------------------------- weighted indexes
+
+def feed_points_stream(quotes: DataFrame, trades: DataFrame) -> DataFrame:
+    """Numeric points of both feed streams; a message with a null body is a
+    heartbeat and becomes a point with a null key at its receive time."""
+    from ticksmith.sources.market import quote_points, trade_points
+
+    q, _ = quote_points(quotes.where(F.col("body").isNotNull()))
+    t, _ = trade_points(trades.where(F.col("body").isNotNull()))
+    pts = q.unionByName(t).where(F.col("value").isNotNull()).select("major_key", "minor_key", "ts", "value")
+    beats = quotes.unionByName(trades).where(F.col("body").isNull()).select(
+        F.lit(None).cast("string").alias("major_key"), F.lit(None).cast("string").alias("minor_key"),
+        F.col("received_time").alias("ts"), F.lit(None).cast("double").alias("value"))
+    return pts.unionByName(beats)
+
+
+def window_values_stream(points: DataFrame, members: DataFrame, width_s: float = 1, ttl_s: float = 5,
+                         delay: str = "10 minutes") -> DataFrame:
+    """Latest-or-held value per member series and window, emitted as windows close.
+
+    ``members`` (series keys) is a small static table, size-checked before it
+    is broadcast.  Heartbeat points (null key) pass to move event time.
+    """
+    from ticksmith.functions.joins import broadcast_if_small
+
+    member_pts = points.join(broadcast_if_small(members.select("major_key", "minor_key").distinct()),
+                             ["major_key", "minor_key"], "left_semi")
+    d = member_pts.unionByName(points.where(F.col("major_key").isNull())).withWatermark("ts", delay)
+    T = int(math.ceil(ttl_s / width_s - 1e-12))
+    return _tws(d, ["major_key", "minor_key"], P.WindowValueProcessor(width_s, T),
+                "major_key string, minor_key string, ts timestamp, value double")
+
+
+def index_values(values: DataFrame, weights: DataFrame) -> DataFrame:
+    """Σ weight × value per index and window stamp, only where every member has a value.
+
+    ``values`` holds one value per member series and window stamp (as the
+    window-value stream emits them, all series of a window in one batch).
+    """
+    from ticksmith.functions.joins import broadcast_if_small
+
+    w = weights.select("index_key", "major_key", "minor_key", "weight")
+    w = broadcast_if_small(w.join(w.groupBy("index_key").agg(F.count(F.lit(1)).alias("_n")), "index_key"))
+    joined = values.join(w, ["major_key", "minor_key"], "inner")
+    agg = joined.groupBy("index_key", "ts").agg(
+        F.sum(F.col("weight") * F.col("value")).alias("value"), F.count(F.lit(1)).alias("_k"),
+        F.first("_n").alias("_n"))
+    return agg.where(F.col("_k") == F.col("_n")).select("index_key", "ts", "value")
+
+
+def index_batches(weights: DataFrame, out_path: str):
+    """A ``foreachBatch`` writer computing index values from each batch of
+    window values; each batch replaces its own ``batch_id`` folder."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        index_values(batch.where(F.col("major_key").isNotNull()), weights) \
+            .write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+    return write
