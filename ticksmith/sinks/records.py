@@ -213,11 +213,17 @@ def _decode_files(batches):
 def read_record_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per record found under ``<path>/data``: its file, group, span
     start, feature count and whether its checksums hold."""
+    from pyspark.errors import AnalysisException
+
     ship_package(spark)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-        .load(f"{path.rstrip('/')}/data")
-    return files.select("path", "content").mapInArrow(
-        _decode_files, "path string, group string, span_start_ms bigint, feature_count int, checksums_ok boolean")
+    schema = "path string, group string, span_start_ms bigint, feature_count int, checksums_ok boolean"
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+            .load(f"{path.rstrip('/')}/data")
+    except AnalysisException:
+        # Nothing was written: no example had a complete span.
+        return spark.createDataFrame([], schema)
+    return files.select("path", "content").mapInArrow(_decode_files, schema)
 
 
 def example_messages(examples: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
