@@ -127,34 +127,65 @@ def encode_example(float_features, int_features, bytes_features) -> bytes:
 
 @dataclass
 class _Written(WriterCommitMessage):
-    files: int
+    files: list          # (staged path, final path) pairs of one successful task
     records: int
 
 
+def _fs(path: str):
+    import pyarrow.fs as pafs
+
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+
+
 class _RecordWriter(DataSourceWriter):
+    """Tasks write into a staging folder of this job; ``commit`` moves the
+    files of successful tasks into place, so a retried or lost task never
+    leaves a duplicate behind in the output."""
+
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self.job = uuid.uuid4().hex[:12]
 
     def write(self, iterator):
-        import pyarrow.fs as pafs
-
-        fs, base = pafs.FileSystem.from_uri(self.path) if "://" in self.path else \
-            (pafs.LocalFileSystem(), self.path)
-        streams, records, token = {}, 0, uuid.uuid4().hex[:8]
+        fs, base = _fs(self.path)
+        streams, files, records, token = {}, [], 0, uuid.uuid4().hex[:8]
+        staging = f"{base}/_staging-{self.job}/{token}"
         try:
             for row in iterator:
                 key = (row["_group"], row["_shard"])
                 if key not in streams:
-                    folder = f"{base}/data/{row['_group']}"
-                    fs.create_dir(folder, recursive=True)
-                    streams[key] = fs.open_output_stream(f"{folder}/part-{row['_shard']:05d}-{token}.records")
+                    fs.create_dir(staging, recursive=True)
+                    name = f"part-{row['_shard']:05d}-{token}.records"
+                    staged = f"{staging}/{row['_group']}-{name}"
+                    files.append((staged, f"{base}/data/{row['_group']}/{name}"))
+                    streams[key] = fs.open_output_stream(staged)
                 streams[key].write(frame_record(encode_example(
                     row["float_features"], row["int_features"], row["bytes_features"])))
                 records += 1
         finally:
-            for s in streams.values():
-                s.close()
-        return _Written(files=len(streams), records=records)
+            for stream in streams.values():
+                stream.close()
+        return _Written(files=files, records=records)
+
+    def commit(self, messages):
+        fs, base = _fs(self.path)
+        for m in messages:
+            for staged, final in (m.files if m else []):
+                fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
+                fs.move(staged, final)
+        self._drop_staging(fs, base)
+
+    def abort(self, messages):
+        fs, base = _fs(self.path)
+        self._drop_staging(fs, base)
+
+    def _drop_staging(self, fs, base):
+        # Only this job's own staging folder is removed.
+        import pyarrow.fs as pafs
+
+        staging = f"{base}/_staging-{self.job}"
+        if fs.get_file_info(staging).type != pafs.FileType.NotFound:
+            fs.delete_dir(staging)
 
 
 class RecordFileDataSource(DataSource):
