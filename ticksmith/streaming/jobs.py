@@ -238,12 +238,15 @@ def market_feed_batches(points_path: str, dead_path: str):
     from ticksmith.sources.market import quote_points, trade_points
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Two outputs come from one micro-batch: compute it once.
+        batch = batch.persist()
         msgs = batch.where(F.col("body").isNotNull())
         q_pts, q_bad = quote_points(msgs.where(F.col("source") == "quote"))
         t_pts, t_bad = trade_points(msgs.where(F.col("source") == "trade"))
         pts = q_pts.unionByName(t_pts).withColumn("date", F.to_date("ts"))
         pts.write.mode("overwrite").partitionBy("date").parquet(f"{points_path}/batch_id={batch_id}")
         q_bad.unionByName(t_bad).write.mode("overwrite").parquet(f"{dead_path}/batch_id={batch_id}")
+        batch.unpersist()
 
     return write
 
@@ -278,20 +281,8 @@ def _tagged(df: DataFrame, kind: str, **cols) -> DataFrame:
     return df.select(*exprs)
 
 
-def sensor_ingest_stream(messages: DataFrame, rules: DataFrame, small_rules: bool = True,
-                         timeout_s: float = 30, horizon: str = "2026-03-03T00:00:00Z",
-                         delay: str = "4 hours") -> tuple[DataFrame, DataFrame]:
-    """Gateway messages to (tagged measurement and alert rows, dead letters).
-
-    Payloads are repaired and flattened without state.  Redelivered copies
-    are dropped per (message, device, reading position) within the
-    watermark on reading time; silence and version changes come from the
-    keyed processors; threshold alerts from a stream-static join with the
-    (size-checked) rules.  Messages with a null payload are heartbeats.
-    ``kind`` tells the rows apart: measurement, rule, silence or version.
-    """
-    from ticksmith.operators.events import rule_alerts
-    from ticksmith.sources.sensor import explode_properties, payload_readings
+def _ingest_readings(messages: DataFrame, delay: str):
+    from ticksmith.sources.sensor import payload_readings
 
     readings, dead = payload_readings(messages.where(F.col("payload").isNotNull()))
     beats = messages.where(F.col("payload").isNull()).select(
@@ -301,25 +292,50 @@ def sensor_ingest_stream(messages: DataFrame, rules: DataFrame, small_rules: boo
         F.create_map().cast("map<string,string>").alias("properties"))
     r = (readings.unionByName(beats).withWatermark("timestamp", delay)
          .dropDuplicatesWithinWatermark(["message_id", "device_id", "reading_pos"]))
+    return r, dead
+
+
+def sensor_ingest_stream(messages: DataFrame, rules: DataFrame, small_rules: bool = True,
+                         timeout_s: float = 30, horizon: str = "2026-03-03T00:00:00Z",
+                         delay: str = "4 hours") -> tuple[DataFrame, DataFrame]:
+    """Gateway messages to (tagged measurement, threshold and silence rows, dead letters).
+
+    Payloads are repaired and flattened without state.  Redelivered copies
+    are dropped per (message, device, reading position) within the
+    watermark on reading time; silence comes from the keyed processor and
+    threshold alerts from a stream-static join with the (size-checked)
+    rules.  Messages with a null payload are heartbeats.  ``kind`` tells the
+    rows apart: measurement, rule or silence.  Version changes run as their
+    own query (:func:`sensor_version_stream`) into the same alert table.
+    """
+    from ticksmith.operators.events import rule_alerts
+    from ticksmith.sources.sensor import explode_properties
+
+    r, dead = _ingest_readings(messages, delay)
     measurements = explode_properties(r.where(F.col("device_id").isNotNull()))
     hits = rule_alerts(measurements, rules, small_rules)
     silence = _tws(r.select("device_id", "timestamp", "device_version"), ["device_id"],
                    P.SilenceProcessor(timeout_s, to_micros(horizon)),
                    "device_id string, timestamp timestamp, device_version string")
-    versions = _tws(r.where(F.col("device_version").isNotNull() | F.col("device_id").isNull())
-                    .select("device_id", "timestamp", "device_version"), ["device_id"],
-                    P.VersionChangeProcessor(),
-                    "device_id string, timestamp timestamp, old_version string, new_version string")
     tagged = (_tagged(measurements, "measurement")
               .unionByName(_tagged(hits, "rule", event_type=F.col("rule_event_type"),
                                    severity=F.col("rule_severity")))
-              .unionByName(_tagged(silence, "silence"))
-              .unionByName(_tagged(versions, "version", device_version=F.col("new_version"),
-                                   comments=F.format_string("Device version changed from %s to %s",
-                                                            "old_version", "new_version"))))
+              .unionByName(_tagged(silence, "silence")))
     return tagged, dead
 
 
+def sensor_version_stream(messages: DataFrame, delay: str = "4 hours") -> DataFrame:
+    """Version-change rows (tagged ``version``) of gateway messages."""
+    r, _ = _ingest_readings(messages, delay)
+    versions = _tws(r.where(F.col("device_version").isNotNull() | F.col("device_id").isNull())
+                    .select("device_id", "timestamp", "device_version"), ["device_id"],
+                    P.VersionChangeProcessor(),
+                    "device_id string, timestamp timestamp, old_version string, new_version string")
+    return _tagged(versions, "version", device_version=F.col("new_version"),
+                   comments=F.format_string("Device version changed from %s to %s",
+                                            "old_version", "new_version"))
+
+
 def split_ingest(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(measurement rows, alert rows) from the tagged ingest rows of a batch."""
     from ticksmith.operators import events as ev
@@ -346,16 +362,22 @@ def split_ingest(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return meas, alerts
 
 
-def ingest_batches(measurement_path: str, alert_path: str, message_path: str):
-    """A ``foreachBatch`` writer for the ingest stream: measurement table,
-    alert table and alert JSON messages, each replaced per batch id."""
+def ingest_batches(measurement_path: str | None, alert_path: str, message_path: str):
+    """A ``foreachBatch`` writer for the ingest streams: measurement table
+    (when given), alert table and alert JSON messages, each replaced per
+    batch id."""
     from ticksmith.plans.sensor_events import alert_messages_from
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        meas, alerts = split_ingest(batch.where(F.col("device_id").isNotNull()))
-        meas.write.mode("overwrite").parquet(f"{measurement_path}/batch_id={batch_id}")
+        # Three outputs come from one micro-batch of stateful results:
+        # compute it once, since re-running it would re-run the processors.
+        batch = batch.where(F.col("device_id").isNotNull()).persist()
+        meas, alerts = split_ingest(batch)
+        if measurement_path:
+            meas.write.mode("overwrite").parquet(f"{measurement_path}/batch_id={batch_id}")
         alerts.write.mode("overwrite").parquet(f"{alert_path}/batch_id={batch_id}")
         alert_messages_from(alerts).write.mode("overwrite").text(f"{message_path}/batch_id={batch_id}")
+        batch.unpersist()
 
     return write
 
