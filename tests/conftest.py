@@ -12,14 +12,15 @@ from ticksmith.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="ticksmith-test-")
     s = build_session("local[8]", "ticksmith-tests", conf={
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": ckpt,
         "spark.driver.memory": "8g",
     })
     s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(ckpt)
+    if not s.conf.get("spark.checkpoint.dir", None):
+        ckpt = tempfile.mkdtemp(prefix="ticksmith-test-")
+        s.conf.set("spark.checkpoint.dir", ckpt)
+        s.sparkContext.setCheckpointDir(ckpt)
     yield s
 
 

@@ -13,7 +13,8 @@ from ticksmith.operators.export import bar_documents, nested_metric_rows
 from ticksmith.operators.indicators import trailing_metrics
 from ticksmith.operators.merge import merge_metric_sets
 from ticksmith.operators.sequences import bar_sequences, window_snapshot
-from ticksmith.plans.device_metrics import BAR_WIDTH_S, DEVICE_KEYS, LOOKBACK_S, device_bars
+from ticksmith.plans.device_metrics import (BAR_FRAME_CTES, BAR_WIDTH_S, DEVICE_KEYS, LOOKBACK_S,
+                                            device_bars)
 
 SPAN_S = 300
 BAR_FIELDS = ["window_start", "first_value", "last_value", "min_value", "max_value", "sum_value",
@@ -170,9 +171,7 @@ def training_example_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for merged bars, snapshots and sequences, built on
 # the bar and frame definitions of the device metric SQL.
-from ticksmith.plans.device_metrics import _BARS_SQL  # noqa: E402
-
-MERGED_BARS_SQL = "WITH " + _BARS_SQL + """
+MERGEDBAR_FRAME_CTES = "WITH " + BAR_FRAME_CTES + """
 SELECT b.device_id, b.property_measured, to_timestamp(b.b * 60) AS window_start,
        to_timestamp((b.b + 1) * 60) AS window_end, first_value, last_value, min_value, max_value,
        sum_value, data_point_count, false AS has_gap_fill, data_point_count = 0 AS is_all_gap_fill,
@@ -181,21 +180,21 @@ SELECT b.device_id, b.property_measured, to_timestamp(b.b * 60) AS window_start,
 FROM bars b JOIN fr ON b.device_id = fr.device_id AND b.property_measured = fr.property_measured
      AND b.b = fr.b"""
 
-WINDOW_SNAPSHOT_SQL = "WITH " + _BARS_SQL + """
+WINDOW_SNAPSHOT_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT to_timestamp(b * 60) AS window_start,
        list({'device_id': device_id, 'property_measured': property_measured, 'last_value': last_value,
              'data_point_count': data_point_count}
             ORDER BY device_id, property_measured, last_value, data_point_count) AS bars
 FROM bars GROUP BY b"""
 
-ENTITY_SNAPSHOT_SQL = "WITH " + _BARS_SQL + """
+ENTITY_SNAPSHOT_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT device_id, to_timestamp(b * 60) AS window_start,
        list({'property_measured': property_measured, 'last_value': last_value, 'sum_value': sum_value,
              'data_point_count': data_point_count}
             ORDER BY property_measured, last_value, sum_value, data_point_count) AS bars
 FROM bars GROUP BY device_id, b"""
 
-BAR_SEQUENCES_SQL = "WITH " + _BARS_SQL + """,
+BAR_SEQUENCES_SQL = "WITH " + BAR_FRAME_CTES + """,
 spans AS (SELECT *, unnest(range(b - 4, b + 1)) AS s FROM bars)
 SELECT device_id, property_measured, to_timestamp(s * 60) AS span_start,
        to_timestamp((s + 5) * 60) AS span_end, count(*) AS bar_count,

@@ -222,12 +222,12 @@ def day_trailing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for bars and single trailing metrics.  ``_BARS``
 # builds one row per series and minute with first/last by time (ties by
 # value); ``_FRAME`` pairs every bar j with the bars i of its ten-minute frame.
-_POINTS_SQL = """p AS (
+POINT_CTE = """p AS (
   SELECT device_id, property_measured, "timestamp" AS ts, value,
          epoch_us("timestamp") // 60000000 AS b
   FROM device_readings WHERE property_measured IS NOT NULL AND value IS NOT NULL)"""
 
-_BARS_SQL = _POINTS_SQL + """,
+BAR_FRAME_CTES = POINT_CTE + """,
 ranked AS (SELECT *, row_number() OVER (PARTITION BY device_id, property_measured, b
                                         ORDER BY ts, value) AS rf,
                      row_number() OVER (PARTITION BY device_id, property_measured, b
@@ -252,40 +252,40 @@ fr AS (SELECT j.device_id, j.property_measured, j.b, count(*) AS m,
             AND i.b BETWEEN j.b - 9 AND j.b
        GROUP BY j.device_id, j.property_measured, j.b)"""
 
-TUMBLING_BARS_SQL = "WITH " + _BARS_SQL + """
+TUMBLINGBAR_FRAME_CTES = "WITH " + BAR_FRAME_CTES + """
 SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        to_timestamp((b + 1) * 60) AS window_end, first_value, first_ts, last_value, last_ts,
        min_value, max_value, sum_value, data_point_count, false AS has_gap_fill, false AS is_all_gap_fill
 FROM bars"""
 
-SMA_SQL = "WITH " + _BARS_SQL + """
+SMA_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        CASE WHEN fc = 0 THEN 0.0 ELSE fs / fc END AS simple_moving_average, m AS sum_movement_count
 FROM fr"""
 
-EMA_SQL = "WITH " + _BARS_SQL + """
+EMA_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        ema AS exponential_moving_average FROM fr"""
 
-STDDEV_SQL = "WITH " + _BARS_SQL + """
+STDDEV_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        sd AS standard_deviation, m AS sum_movement_count FROM fr"""
 
-BANDS_SMA_SQL = "WITH " + _BARS_SQL + """
+BANDS_SMA_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        fs / fc AS bb_middle_band_sma, fs / fc + 2 * sd AS bb_upper_band_sma,
        fs / fc - 2 * sd AS bb_bottom_band_sma FROM fr"""
 
-BANDS_EMA_SQL = "WITH " + _BARS_SQL + """
+BANDS_EMA_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        ema AS bb_middle_band_ema, ema + 2 * sd AS bb_upper_band_ema, ema - 2 * sd AS bb_bottom_band_ema
 FROM fr"""
 
-UP_DOWN_SQL = "WITH " + _BARS_SQL + """
+UP_DOWN_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        up AS sum_up_movement, dn AS sum_down_movement, m AS sum_movement_count FROM fr"""
 
-RSI_SQL = "WITH " + _BARS_SQL + """
+RSI_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        up / m AS abs_moving_average_gain, -dn / m AS abs_moving_average_loss,
        CASE WHEN up = 0 AND dn = 0 THEN 0.0 WHEN dn = 0 THEN 0.0 WHEN up = 0 THEN 100.0
@@ -295,12 +295,12 @@ SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        up AS sum_up_movement, dn AS sum_down_movement, m AS sum_movement_count
 FROM fr"""
 
-MEASUREMENT_POINTS_SQL = """
+MEASUREMENTPOINT_CTE = """
 SELECT device_id AS major_key, property_measured AS minor_key, "timestamp" AS ts, value,
        false AS is_gap_fill
 FROM device_readings WHERE property_measured IS NOT NULL AND value IS NOT NULL"""
 
-LATEST_POINT_SQL = "WITH " + _POINTS_SQL + """
+LATEST_POINT_SQL = "WITH " + POINT_CTE + """
 SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start, ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY device_id, property_measured, b
                                ORDER BY ts DESC, value DESC) AS rn FROM p) t

@@ -138,9 +138,10 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def write_dimensions(spark: SparkSession, data_dir: str, target_dir: str) -> None:
-    """Write the loaded dimensions as Parquet tables under ``target_dir``."""
+    """Write the loaded dimensions as new Parquet tables under ``target_dir``
+    (an existing table is left alone and reported as an error)."""
     for name, df in load_dimensions(spark, data_dir).items():
-        df.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{name}")
+        df.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/{name}")
 
 
 def dimension_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,24 +168,41 @@ def dedupe_messages(messages: DataFrame, id_col: str, time_col: str, delay: str
 
 # ----------------------------------------------------------------- sinks
 
+def batch_committed(folder: str) -> bool:
+    """True when a batch folder already holds a committed write (``_SUCCESS``)."""
+    import pyarrow.fs as pafs
+
+    fs, path = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
+    return fs.get_file_info(f"{path}/_SUCCESS").type != pafs.FileType.NotFound
+
+
+def write_once(df: DataFrame, folder: str, fmt: str = "parquet", partition_by=None) -> None:
+    """Write one micro-batch's rows to ``folder`` unless an earlier attempt
+    already committed them; a replayed batch therefore adds nothing and
+    nothing is ever deleted."""
+    if batch_committed(folder):
+        return
+    w = df.write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.format(fmt).save(folder)
+
+
 def start_sink(df: DataFrame, path: str, checkpoint: str, keep: F.Column | None = None,
                partition_by: list[str] | None = None, available_now: bool = True,
                transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Append a stream to Parquet under ``path`` with exactly-once batches.
 
     Each micro-batch is written (after ``transform`` and the ``keep``
-    filter, which drops heartbeats) to its own ``batch_id=<n>`` folder in
-    overwrite mode, so a batch replayed after a failure replaces its own
-    output instead of duplicating it.
+    filter, which drops heartbeats) to its own ``batch_id=<n>`` folder; a
+    batch replayed after a failure finds its folder committed and adds
+    nothing, so no row is repeated.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
         if keep is not None:
             out = out.where(keep)
-        w = out.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        write_once(out, f"{path.rstrip('/')}/batch_id={batch_id}", partition_by=partition_by)
 
     writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -232,8 +249,8 @@ def market_feed_batches(points_path: str, dead_path: str):
     """A ``foreachBatch`` writer: parse each batch of quote and trade messages
     (column ``source``) into points (partitioned by date) and dead letters.
 
-    Both outputs of a batch go to ``batch_id=<n>`` folders in overwrite
-    mode, so a replayed batch replaces its own output.
+    Both outputs of a batch go to ``batch_id=<n>`` folders written once, so
+    a replayed batch adds nothing.
     """
     from ticksmith.sources.market import quote_points, trade_points
 
@@ -244,8 +261,8 @@ def market_feed_batches(points_path: str, dead_path: str):
         q_pts, q_bad = quote_points(msgs.where(F.col("source") == "quote"))
         t_pts, t_bad = trade_points(msgs.where(F.col("source") == "trade"))
         pts = q_pts.unionByName(t_pts).withColumn("date", F.to_date("ts"))
-        pts.write.mode("overwrite").partitionBy("date").parquet(f"{points_path}/batch_id={batch_id}")
-        q_bad.unionByName(t_bad).write.mode("overwrite").parquet(f"{dead_path}/batch_id={batch_id}")
+        write_once(pts, f"{points_path}/batch_id={batch_id}", partition_by=["date"])
+        write_once(q_bad.unionByName(t_bad), f"{dead_path}/batch_id={batch_id}")
         batch.unpersist()
 
     return write
@@ -364,8 +381,8 @@ def split_ingest(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_batches(measurement_path: str | None, alert_path: str, message_path: str):
     """A ``foreachBatch`` writer for the ingest streams: measurement table
-    (when given), alert table and alert JSON messages, each replaced per
-    batch id."""
+    (when given), alert table and alert JSON messages, each written once
+    per batch id."""
     from ticksmith.plans.sensor_events import alert_messages_from
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -374,9 +391,9 @@ def ingest_batches(measurement_path: str | None, alert_path: str, message_path:
         batch = batch.where(F.col("device_id").isNotNull()).persist()
         meas, alerts = split_ingest(batch)
         if measurement_path:
-            meas.write.mode("overwrite").parquet(f"{measurement_path}/batch_id={batch_id}")
-        alerts.write.mode("overwrite").parquet(f"{alert_path}/batch_id={batch_id}")
-        alert_messages_from(alerts).write.mode("overwrite").text(f"{message_path}/batch_id={batch_id}")
+            write_once(meas, f"{measurement_path}/batch_id={batch_id}")
+        write_once(alerts, f"{alert_path}/batch_id={batch_id}")
+        write_once(alert_messages_from(alerts), f"{message_path}/batch_id={batch_id}", fmt="text")
         batch.unpersist()
 
     return write
@@ -494,8 +511,8 @@ def index_values(values: DataFrame, weights: DataFrame) -> DataFrame:
 
 def index_batches(weights: DataFrame, out_path: str):
     """A ``foreachBatch`` writer computing index values from each batch of
-    window values; each batch replaces its own ``batch_id`` folder."""
+    window values, written once per ``batch_id`` folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        index_values(batch.where(F.col("major_key").isNotNull()), weights) \
-            .write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        write_once(index_values(batch.where(F.col("major_key").isNotNull()), weights),
+                   f"{out_path}/batch_id={batch_id}")
     return write
