@@ -100,3 +100,32 @@ def test_measurement_alerts_match_sql(spark, sf_small):
 def test_rule_join_is_broadcast(spark, sf_tiny):
     plan = se.reading_rule_alerts(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan or "Broadcast" in plan
+
+
+def test_sessions_do_not_depend_on_chunks(spark):
+    import random
+
+    from ticksmith.operators.ordered import sessionize
+
+    rnd = random.Random(3)
+    t, rows = 0, []
+    for _ in range(400):
+        t += rnd.choice([5, 30, 60, 61, 200, 0])
+        rows.append((rnd.choice("ab"), at(t)))
+    df = spark.createDataFrame(rows, "k string, timestamp timestamp")
+    whole = sessionize(df, ["k"], "timestamp", 60_000_000, F.lit(0))
+    fine = sessionize(df, ["k"], "timestamp", 60_000_000, F.floor(F.unix_seconds("timestamp") / 90))
+    a = sorted(tuple(r) for r in whole.collect())
+    b = sorted(tuple(r) for r in fine.collect())
+    assert a == b
+    # Brute force: a new session wherever the pause exceeds the gap.
+    for key in "ab":
+        times = sorted(secs(r.timestamp) for r in whole.collect() if r.k == key)
+        start, starts = None, {}
+        for i, s in enumerate(times):
+            if i == 0 or s - times[i - 1] > 60:
+                start = s
+            starts.setdefault(s, start)
+        for r in whole.collect():
+            if r.k == key:
+                assert secs(r.frame_start) == starts[secs(r.timestamp)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.functions.ranges import explode_range
 from ticksmith.functions.time import to_micros, width_micros
-from ticksmith.operators.ordered import ordered_scan, with_carry_forward, with_neighbour
+from ticksmith.operators.ordered import ordered_scan, sessionize, with_neighbour
 
 # Comparison operators a threshold rule may use.
 RULE_OPERATORS = ("<", ">", "==")
@@ -126,14 +126,7 @@ def frame_events(alerts: DataFrame, keys: Sequence[str], gap_s: float, ts: str =
     The id is a hash of (keys, frame start), so reruns give the same ids.
     """
     keys = list(keys)
-    order_cols = [ts, *order]
-    chunk = time_chunk(ts, chunk_s)
-    d = with_neighbour(alerts, keys, order_cols, chunk, [ts], "prev", prefix="_prev_")
-    gap = F.lit(width_micros(gap_s))
-    is_new = F.col(f"_prev_{ts}").isNull() | (
-        F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}")) > gap)
-    d = d.withColumn("_start", F.when(is_new, F.col(ts)))
-    d = with_carry_forward(d, keys, order_cols, chunk, "_start", "frame_start").drop("_start", f"_prev_{ts}")
+    d = sessionize(alerts, keys, ts, width_micros(gap_s), time_chunk(ts, chunk_s), order=order)
     # Same formula as the streaming frame processor: sha256 of the keys and
     # the frame start in epoch microseconds, joined by the unit separator.
     ident = F.sha2(F.concat_ws("\x1f", *[F.col(k).cast("string") for k in keys],

@@ -102,3 +102,40 @@ def with_carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        chunk: Column | str, col: str, out: str) -> DataFrame:
     """Add ``out``: the last non-null value of ``col`` at or before each row."""
     return ordered_scan(df, keys, order, chunk, carry_cols=[col]).withColumnRenamed(f"carry_{col}", out)
+
+
+def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int, chunk: Column | str,
+               order: Sequence[str] = (), out: str = "frame_start") -> DataFrame:
+    """Add ``out``: the start of the row's session per key, where a session
+    ends after a pause longer than ``gap_us`` microseconds.
+
+    One chunked pass: inside a chunk the lag and the running latest session
+    start are window functions; the chunk summary (first and last time, the
+    latest start after its first row) is all the border needs, so a small
+    window over summaries decides whether a chunk's first row starts a
+    session and which start carries in, and one join brings that back.
+    """
+    keys = list(keys)
+    order_cols = [ts, *order]
+    d = _with_chunk(df, chunk)
+    w = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t_us = F.unix_micros(F.col(ts))
+    d = d.select("*", F.row_number().over(w).alias("_rn"), F.lag(t_us).over(w).alias("_prev_us"))
+    inner_new = (F.col("_rn") > 1) & (t_us - F.col("_prev_us") > F.lit(gap_us))
+    d = d.withColumn("_inner_start", F.max(F.when(inner_new, t_us)).over(running))
+    summary = d.groupBy(*keys, _CHUNK).agg(F.min(t_us).alias("_first"), F.max(t_us).alias("_last"),
+                                           F.max("_inner_start").alias("_chunk_inner"))
+    wc = Window.partitionBy(*keys).orderBy(_CHUNK)
+    prev_last = F.lag("_last").over(wc)
+    first_new = prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_us))
+    s = summary.select(*keys, _CHUNK, "_first", "_chunk_inner", first_new.alias("_first_new"))
+    s = s.withColumn("_chunk_last_start",
+                     F.coalesce("_chunk_inner", F.when(F.col("_first_new"), F.col("_first"))))
+    before = wc.rowsBetween(Window.unboundedPreceding, -1)
+    s = s.select(*keys, _CHUNK, "_first", "_first_new",
+                 F.last("_chunk_last_start", ignorenulls=True).over(before).alias("_carry_in"))
+    res = d.join(s, on=[*keys, _CHUNK], how="left")
+    start_us = F.coalesce(F.col("_inner_start"), F.when(F.col("_first_new"), F.col("_first")),
+                          F.col("_carry_in"))
+    return res.select(*df.columns, F.timestamp_micros(start_us).alias(out))
