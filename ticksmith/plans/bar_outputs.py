@@ -171,7 +171,7 @@ def training_example_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for merged bars, snapshots and sequences, built on
 # the bar and frame definitions of the device metric SQL.
-MERGEDBAR_FRAME_CTES = "WITH " + BAR_FRAME_CTES + """
+MERGED_BARS_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT b.device_id, b.property_measured, to_timestamp(b.b * 60) AS window_start,
        to_timestamp((b.b + 1) * 60) AS window_end, first_value, last_value, min_value, max_value,
        sum_value, data_point_count, false AS has_gap_fill, data_point_count = 0 AS is_all_gap_fill,

@@ -252,7 +252,7 @@ fr AS (SELECT j.device_id, j.property_measured, j.b, count(*) AS m,
             AND i.b BETWEEN j.b - 9 AND j.b
        GROUP BY j.device_id, j.property_measured, j.b)"""
 
-TUMBLINGBAR_FRAME_CTES = "WITH " + BAR_FRAME_CTES + """
+TUMBLING_BARS_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        to_timestamp((b + 1) * 60) AS window_end, first_value, first_ts, last_value, last_ts,
        min_value, max_value, sum_value, data_point_count, false AS has_gap_fill, false AS is_all_gap_fill
@@ -295,7 +295,7 @@ SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        up AS sum_up_movement, dn AS sum_down_movement, m AS sum_movement_count
 FROM fr"""
 
-MEASUREMENTPOINT_CTE = """
+MEASUREMENT_POINTS_SQL = """
 SELECT device_id AS major_key, property_measured AS minor_key, "timestamp" AS ts, value,
        false AS is_gap_fill
 FROM device_readings WHERE property_measured IS NOT NULL AND value IS NOT NULL"""
