@@ -183,3 +183,29 @@ def feed_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote and trade points together (quotes with a null volume)."""
     q = quote_feed(spark, data_dir)[0]
     return q.unionByName(trade_feed(spark, data_dir)[0])
+
+
+# Reference SQL (DuckDB) for the plant flow index: each member's value in a
+# minute is its latest reading there, or the value held for up to three empty
+# minutes after it; the index needs every member.
+PLANT_FLOW_INDEX_SQL = """
+WITH w AS (SELECT * FROM index_weights WHERE index_key = 'IDX-PLANT'),
+p AS (SELECT r.device_id AS major_key, r.property_measured AS minor_key, r."timestamp" AS ts, r.value,
+             epoch_us(r."timestamp") // 60000000 AS b
+      FROM device_readings r
+      WHERE r.property_measured IS NOT NULL AND r.value IS NOT NULL
+        AND (r.device_id, r.property_measured) IN (SELECT major_key, minor_key FROM w)),
+seed AS (SELECT major_key, minor_key, b, value AS x FROM (
+           SELECT *, row_number() OVER (PARTITION BY major_key, minor_key, b ORDER BY ts DESC, value DESC) AS rn
+           FROM p) t WHERE rn = 1),
+nx AS (SELECT *, lead(b) OVER (PARTITION BY major_key, minor_key ORDER BY b) AS nb FROM seed),
+vals AS (SELECT major_key, minor_key, b AS win, x FROM seed
+         UNION ALL
+         SELECT major_key, minor_key, unnest(range(b + 1, least(coalesce(nb - 1, b + 3), b + 3) + 1)), x FROM nx),
+j AS (SELECT w.index_key, win, sum(w.weight * vals.x) AS value, count(*) AS k
+      FROM vals JOIN w ON vals.major_key = w.major_key AND vals.minor_key = w.minor_key
+      GROUP BY w.index_key, win),
+n AS (SELECT index_key, count(*) AS n FROM w GROUP BY index_key)
+SELECT j.index_key, to_timestamp((win + 1) * 60) - INTERVAL 1 MILLISECOND AS ts, value
+FROM j JOIN n ON j.index_key = n.index_key WHERE k = n
+"""
