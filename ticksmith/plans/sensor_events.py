@@ -44,8 +44,9 @@ def load_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
     to broadcast.  Rejected rules are reported in the log."""
     use_utc(spark)
     accepted, rejected = ev.split_rules(read_table(spark, data_dir, "event_rules"))
-    bad = rejected.select("event_type", "condition").collect() if rejected.limit(1000).count() else []
-    for r in bad[:1000]:
+    # Report (at most a thousand of) the rejected rules; the rule table is a
+    # small configuration table.
+    for r in rejected.select("event_type", "condition").limit(1000).collect():
         log.warning("rejected rule %r: unknown operator %r", r["event_type"], r["condition"])
     n = accepted.limit(MAX_BROADCAST_RULES + 1).count()
     return accepted, n <= MAX_BROADCAST_RULES
