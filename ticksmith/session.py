@@ -104,25 +104,34 @@ def ship_package(spark: SparkSession) -> None:
 
 
 class state_partitions:
-    """Context manager pinning ``spark.sql.shuffle.partitions`` while a
-    stateful stream starts and runs.
+    """Context manager for starting and running a stateful stream.
 
-    A stateful stream keeps the partition count of its first run in its
-    checkpoint, so the count must be chosen for the expected state size
-    rather than inherited from whatever the session default happens to be.
+    It pins ``spark.sql.shuffle.partitions`` (a stateful stream keeps the
+    partition count of its first run in its checkpoint, so the count must be
+    chosen for the expected state rather than inherited from the session
+    default) and selects the RocksDB state store, which the keyed processors
+    need.  Both settings are restored on exit.
     """
 
+    _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
     def __init__(self, spark: SparkSession, n: int | None = None):
         self.spark = spark
         self.n = n or spark.sparkContext.defaultParallelism
-        self.prev = None
+        self.prev: dict[str, str | None] = {}
 
     def __enter__(self):
-        self.prev = self.spark.conf.get("spark.sql.shuffle.partitions", None)
-        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        wanted = {"spark.sql.shuffle.partitions": str(self.n),
+                  self._PROVIDER: STATE_STORE_CONF[self._PROVIDER]}
+        for key, value in wanted.items():
+            self.prev[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
         return self
 
     def __exit__(self, *exc):
-        if self.prev is not None:
-            self.spark.conf.set("spark.sql.shuffle.partitions", self.prev)
+        for key, value in self.prev.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
         return False
