@@ -130,3 +130,30 @@ def test_batch_metrics_stay_in_the_jvm(spark, sf_tiny):
     plan = dm.device_metrics_job(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(property_measured), IsNotNull(value)]" in plan
+
+
+def test_backfill_replaces_only_its_day(spark, sf_tiny):
+    import tempfile
+    from datetime import date
+
+    table = tempfile.mkdtemp(prefix="metric-table-") + "/t"
+    # Made-up rows already in the table: one from the day before and a stale
+    # one for the day being backfilled.
+    old = spark.createDataFrame(
+        [("D", "p", datetime(2026, 3, 1, 12, 1), 50.0, 1.0, date(2026, 3, 1)),
+         ("D", "p", datetime(2026, 3, 2, 12, 1), 50.0, 1.0, date(2026, 3, 2))],
+        "device_id string, property_measured string, timestamp timestamp, "
+        "relative_strength_indicator double, simple_moving_average double, date date")
+    old.write.partitionBy("date").parquet(table)
+    day = ("2026-03-02T00:00:00Z", "2026-03-03T00:00:00Z")
+    dm.backfill_day(spark, sf_tiny, table, *day)
+    first = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    dm.backfill_day(spark, sf_tiny, table, *day)
+    second = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    assert first == second
+    stored = spark.read.parquet(table)
+    assert stored.where("date = '2026-03-01'").count() == 1
+    assert stored.where("date = '2026-03-02' and device_id = 'D'").count() == 0
+    expected = dm.device_metrics_job(spark, sf_tiny).where(
+        "timestamp > '2026-03-02 00:00:00' and timestamp <= '2026-03-03 00:00:00'").count()
+    assert stored.where("date = '2026-03-02'").count() == expected
