@@ -358,3 +358,43 @@ SELECT asset_id, asset_type,
        TRY_CAST(NULLIF(trim(longitude), '') AS DECIMAL(38, 18))::DOUBLE AS longitude
 FROM assets
 """
+
+# Reference SQL (DuckDB) for the flattened gateway payloads: repair the
+# missing commas, then one row per device, reading and property key.
+FLATTENED_PAYLOADS_SQL = """
+WITH m AS (SELECT DISTINCT ON (message_id) message_id,
+                  regexp_replace(payload, '\\}\\]\\s*"', '}],"', 'g') AS body
+           FROM sensor_messages),
+j AS (SELECT message_id, CASE WHEN json_valid(body) THEN body::JSON END AS js FROM m),
+d AS (SELECT message_id, js, unnest(json_keys(js)) AS device_id
+      FROM j WHERE js IS NOT NULL AND json_type(js) = 'OBJECT'),
+r AS (SELECT message_id, device_id,
+             unnest(from_json(json_extract(js, '$."' || device_id || '"'), '["JSON"]')) AS reading FROM d),
+t AS (SELECT message_id, device_id, reading,
+             TRY_CAST(trim(json_extract_string(reading, '$.ts')) AS TIMESTAMPTZ) AS ts,
+             json_extract_string(reading, '$.device_version') AS device_version FROM r),
+k AS (SELECT message_id, device_id, reading, ts, device_version, unnest(json_keys(reading)) AS property_measured
+      FROM t WHERE ts IS NOT NULL)
+SELECT message_id, device_id, ts AS "timestamp", property_measured,
+       TRY_CAST(trim(json_extract_string(reading, '$."' || property_measured || '"')) AS DOUBLE) AS value,
+       device_version
+FROM k WHERE property_measured NOT IN ('ts', 'device_version')
+"""
+
+
+def _with_readings(readings_sql: str, query_sql: str) -> str:
+    """Run a measurement-feed query over rows given by ``readings_sql``."""
+    body = query_sql.strip()
+    if not body.upper().startswith("WITH "):
+        raise ValueError("expected a query starting with WITH")
+    return f"WITH device_readings AS ({readings_sql}), " + body[len("WITH "):]
+
+
+def _payload_metrics_sql() -> str:
+    from ticksmith.plans.device_metrics import DEVICE_SMA_RSI_SQL
+
+    return _with_readings(FLATTENED_PAYLOADS_SQL, DEVICE_SMA_RSI_SQL)
+
+
+# The deployed metric set over flattened gateway payloads.
+SENSOR_PAYLOAD_METRICS_SQL = _payload_metrics_sql()
