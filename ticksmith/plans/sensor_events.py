@@ -398,3 +398,21 @@ def _payload_metrics_sql() -> str:
 
 # The deployed metric set over flattened gateway payloads.
 SENSOR_PAYLOAD_METRICS_SQL = _payload_metrics_sql()
+
+# Reference SQL (DuckDB) for decoded alert messages: one row per distinct
+# message whose body is JSON with a device, a type and a readable time.
+DECODED_ALERTS_SQL = """
+WITH m AS (SELECT DISTINCT ON (message_id) message_id, body FROM alert_messages),
+j AS (SELECT message_id, CASE WHEN json_valid(body) THEN body::JSON END AS js FROM m),
+f AS (SELECT message_id,
+             json_extract_string(js, '$.device_id') AS device_id,
+             json_extract_string(js, '$.event_type') AS event_type,
+             json_extract_string(js, '$.severity') AS severity,
+             json_extract_string(js, '$.device_version') AS device_version,
+             json_extract_string(js, '$.comments') AS comments,
+             TRY_CAST(trim(json_extract_string(js, '$.timestamp')) AS TIMESTAMPTZ) AS "timestamp",
+             json_extract_string(js, '$.property_measured') AS property_measured,
+             TRY_CAST(json_extract_string(js, '$.value') AS DOUBLE) AS value
+      FROM j WHERE js IS NOT NULL AND json_type(js) = 'OBJECT')
+SELECT * FROM f WHERE device_id IS NOT NULL AND event_type IS NOT NULL AND "timestamp" IS NOT NULL
+"""
