@@ -209,3 +209,8 @@ n AS (SELECT index_key, count(*) AS n FROM w GROUP BY index_key)
 SELECT j.index_key, to_timestamp((win + 1) * 60) - INTERVAL 1 MILLISECOND AS ts, value
 FROM j JOIN n ON j.index_key = n.index_key WHERE k = n
 """
+
+
+def feed_dead_letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of invalid messages per feed, for monitoring the ingest."""
+    return dead_letter_counts(feed_dead_letters(spark, data_dir))
