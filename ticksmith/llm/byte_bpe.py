@@ -39,7 +39,7 @@ def tokenizer_file(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
 
 
 @functools.cache
-def _classes() -> np.ndarray:
+def point_classes() -> np.ndarray:
     """Letter, number, space or other, for every code point."""
     kinds = {"L": LETTER, "N": NUMBER}
     out = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8)
@@ -51,7 +51,7 @@ def _classes() -> np.ndarray:
 def split_starts(block: TextBlock) -> np.ndarray:
     """Where the split pattern starts a new piece, for all texts of a block."""
     points, n = block.points, len(block.points)
-    kind = _classes()[points]
+    kind = point_classes()[points]
     starts = np.ones(n + 1, bool)
     np.not_equal(kind[1:], kind[:-1], out=starts[1:n])
     first = np.zeros(n + 1, bool)
