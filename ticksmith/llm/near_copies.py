@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 DELETION_SIZE = 6
 BAND_WIDTH = 4
-NODE_BITS = 27
+ID_BITS = 27
 
 
 def shingle_sets(texts: list[str | None], k: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -92,7 +92,8 @@ def shown_segments(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]
         if n > top:
             continue
         # Pairs whose larger set is in this band: low < size <= top.
-        m = differences(top, top) + 2
+        # More segments than needed leave room for leaving out empty and frequent ones.
+        m = 3 * differences(top, top) // 2 + 2
         show = differences(n, min(most, top)) + 1
         segment = ((shingles >> U64(32)) * U64(m) >> U64(32)).astype(np.int64)
         first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
@@ -110,12 +111,19 @@ def shown_segments(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]
     return np.concatenate(out) if out else np.zeros(0, U64)
 
 
-def _per_set(docs: DataFrame, schema: str, rows) -> DataFrame:
-    """``rows(ids, nodes, sets)`` for each batch of texts; of ``docs`` (doc_id, text)."""
+def _per_set(docs: DataFrame, schema: str, rows, only: np.ndarray | None = None) -> DataFrame:
+    """``rows(ids, nodes, sets)`` for each batch of ``docs`` (doc_id, text).
+
+    ``only`` is a bitmap of ids; documents whose id isn't in it are left out.
+    """
     names = [c.split()[0] for c in schema.split(", ")]
+    shared = docs.sparkSession.sparkContext.broadcast(only)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if shared.value is not None:
+                at = batch["doc_id"].to_numpy() & ((1 << ID_BITS) - 1)
+                batch = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
             sets = list(shingle_sets(batch["text"].to_pylist()))
             nodes = np.fromiter((node_of(s) if len(s) else 0 for s in sets), np.int64, len(sets))
             yield pa.RecordBatch.from_arrays(rows(batch["doc_id"], nodes, sets), names)
@@ -135,7 +143,7 @@ def _signatures(docs: DataFrame, frequent) -> DataFrame:
     return _per_set(docs, "signature bigint, node bigint", rows)
 
 
-def frequent_signatures(docs: DataFrame, sample_rows: int, most: int = 100_000) -> tuple[np.ndarray, np.ndarray]:
+def frequent_signatures(docs: DataFrame, sample_rows: int, most: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
     """Signatures that several sets of a sample share, with their counts; they only decide which segments are left out."""
     share = min(1_000_000, -(-sample_rows * 1_000_000 // max(1, docs.count())))
     sample = docs.where(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < share)
@@ -168,70 +176,87 @@ def _shared(signatures: DataFrame) -> DataFrame:
         run, "signature bigint, node bigint, other bigint")
 
 
-def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) for at least the given nodes; a bitmap of fixed size says which sets to send."""
-    bit = F.col("node").bitwiseAND(F.lit((1 << NODE_BITS) - 1)) + 1
-    parts = nodes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+def _bitmap(ids: DataFrame) -> np.ndarray:
+    """The last bits of all ``doc_id`` as a bitmap of fixed size (16 MB)."""
+    bit = F.col("doc_id").bitwiseAND(F.lit((1 << ID_BITS) - 1)) + 1
+    parts = ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toPandas()
-    bitmap = np.zeros((1 << NODE_BITS) // 8, np.uint8)
+    bitmap = np.zeros((1 << ID_BITS) // 8, np.uint8)
     for bucket, bits in zip(parts["bucket"], parts["bits"]):
         bitmap[(bucket - 1) * 4096: bucket * 4096] = np.frombuffer(bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    return bitmap
 
-    def rows(_, nodes, sets):
-        once, first = np.unique(nodes, return_index=True)
-        at = once & ((1 << NODE_BITS) - 1)
-        wanted = np.flatnonzero(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-        lists = [sets[i] for i in first[wanted].tolist()]
-        offsets = np.append(0, np.cumsum([len(x) for x in lists])).astype(np.int32)
-        values = np.concatenate([*lists, np.zeros(0, U64)]).view(np.int64)
-        return [pa.array(once[wanted]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
 
-    return _per_set(docs, "node bigint, shingles array<bigint>", rows).dropDuplicates(["node"])
+def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
+    offsets = np.append(0, np.cumsum([len(x) for x in arrays])).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*arrays, np.zeros(0, U64)]).astype(kind)))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar enough."""
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(one, "a").join(two, "b").where(
-        100 * both >= SIMILAR_PERCENT * (F.size("x") + F.size("y") - both)).select("a", "b")
+def _outlines(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """For the sets of the given documents: node, size ``n`` and the distinct last 16 bits of their shingles."""
+    return _per_set(docs, "node bigint, n int, bits array<smallint>", lambda _, nodes, sets: [
+        pa.array(nodes), pa.array(np.fromiter(map(len, sets), np.int32, len(sets))),
+        _lists([np.unique(s & U64(0xFFFF)) for s in sets], np.int16)], _bitmap(ids))
 
 
-def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample_rows: int = 5000) -> DataFrame:
+def _similar(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, leads: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar enough.
+
+    The short outlines rule out most other pairs: sets can't have more shingles
+    in common than they have common bits, plus one for each that one set has
+    twice.  The rest is decided on the whole sets.
+    """
+    def with_sides(rows: DataFrame, sets: DataFrame) -> DataFrame:
+        for side in "ab":
+            rows = rows.join(sets.select(*(F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in sets.columns)), side)
+        return rows
+
+    def enough(common, a, b):
+        return 100 * common >= SIMILAR_PERCENT * (a + b - common)
+
+    most = F.size(F.array_intersect("bits_a", "bits_b")) + F.least(
+        F.col("n_a") - F.size("bits_a"), F.col("n_b") - F.size("bits_b"))
+    likely = stored(with_sides(pairs, outlines).where(enough(most, F.col("n_a"), F.col("n_b"))).select("a", "b"), "likely-pairs")
+    ids = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(leads, "node").select("doc_id")
+    sets = _per_set(docs, "node bigint, shingles array<bigint>", lambda _, nodes, sets: [
+        pa.array(nodes), _lists(sets, np.int64)], _bitmap(ids))
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return stored(with_sides(likely, sets).where(enough(common, F.size("shingles_a"), F.size("shingles_b"))).select(
+        "a", "b"), "similar-pairs")
+
+
+def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample_rows: int = 20_000) -> DataFrame:
     """Groups of near copies: doc_id, n_shingles and component_id, the smallest id of the group.
 
     A document without words has no shingle and is a group of its own.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     members = stored(_per_set(docs, "doc_id bigint, n_shingles bigint, node bigint", lambda ids, nodes, sets: [
-        ids.cast(pa.int64()), pa.array(np.fromiter(map(len, sets), np.int64, len(sets))), pa.array(nodes)]), "shingle-sets")
+        ids, pa.array(np.fromiter(map(len, sets), np.int64, len(sets))), pa.array(nodes)]), "shingle-sets")
     shared = stored(_shared(_signatures(docs, frequent_signatures(docs, sample_rows))).distinct(), "shared-signatures")
-    sets = stored(_sets_of(docs, shared.select("node").unionByName(shared.select(F.col("other").alias("node"))).distinct()),
-                  "candidate-sets")
+    leads = stored(members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "leads")
+    ids = shared.select(F.explode(F.array("node", "other")).alias("node")).distinct().join(leads, "node").select("doc_id")
+    outlines = stored(_outlines(docs, ids), "set-outlines")
     first = shared.groupBy("node", "other").agg(F.count("*").alias("n")).groupBy(F.col("node").alias("a")).agg(
         F.max_by("other", F.struct("n", "other")).alias("b"))
-    links = stored(_similar(first, sets), "similar-pairs")
-    groups = components(links)
-    links = links.unionByName(stored(_similar(_still_apart(shared, groups, sets), sets), "similar-pairs"))
-    groups = components(links)
-    lead = members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("lead")).join(groups, "node", "left").select(
-        "node", "lead", F.coalesce("component", "node").alias("component"))
+    links = _similar(first, outlines, docs, leads)
+    links = links.unionByName(_similar(_still_apart(shared, components(links), outlines), outlines, docs, leads))
+    lead = leads.join(components(links), "node", "left").select(
+        "node", F.col("doc_id").alias("lead"), F.coalesce("component", "node").alias("component"))
     least = lead.groupBy("component").agg(F.min("lead").alias("component_id"))
     named = lead.join(least, "component").select(F.col("node").alias("of"), "component_id")
     return members.join(named, (F.col("node") == F.col("of")) & (F.col("n_shingles") > 0), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _still_apart(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _still_apart(shared: DataFrame, groups: DataFrame, outlines: DataFrame) -> DataFrame:
     """Pairs (a, b) that share a signature, could be similar by size, and are in different components."""
     rows = shared.select("signature", "node").unionByName(shared.select("signature", F.col("other").alias("node"))).distinct()
     rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed_ones = rows.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     rows = rows.join(mixed_ones.select("signature"), "signature", "left_semi").join(
-        sets.select("node", F.size("shingles").alias("n")), "node")
+        outlines.select("node", "n"), "node")
     rows = stored(rows, "apart")
     a, b = (rows.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n"))) for side in "ab")
     fits = (100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b"))
