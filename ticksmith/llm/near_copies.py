@@ -193,18 +193,23 @@ def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
 
 
 def _outlines(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """For the sets of the given documents: node, size ``n`` and the distinct last 16 bits of their shingles."""
-    return _per_set(docs, "node bigint, n int, bits array<smallint>", lambda _, nodes, sets: [
+    """For the sets of the given documents: node, size ``n``, the distinct last 16 bits of the shingles and ``counts``.
+
+    ``counts`` says how many shingles begin with each of 128 bit patterns, 127 at most.
+    """
+    return _per_set(docs, "node bigint, n int, counts array<tinyint>, bits array<smallint>", lambda _, nodes, sets: [
         pa.array(nodes), pa.array(np.fromiter(map(len, sets), np.int32, len(sets))),
+        _lists([np.minimum(np.bincount((s >> U64(57)).astype(np.int64), minlength=128), 127) for s in sets], np.int8),
         _lists([np.unique(s & U64(0xFFFF)) for s in sets], np.int16)], _bitmap(ids))
 
 
 def _similar(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, leads: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar enough.
 
-    The short outlines rule out most other pairs: sets can't have more shingles
-    in common than they have common bits, plus one for each that one set has
-    twice.  The rest is decided on the whole sets.
+    Short outlines rule out most other pairs.  Sets differ in at least as many
+    shingles as their counts do, and have no more in common than common bits,
+    plus one for each that one set has twice.  The rest is decided on the whole
+    sets.
     """
     def with_sides(rows: DataFrame, sets: DataFrame) -> DataFrame:
         for side in "ab":
@@ -216,7 +221,11 @@ def _similar(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, leads: Data
 
     most = F.size(F.array_intersect("bits_a", "bits_b")) + F.least(
         F.col("n_a") - F.size("bits_a"), F.col("n_b") - F.size("bits_b"))
-    likely = stored(with_sides(pairs, outlines).where(enough(most, F.col("n_a"), F.col("n_b"))).select("a", "b"), "likely-pairs")
+    apart = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0),
+                        lambda total, x: total + x)
+    pairs = with_sides(pairs, outlines.select("node", "n", "counts")).where(
+        (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    likely = stored(with_sides(pairs, outlines.drop("counts")).where(enough(most, F.col("n_a"), F.col("n_b"))).select("a", "b"), "likely-pairs")
     ids = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(leads, "node").select("doc_id")
     sets = _per_set(docs, "node bigint, shingles array<bigint>", lambda _, nodes, sets: [
         pa.array(nodes), _lists(sets, np.int64)], _bitmap(ids))
