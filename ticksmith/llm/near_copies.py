@@ -75,13 +75,14 @@ def differences(a: int, b: int) -> int:
     return (100 - SIMILAR_PERCENT) * (a + b) // (100 + SIMILAR_PERCENT)
 
 
-def shown_segments(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def shown_segments(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, int]:
     """Signatures of a set: similar but unequal sets have at least one in common.
 
     ``frequent`` has sorted signatures and their counts; any such table serves,
-    if it is the same for all sets.
+    if it is the same for all sets.  The second result is the mean count of all
+    segments: of edited copies, the one nearest to the original has the highest.
     """
-    n, out = len(shingles), []
+    n, out, common = len(shingles), [], 0
     most = 100 * n // SIMILAR_PERCENT
     top = DELETION_SIZE
     if 3 <= n <= top:
@@ -98,9 +99,10 @@ def shown_segments(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]
         segment = ((shingles >> U64(32)) * U64(m) >> U64(32)).astype(np.int64)
         first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
         signatures = mixed(np.add.reduceat(mixed(shingles), first) ^ mixed(segment[first].astype(U64) + U64(top << 20)))
+        place = np.minimum(np.searchsorted(frequent[0], signatures), max(0, len(frequent[0]) - 1))
+        count = np.where(frequent[0][place] == signatures, frequent[1][place], 0) if len(frequent[0]) else place
+        common = max(common, int(count.mean()))
         if len(signatures) > show:
-            place = np.minimum(np.searchsorted(frequent[0], signatures), max(0, len(frequent[0]) - 1))
-            count = np.where(frequent[0][place] == signatures, frequent[1][place], 0) if len(frequent[0]) else place
             signatures = signatures[np.lexsort((signatures, count))[:show]]
         elif len(signatures) < show:
             # Too many segments are empty, and two such sets could be equal in empty ones alone.
@@ -108,7 +110,7 @@ def shown_segments(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]
             prefix = n - -(-SIMILAR_PERCENT * n // 100) + 1
             out.append(mixed(shingles[:prefix] + U64(top)))
         out.append(signatures)
-    return np.concatenate(out) if out else np.zeros(0, U64)
+    return np.concatenate(out) if out else np.zeros(0, U64), common
 
 
 def _per_set(docs: DataFrame, schema: str, rows, only: np.ndarray | None = None) -> DataFrame:
@@ -132,15 +134,17 @@ def _per_set(docs: DataFrame, schema: str, rows, only: np.ndarray | None = None)
 
 
 def _signatures(docs: DataFrame, frequent) -> DataFrame:
-    """(signature, node) for each distinct set of a batch."""
+    """(signature, node, common) for each distinct set of a batch."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def rows(_, nodes, sets):
         once = np.unique(nodes, return_index=True)[1]
-        shown = [shown_segments(sets[i], shared.value) for i in once.tolist()]
-        return [pa.array(np.concatenate(shown).view(np.int64)), pa.array(np.repeat(nodes[once], [len(s) for s in shown]))]
+        shown, common = zip(*(shown_segments(sets[i], shared.value) for i in once.tolist())) if len(once) else ([], [])
+        sizes = [len(s) for s in shown]
+        return [pa.array(np.concatenate([*shown, np.zeros(0, U64)]).view(np.int64)), pa.array(np.repeat(nodes[once], sizes)),
+                pa.array(np.repeat(np.array(common, np.int32), sizes))]
 
-    return _per_set(docs, "signature bigint, node bigint", rows)
+    return _per_set(docs, "signature bigint, node bigint, common int", rows)
 
 
 def frequent_signatures(docs: DataFrame, sample_rows: int, most: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
@@ -156,23 +160,23 @@ def frequent_signatures(docs: DataFrame, sample_rows: int, most: int = 500_000)
 
 
 def _shared(signatures: DataFrame) -> DataFrame:
-    """Nodes that have a signature which a smaller node has too: signature, node and ``other``, the smallest one."""
+    """Nodes that share a signature: signature, node and ``other``, the one whose segments are the most common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = least = None
+        last = lead = None
         for batch in batches:
             signature, node = batch["signature"].to_numpy(), batch["node"].to_numpy()
             if not len(node):
                 continue
             new = np.append(signature[0] != last, signature[1:] != signature[:-1])
             begins = np.flatnonzero(new)
-            # A run that began in an earlier batch keeps the smallest node found there.
-            other = np.append(node[begins], least or 0)[np.cumsum(new) - 1]
+            # A run that began in an earlier batch keeps the node that it began with.
+            other = np.append(node[begins], lead or 0)[np.cumsum(new) - 1]
             keep = node != other
             yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (signature, node, other)],
                                              ["signature", "node", "other"])
-            last, least = signature[-1], other[-1]
+            last, lead = signature[-1], other[-1]
 
-    return signatures.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(
+    return signatures.repartition("signature").sortWithinPartitions("signature", F.desc("common"), "node").mapInArrow(
         run, "signature bigint, node bigint, other bigint")
 
 
