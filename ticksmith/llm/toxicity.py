@@ -90,12 +90,12 @@ def fit_logistic(x: np.ndarray, labels: np.ndarray, scale: np.ndarray, l2: float
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-                   max_rows: int = 20_000, max_candidates: int = 200_000, max_features: int = 8192,
+                   max_rows: int = 12_000, max_candidates: int = 200_000, max_features: int = 2048,
                    min_toxic: int = 8) -> ToxicityModel:
     """Fit on about ``max_rows`` labelled documents, chosen by the hash of their id.
 
-    Features are the ``max_features`` n-grams that separate the classes best,
-    out of those that at least ``min_toxic`` toxic documents have.  Rows
+    Features are the ``max_features`` n-grams that speak most for toxicity, out
+    of those that at least ``min_toxic`` toxic documents have.  Rows
     without a label are not used.  Without any label every score is 0.5.
     """
     spark = docs.sparkSession
@@ -121,41 +121,37 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         prior = np.log((toxic + 1) / (clean + 1)) if toxic + clean else 0.0
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(prior))
     grams = candidates["gram"].to_numpy().view(np.uint64)
-    found = _hits(rows.where("y <> 1"), grams).groupBy("feature").agg(F.count("*").alias("n")).toPandas()
+    found = _hits(rows.where("y <> 1"), grams).select(F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n")).toPandas()
     in_clean = np.zeros(len(grams))
     in_clean[found["feature"]] = found["n"]
     p = (candidates["n"].to_numpy() + 1) / (toxic + 2)
     q = (in_clean + 1) / (clean + 2)
     ratio = np.log(p / q)
-    best = np.sort(np.argsort(-np.abs(p - q) * np.abs(ratio), kind="stable")[:max_features])
+    best = np.sort(np.argsort((q - p) * np.abs(ratio), kind="stable")[: min(max_features, int((p > q).sum()))])
     grams, ratio = grams[best], ratio[best]
-    x = _hits(rows, grams).toPandas()
-    numbers, row = np.unique(x["row"].to_numpy(), return_inverse=True)
-    known = np.zeros(len(numbers))
-    known[row] = x["y"].to_numpy()
-    # Rows without any feature differ by their class only.
-    rest = [np.ones(toxic - int(known.sum())), np.zeros(clean - int((1 - known).sum()))]
-    weights, intercept = fit_logistic(np.stack([row, x["feature"].to_numpy()], axis=1), np.concatenate([known, *rest]), ratio)
+    found = _hits(rows, grams).toPandas()
+    row = np.repeat(np.arange(len(found)), found["features"].map(len).to_numpy(np.int64))
+    x = np.stack([row, np.concatenate([*found["features"], np.zeros(0, np.int32)]).astype(np.int64)], axis=1)
+    weights, intercept = fit_logistic(x, (found["y"] == 1).to_numpy(float), ratio)
     return ToxicityModel(grams, weights * ratio, intercept)
 
 
 def _hits(rows: DataFrame, grams: np.ndarray) -> DataFrame:
-    """(row, y, feature) for each n-gram of ``grams`` that a row's text has."""
+    """(y, features): for each row the n-grams of ``grams`` that its text has."""
     shared = rows.sparkSession.sparkContext.broadcast(grams)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = feature_table(shared.value)
+        table = feature_table(shared.value)
         for batch in batches:
-            numbers, labels, before = batch["row"].to_numpy(), batch["y"].to_numpy(), 0
+            before = 0
             for block in blocks(batch["text"].to_pylist()):
-                hits = feature_hits(block, features)
-                at = before + hits[:, 0]
-                before += len(block.texts)
-                yield pa.RecordBatch.from_arrays([pa.array(numbers[at]), pa.array(labels[at]), pa.array(hits[:, 1])],
-                                                 ["row", "y", "feature"])
-
-    return rows.select(F.monotonically_increasing_id().alias("row"), "y", "text").mapInArrow(
-        run, "row bigint, y int, feature bigint")
+                hits, n = feature_hits(block, table), len(block.texts)
+                offsets = np.searchsorted(hits[:, 0], np.arange(n + 1)).astype(np.int32)
+                features = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hits[:, 1].astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch["y"].slice(before, n), features], ["y", "features"])
+                before += n
+
+    return rows.select("y", "text").mapInArrow(run, "y int, features array<int>")
 
 
 def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
