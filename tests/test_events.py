@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same, duck
 from ticksmith.operators import events as ev
 from ticksmith.operators.ordered import with_carry_forward, with_neighbour
+from ticksmith.session import run_folder
 from ticksmith.plans import sensor_events as se
 
 T0 = datetime(2000, 1, 1, tzinfo=timezone.utc)
@@ -97,9 +98,14 @@ def test_measurement_alerts_match_sql(spark, sf_small):
     assert_same(se.reading_event_summary(spark, sf_small), con, se.READING_EVENT_SUMMARY_SQL)
 
 
-def test_rule_join_is_broadcast(spark, sf_tiny):
-    plan = se.reading_rule_alerts(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan or "Broadcast" in plan
+def test_every_rejected_rule_is_reported(spark):
+    # Made-up rules: more of them rejected than fit on a page.
+    path = run_folder(spark, "rules")
+    rows = [(f"rule {i}", "high", ["d1"], "flow", 1.0, ">=" if i else "<") for i in range(1501)]
+    spark.createDataFrame(rows, "event_type string, severity string, device_id array<string>, property_measured string, "
+                          "baseline_value double, condition string").write.parquet(f"{path}/event_rules.parquet")
+    assert se.rule_load(spark, path).count() == 1
+    assert se.rejected_rules(spark, path).count() == 1500
 
 
 def test_sessions_do_not_depend_on_chunks(spark):

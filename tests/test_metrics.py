@@ -145,10 +145,9 @@ def test_backfill_replaces_only_its_day(spark, sf_tiny):
         "device_id string, property_measured string, timestamp timestamp, "
         "relative_strength_indicator double, simple_moving_average double, date date")
     old.write.partitionBy("date").parquet(table)
-    day = ("2026-03-02T00:00:00Z", "2026-03-03T00:00:00Z")
-    dm.backfill_day(spark, sf_tiny, table, *day)
+    dm.backfill_day(spark, sf_tiny, table, "2026-03-02")
     first = sorted(tuple(r) for r in spark.read.parquet(table).collect())
-    dm.backfill_day(spark, sf_tiny, table, *day)
+    dm.backfill_day(spark, sf_tiny, table, "2026-03-02")
     second = sorted(tuple(r) for r in spark.read.parquet(table).collect())
     assert first == second
     stored = spark.read.parquet(table)
@@ -157,3 +156,6 @@ def test_backfill_replaces_only_its_day(spark, sf_tiny):
     expected = dm.device_metrics_job(spark, sf_tiny).where(
         "timestamp > '2026-03-02 00:00:00' and timestamp <= '2026-03-03 00:00:00'").count()
     assert stored.where("date = '2026-03-02'").count() == expected
+    # A day without readings becomes empty, whatever it held.
+    dm.backfill_day(spark, sf_tiny, table, "2026-03-01")
+    assert spark.read.parquet(table).where("date = '2026-03-01'").count() == 0

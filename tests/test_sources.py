@@ -130,3 +130,14 @@ def test_binary_points_round_trip(spark):
     assert out[0].ts == datetime(2026, 3, 2, 0, 0, 0, 123456) and out[0].metadata == {"source": "gw"}
     assert [out[i].reason for i in (1, 2, 3, 4)] == ["categorical", "no_timestamp", "malformed", "no_value"]
     assert out[2].value_type == "long"
+
+
+def test_times_outside_the_calendar_count_as_missing():
+    from ticksmith.sources.binary_points import _point_class, decode_frame
+
+    for seconds, known in ((10 ** 15, False), (-10 ** 15, False), (1_772_000_000, True)):
+        point = _point_class()()
+        point.key.major_key = "d1"
+        point.timestamp.seconds = seconds
+        frame = decode_frame(point.SerializeToString())
+        assert frame["has_timestamp"] is known and ("ts_us" in frame and frame["ts_us"] is not None) is known

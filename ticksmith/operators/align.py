@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticksmith.functions.joins import broadcast_if_small
 from ticksmith.functions.time import window_last_milli
 from ticksmith.operators.bars import latest_point_per_window
 from ticksmith.operators.gapfill import gap_fill
@@ -27,8 +26,8 @@ def members_of(weights: DataFrame, index_key: str | None = None) -> DataFrame:
 
 
 def keep_series(points: DataFrame, members: DataFrame) -> DataFrame:
-    """Points of the listed series only (a semi join; the list is size-checked)."""
-    return points.join(broadcast_if_small(members), on=SERIES, how="left_semi")
+    """Points of the listed series only (a semi join)."""
+    return points.join(members, on=SERIES, how="left_semi")
 
 
 def remap_groups(bars: DataFrame, groups: DataFrame, fields: Sequence[str],
@@ -38,7 +37,7 @@ def remap_groups(bars: DataFrame, groups: DataFrame, fields: Sequence[str],
     ``groups`` has ``index_key`` and the member series; a series may be in
     several groups and keeps its own key.  Members are sorted by key.
     """
-    g = broadcast_if_small(groups.select("index_key", *SERIES).distinct())
+    g = groups.select("index_key", *SERIES).distinct()
     joined = bars.join(g, on=SERIES, how="inner")
     return joined.groupBy("index_key", window).agg(
         F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in [*SERIES, *fields]]))).alias("members"))
@@ -69,7 +68,7 @@ def blended_index(filled: DataFrame, weights: DataFrame, width_s: float) -> Data
     latest = latest_point_per_window(filled, SERIES, width_s)
     w = weights.select("index_key", *SERIES, "weight")
     sizes = w.groupBy("index_key").agg(F.count(F.lit(1)).alias("_n"))
-    w_small = broadcast_if_small(w.join(sizes, "index_key"))
+    w_small = w.join(sizes, "index_key")
     joined = latest.join(w_small, on=SERIES, how="inner")
     agg = joined.groupBy("index_key", "bar").agg(
         F.sum(F.col("weight") * F.col("value")).alias("value"), F.count(F.lit(1)).alias("_k"),

@@ -57,16 +57,13 @@ def rule_matches(value: Column, condition: Column, baseline: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
-def rule_alerts(readings: DataFrame, rules: DataFrame, small_rules: bool = True) -> DataFrame:
+def rule_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per reading and matching rule, with the rule's columns prefixed ``rule_``.
 
     Rules are joined on (device, property); the comparison is part of the
-    join condition.  ``small_rules`` broadcasts the rule side, which callers
-    decide after checking its size (see :func:`ticksmith.plans.sensor_events.load_rules`).
+    join condition.
     """
     r = rules.select(*[F.col(c).alias(f"rule_{c}") for c in rules.columns])
-    if small_rules:
-        r = F.broadcast(r)
     cond = ((F.col("device_id") == F.col("rule_device_id"))
             & (F.col("property_measured") == F.col("rule_property_measured"))
             & rule_matches(F.col("value"), F.col("rule_condition"), F.col("rule_baseline_value")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ticksmith.operators.bars import latest_point_per_window, tumbling_bars
 from ticksmith.operators.indicators import resolve_metrics, trailing_metrics
 from ticksmith.operators.points import measurements_to_points
-from ticksmith.session import use_utc
+from ticksmith.session import run_folder, use_utc
 from ticksmith.sources.tables import read_table
 
 BAR_WIDTH_S = 60
@@ -164,40 +164,28 @@ FROM fr
 """
 
 
-def backfill_day(spark: SparkSession, data_dir: str, table_path: str, day_start: str,
-                 day_end: str) -> DataFrame:
-    """Recompute the deployed metrics for one day and replace that day in the table.
+def backfill_day(spark: SparkSession, data_dir: str, table_path: str, day: str) -> None:
+    """Recompute the deployed metrics for one day (UTC) and replace that day in the table.
 
-    Rows are those of bars starting in ``[day_start, day_end)``; frames still
-    see the bars just before the day.  The table is partitioned by ``date``
-    and written with dynamic partition overwrite, so only the day's partition
-    is replaced (atomically per partition) and reruns give the same table.
+    Rows are those of bars starting on the day.  Only its readings and those of
+    the frames' lookback are computed.  The day's partition is overwritten
+    whole, so reruns give the same table and a day without rows becomes empty.
     """
-    from ticksmith.functions.time import ts_literal
-
-    rows = device_metrics_job(spark, data_dir)
-    start = F.col("timestamp") - F.expr(f"INTERVAL {BAR_WIDTH_S} SECONDS")
-    day = rows.where((start >= ts_literal(day_start)) & (start < ts_literal(day_end)))
-    day = day.withColumn("date", F.to_date(start))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        day.write.mode("overwrite").partitionBy("date").parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    return spark.read.parquet(table_path)
+    use_utc(spark)
+    start = F.lit(day).cast("timestamp")
+    lookback, end = F.expr(f"INTERVAL {9 * BAR_WIDTH_S} SECONDS"), start + F.expr("INTERVAL 1 DAY")
+    points = device_points(spark, data_dir).where((F.col("ts") >= start - lookback) & (F.col("ts") < end))
+    bars = tumbling_bars(points, POINT_KEYS, BAR_WIDTH_S).withColumnsRenamed(
+        {"major_key": "device_id", "minor_key": "property_measured"})
+    rows = deployed_metrics(bars).where(F.col("timestamp") > start)
+    rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/date={day}")
 
 
 def device_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill 2026-03-02 into a metric table (twice, to show reruns are
-    idempotent) and return that day's rows as stored."""
-    from ticksmith.session import run_folder
-
+    """Backfill 2026-03-02 into a new metric table and return that day's rows as stored."""
     table = run_folder(spark, "device-metrics")
-    for _ in range(2):
-        backfill_day(spark, data_dir, table, "2026-03-02T00:00:00Z", "2026-03-03T00:00:00Z")
-    stored = spark.read.parquet(table)
-    return stored.where(F.col("date") == F.lit("2026-03-02").cast("date")).drop("date")
+    backfill_day(spark, data_dir, table, "2026-03-02")
+    return spark.read.parquet(table).where(F.col("date") == F.lit("2026-03-02").cast("date")).drop("date")
 
 
 def day_bars(spark: SparkSession, data_dir: str, day_start: str = "2026-03-02T00:00:00Z",

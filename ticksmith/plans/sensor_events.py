@@ -18,7 +18,7 @@ from ticksmith.operators import events as ev
 from ticksmith.plans.device_metrics import DEPLOYED_METRICS, deployed_metrics
 from ticksmith.operators.bars import tumbling_bars
 from ticksmith.operators.points import measurements_to_points
-from ticksmith.session import use_utc
+from ticksmith.session import run_folder, use_utc
 from ticksmith.sources.sensor import (decode_alerts, explode_properties, parse_coordinate,
                                       payload_readings)
 from ticksmith.sources.tables import read_messages, read_table
@@ -29,7 +29,6 @@ DAY_START = "2026-03-02T00:00:00Z"
 HORIZON = "2026-03-03T00:00:00Z"     # end of the silence horizon and the summary clock
 SILENCE_TIMEOUT_S = 30
 FRAME_GAP_S = 60
-MAX_BROADCAST_RULES = 100_000
 
 MEASUREMENT_COLUMNS = ["device_id", "timestamp", "property_measured", "value",
                        "units_of_measurement", "device_version"]
@@ -39,24 +38,18 @@ ALERT_COLUMNS = ["device_id", "event_type", "severity", "device_version", "comme
 
 # ---------------------------------------------------------------- rules
 
-def load_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
-    """Accepted rules (one row per device) and whether they are small enough
-    to broadcast.  Rejected rules are reported in the log."""
+def load_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rules, one row per rule and distinct listed device."""
     use_utc(spark)
-    accepted, rejected = ev.split_rules(read_table(spark, data_dir, "event_rules"))
-    # Report (at most a thousand of) the rejected rules; the rule table is a
-    # small configuration table.
-    for r in rejected.select("event_type", "condition").limit(1000).collect():
-        log.warning("rejected rule %r: unknown operator %r", r["event_type"], r["condition"])
-    n = accepted.limit(MAX_BROADCAST_RULES + 1).count()
-    return accepted, n <= MAX_BROADCAST_RULES
+    return ev.split_rules(read_table(spark, data_dir, "event_rules"))[0]
 
 
 def rule_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Threshold rules, one row per rule and distinct listed device."""
-    use_utc(spark)
-    accepted, _ = ev.split_rules(read_table(spark, data_dir, "event_rules"))
-    return accepted
+    """Accepted rules; all rejected ones go to a table of their own, named in the log."""
+    path = run_folder(spark, "rejected-rules")
+    rejected_rules(spark, data_dir).write.parquet(path)
+    log.warning("rules with an unknown operator are in %s", path)
+    return load_rules(spark, data_dir)
 
 
 def rejected_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +66,8 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per reading and matching threshold rule."""
-    rules, small = load_rules(spark, data_dir)
-    hits = ev.rule_alerts(_readings(spark, data_dir), rules, small_rules=small)
+    rules = load_rules(spark, data_dir)
+    hits = ev.rule_alerts(_readings(spark, data_dir), rules)
     return hits.select("device_id", "timestamp", "property_measured", "value", "device_version",
                        F.col("rule_event_type").alias("event_type"),
                        F.col("rule_severity").alias("severity"),
@@ -180,7 +173,7 @@ def ingest_silence_rows(readings: DataFrame) -> DataFrame:
     return ev.silence_alerts(times, SILENCE_TIMEOUT_S, HORIZON)
 
 
-def ingest_tables(readings: DataFrame, rules: DataFrame, small_rules: bool) -> tuple[DataFrame, DataFrame]:
+def ingest_tables(readings: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(measurement rows, alert rows) of the ingest job from parsed readings."""
     measurements = explode_properties(readings).select(
         "device_id", "timestamp", "property_measured", "value",
@@ -190,7 +183,7 @@ def ingest_tables(readings: DataFrame, rules: DataFrame, small_rules: bool) -> t
         "device_id", "timestamp", F.lit(ev.SILENCE_EVENT).alias("property_measured"),
         F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("units_of_measurement"),
         "device_version")
-    rule_hits = ev.rule_alerts(measurements, rules, small_rules).select(
+    rule_hits = ev.rule_alerts(measurements, rules).select(
         "device_id", F.col("rule_event_type").alias("event_type"), F.col("rule_severity").alias("severity"),
         "device_version", F.lit(None).cast("string").alias("comments"), "timestamp",
         "property_measured", "value")
@@ -213,15 +206,15 @@ def ingest_tables(readings: DataFrame, rules: DataFrame, small_rules: bool) -> t
 def sensor_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurement table of the ingest job computed over the whole message table."""
     readings, _ = gateway_readings(spark, data_dir)
-    rules, small = load_rules(spark, data_dir)
-    return ingest_tables(readings, rules, small)[0]
+    rules = load_rules(spark, data_dir)
+    return ingest_tables(readings, rules)[0]
 
 
 def sensor_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold, silence and version alerts from gateway messages."""
     readings, _ = gateway_readings(spark, data_dir)
-    rules, small = load_rules(spark, data_dir)
-    return ingest_tables(readings, rules, small)[1]
+    rules = load_rules(spark, data_dir)
+    return ingest_tables(readings, rules)[1]
 
 
 def alert_messages_from(alerts: DataFrame) -> DataFrame:

@@ -96,6 +96,9 @@ def _point_class():
 _NUMERIC = {"float_val": "float", "double_val": "double", "int_val": "int", "long_val": "long"}
 
 
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def decode_frame(data: bytes | None) -> dict:
     """Decode one frame into the decoded columns (``well_formed`` false on failure)."""
     from google.protobuf.message import DecodeError
@@ -118,8 +121,9 @@ def decode_frame(data: bytes | None) -> dict:
         out["value_type"], out["value_str"] = "categorical", msg.data.categorical_val
     elif kind is not None:
         out["value_type"], out["value"] = _NUMERIC[kind], float(getattr(msg.data, kind))
-    out["has_timestamp"] = msg.HasField("timestamp")
-    if msg.HasField("timestamp"):
+    # A time outside the years 1 to 9999 fits no timestamp column and counts as missing.
+    out["has_timestamp"] = msg.HasField("timestamp") and FIRST_SECOND <= msg.timestamp.seconds <= LAST_SECOND
+    if out["has_timestamp"]:
         out["ts_us"] = msg.timestamp.seconds * 1_000_000 + msg.timestamp.nanos // 1_000
     out["is_gap_fill"] = bool(msg.is_gap_fill)
     if VOLUME_KEY in msg.extended and msg.extended[VOLUME_KEY].WhichOneof("kind") == "double_val":

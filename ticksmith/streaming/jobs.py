@@ -312,7 +312,7 @@ def _ingest_readings(messages: DataFrame, delay: str):
     return r, dead
 
 
-def sensor_ingest_stream(messages: DataFrame, rules: DataFrame, small_rules: bool = True,
+def sensor_ingest_stream(messages: DataFrame, rules: DataFrame,
                          timeout_s: float = 30, horizon: str = "2026-03-03T00:00:00Z",
                          delay: str = "4 hours") -> tuple[DataFrame, DataFrame]:
     """Gateway messages to (tagged measurement, threshold and silence rows, dead letters).
@@ -330,7 +330,7 @@ def sensor_ingest_stream(messages: DataFrame, rules: DataFrame, small_rules: boo
 
     r, dead = _ingest_readings(messages, delay)
     measurements = explode_properties(r.where(F.col("device_id").isNotNull()))
-    hits = rule_alerts(measurements, rules, small_rules)
+    hits = rule_alerts(measurements, rules)
     silence = _tws(r.select("device_id", "timestamp", "device_version"), ["device_id"],
                    P.SilenceProcessor(timeout_s, to_micros(horizon)),
                    "device_id string, timestamp timestamp, device_version string")
@@ -479,12 +479,9 @@ def window_values_stream(points: DataFrame, members: DataFrame, width_s: float =
                          delay: str = "10 minutes") -> DataFrame:
     """Latest-or-held value per member series and window, emitted as windows close.
 
-    ``members`` (series keys) is a small static table, size-checked before it
-    is broadcast.  Heartbeat points (null key) pass to move event time.
+    ``members`` (series keys) is a static table.  Heartbeat points (null key) pass to move event time.
     """
-    from ticksmith.functions.joins import broadcast_if_small
-
-    member_pts = points.join(broadcast_if_small(members.select("major_key", "minor_key").distinct()),
+    member_pts = points.join(members.select("major_key", "minor_key").distinct(),
                              ["major_key", "minor_key"], "left_semi")
     d = member_pts.unionByName(points.where(F.col("major_key").isNull())).withWatermark("ts", delay)
     T = int(math.ceil(ttl_s / width_s - 1e-12))
@@ -498,10 +495,8 @@ def index_values(values: DataFrame, weights: DataFrame) -> DataFrame:
     ``values`` holds one value per member series and window stamp (as the
     window-value stream emits them, all series of a window in one batch).
     """
-    from ticksmith.functions.joins import broadcast_if_small
-
     w = weights.select("index_key", "major_key", "minor_key", "weight")
-    w = broadcast_if_small(w.join(w.groupBy("index_key").agg(F.count(F.lit(1)).alias("_n")), "index_key"))
+    w = w.join(w.groupBy("index_key").agg(F.count(F.lit(1)).alias("_n")), "index_key")
     joined = values.join(w, ["major_key", "minor_key"], "inner")
     agg = joined.groupBy("index_key", "ts").agg(
         F.sum(F.col("weight") * F.col("value")).alias("value"), F.count(F.lit(1)).alias("_k"),
