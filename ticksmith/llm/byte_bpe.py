@@ -186,15 +186,22 @@ class ByteBpe:
         values = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int32)))
 
-    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+    def decode_lists(self, lists: pa.ListArray, most_ids: int = 1 << 18) -> pa.Array:
         """Texts of lists of ids; bytes that are no text become replacement characters."""
         offsets = lists.offsets.to_numpy()
         ids = lists.values.to_numpy()[offsets[0]: offsets[-1]]
         offsets = offsets - offsets[0]
-        lengths = self.byte_lengths[ids]
-        data = ragged_take(self.bytes_flat, self.byte_starts[ids], lengths).tobytes()
-        bounds = np.append(0, np.cumsum(lengths))[offsets].tolist()
-        return pa.array([data[a:b].decode(errors="replace") for a, b in zip(bounds, bounds[1:])], pa.string())
+        texts: list[str] = []
+        # Lists are decoded some at a time, as the places of single bytes take much memory.
+        while len(texts) < len(lists):
+            first = len(texts)
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most_ids, "right")) - 1)
+            some = ids[offsets[first]: offsets[last]]
+            lengths = self.byte_lengths[some]
+            data = ragged_take(self.bytes_flat, self.byte_starts[some], lengths).tobytes()
+            bounds = np.append(0, np.cumsum(lengths))[offsets[first: last + 1] - offsets[first]].tolist()
+            texts += [data[a:b].decode(errors="replace") for a, b in zip(bounds, bounds[1:])]
+        return pa.array(texts, pa.string())
 
 
 _encoders: dict[str, ByteBpe] = {}
