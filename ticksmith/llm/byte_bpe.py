@@ -107,7 +107,7 @@ class ByteBpe:
         self.reset()
 
     def reset(self) -> None:
-        self.cache, self.flat, self.used = HashCache(), np.zeros(1 << 22, np.uint32), 0
+        self.cache, self.flat, self.used = HashCache(), np.zeros(1 << 20, np.uint32), 0
 
     def encode_run(self, run: str) -> list[int]:
         """Tokens of one run that the split pattern leaves whole."""
@@ -154,7 +154,7 @@ class ByteBpe:
             lengths = np.fromiter(map(len, runs), np.int64, len(runs))
             total = int(lengths.sum())
             if self.used + total > len(self.flat):
-                if self.used > 1 << 24:
+                if self.used > 1 << 21:
                     self.reset()
                     return self.encode_block(block)
                 self.flat = np.concatenate([self.flat, np.zeros(max(len(self.flat), total), np.uint32)])

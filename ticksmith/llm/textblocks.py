@@ -70,7 +70,7 @@ def gram_hashes(sums: np.ndarray, n: int) -> np.ndarray:
     return mixed((sums[n:] - sums[:count]) * _powers(len(sums))[1][:count] + U64(n)) | U64(1)
 
 
-def blocks(texts: list[str | None], max_chars: int = 1 << 20) -> Iterator[TextBlock]:
+def blocks(texts: list[str | None], max_chars: int = 1 << 18) -> Iterator[TextBlock]:
     """The texts in order, in blocks of about ``max_chars``; a missing text counts as empty.
 
     A longer text makes a longer block; it is never cut.
