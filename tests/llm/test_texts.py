@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 from ticksmith.llm.chat import participant_views
 from ticksmith.llm.language import document_languages
 from ticksmith.llm.quality import quality_verdicts
 from ticksmith.llm.secrets import document_secrets, redacted
-from ticksmith.llm.toxicity import document_toxicity
+from ticksmith.llm.textblocks import TextBlock
+from ticksmith.llm.toxicity import ToxicityModel, document_toxicity, feature_hits, text_grams
 
 # Made up for the test: no real credential.
 KEY = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
@@ -85,6 +87,13 @@ def test_toxicity_held_out(spark, folder):
     assert not found[900].predicted and not found[901].predicted
 
 
+def test_every_feature_is_found():
+    text = " ".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(1000))
+    grams = text_grams(text)
+    model = ToxicityModel(grams, np.ones(len(grams)), 0.0)
+    assert feature_hits(TextBlock(["", text]), model.features()).tolist() == [[1, i] for i in range(len(grams))]
+
+
 def test_chat_views(spark):
     # Made-up dialogue with three speakers.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello é"), (1, 3, None, None), (1, 40, "ann", "Bye")]

@@ -17,22 +17,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.llm.tables import read_documents, stored
-from ticksmith.llm.textblocks import HashCache, TextBlock, blocks, gram_hashes
+from ticksmith.llm.textblocks import U64, TextBlock, blocks, gram_hashes
 from ticksmith.session import ship_package
 
 GRAM_SIZES = (4, 5, 6)
 TOXIC_AT = 0.7
 
 
-def feature_hits(block: TextBlock, features: HashCache, sizes: tuple[int, ...] = GRAM_SIZES) -> np.ndarray:
+class GramIndex:
+    """Finds each of some distinct n-grams by its hash, however many there are."""
+
+    def __init__(self, grams: np.ndarray, bits: int = 20):
+        self.order = np.argsort(grams)
+        self.sorted = grams[self.order]
+        # Most n-grams of a text aren't in the index; their first bits rule them out without a search.
+        self.shift = U64(64 - bits)
+        self.begun = np.zeros(1 << bits, bool)
+        self.begun[(grams >> self.shift).astype(np.int64)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``hashes`` of n-grams that are in the index, and their numbers."""
+        at = np.flatnonzero(self.begun[(hashes >> self.shift).astype(np.int64)])
+        if not len(at):
+            return at, at
+        place = np.minimum(np.searchsorted(self.sorted, hashes[at]), len(self.sorted) - 1)
+        hit = self.sorted[place] == hashes[at]
+        return at[hit], self.order[place[hit]]
+
+
+def feature_hits(block: TextBlock, features: GramIndex, sizes: tuple[int, ...] = GRAM_SIZES) -> np.ndarray:
     """Which features each text of a block has: rows of (text, feature), each once."""
     sums, found = block.sums(), []
     text = np.repeat(np.arange(len(block.texts)), np.diff(block.starts))
     for n in sizes:
-        places, hit = features.get(gram_hashes(sums, n))
-        at = np.flatnonzero(hit)
-        at = at[text[at] == text[at + n - 1]]
-        found.append(text[at] << 32 | places[at])
+        at, places = features.find(gram_hashes(sums, n))
+        inside = text[at] == text[at + n - 1]
+        found.append(text[at[inside]] << 32 | places[inside])
     pairs = np.unique(np.concatenate(found))
     return np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
 
@@ -51,10 +71,10 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def features(self) -> HashCache:
-        return feature_table(self.grams)
+    def features(self) -> GramIndex:
+        return GramIndex(self.grams)
 
-    def scores(self, texts: list[str | None], features: HashCache) -> np.ndarray:
+    def scores(self, texts: list[str | None], features: GramIndex) -> np.ndarray:
         out = []
         for block in blocks([(t or "").lower() for t in texts]):
             hits = feature_hits(block, features)
@@ -63,13 +83,6 @@ class ToxicityModel:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def feature_table(grams: np.ndarray) -> HashCache:
-    """Numbers of the n-grams by their hash; an n-gram whose slot another one took is never found."""
-    table = HashCache(20)
-    table.put(grams, np.arange(len(grams)))
-    return table
-
-
 def fit_logistic(x: np.ndarray, labels: np.ndarray, scale: np.ndarray, l2: float = 1.0,
                  steps: int = 300) -> tuple[np.ndarray, float]:
     """Weights and intercept of logistic regression over sparse features.
@@ -141,11 +154,11 @@ def _hits(rows: DataFrame, grams: np.ndarray) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(grams)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = feature_table(shared.value)
+        index = GramIndex(shared.value)
         for batch in batches:
             before = 0
             for block in blocks(batch["text"].to_pylist()):
-                hits, n = feature_hits(block, table), len(block.texts)
+                hits, n = feature_hits(block, index), len(block.texts)
                 offsets = np.searchsorted(hits[:, 0], np.arange(n + 1)).astype(np.int32)
                 features = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hits[:, 1].astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch["y"].slice(before, n), features], ["y", "features"])
