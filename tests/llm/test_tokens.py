@@ -6,10 +6,13 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from ticksmith.llm.byte_bpe import ByteBpe, encoding_digests, tokenizer_file
 from ticksmith.llm.packing import packed_documents, packing_plan
-from ticksmith.llm.token_counts import MODEL_FILE, document_token_counts
+from ticksmith.llm.textblocks import TextBlock, stretch_hashes
+from ticksmith.llm.token_counts import MODEL_FILE, document_token_counts, token_count
 
 PIECES = ["a", "'s", "'", "'ll", " ", "  ", "\n", "\t", "é", "1", "!", "　", "word", " the", "日本", "😀", "\xa0",
           "<|endoftext|>", "\r\n", "_", "▁", "\x00", "<s>", "<unk>", ";\r", "'S"]
@@ -54,6 +57,17 @@ def test_counts_and_digests_of_a_table(spark, folder, bpe):
         assert r.decoded_sha256 == hashlib.sha256(bpe.library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_frequent_pieces_come_from_the_whole_table(spark, monkeypatch):
+    sent, send = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(value) or send(self, value))
+    # The second half of the table is in another language, and its texts are long.
+    docs = spark.range(0, 8000, 1, 8).select(F.when(F.col("id") < 4000, "the cat sat").otherwise(
+        F.repeat(F.lit("der Hund schläft "), F.when(F.col("id") % 100 == 0, 5000).otherwise(1))).alias("text"))
+    token_count(docs)
+    words = TextBlock([" cat", " Hund"])
+    assert np.isin(stretch_hashes(words.sums(), words.starts[:-1], words.starts[1:]), sent[-1][1]).all()
+
+
 def test_plan_places_every_piece_once():
     dice = random.Random(2)
     for _ in range(100):

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,40 +81,52 @@ class PieceCounter:
         return np.concatenate(out) if out else np.zeros(0, np.int64)
 
 
-def common_pieces(texts: list[str], counter: PieceCounter, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and token counts of the most frequent pieces of some texts."""
-    seen: Counter[str] = Counter()
-    for block in blocks([" " + t for t in texts if t]):
-        starts = piece_starts(block)
-        bounds = [*starts.tolist(), len(block.points)]
-        seen.update(block.joined[a:b] for a, b in zip(bounds, bounds[1:]))
-    pieces = [p for p, _ in seen.most_common(most)]
-    if not pieces:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint8)
-    block = TextBlock(pieces)
-    counts = counter.count_pieces(pieces)
-    short = counts < 256
-    return stretch_hashes(block.sums(), block.starts[:-1], block.starts[1:])[short], counts[short].astype(np.uint8)
+def common_pieces(docs: DataFrame, text: str, model: Broadcast, most: int, sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and token counts of the most frequent pieces in about ``sample_rows`` rows from all over a table."""
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: Counter[str] = Counter()
+            for block in blocks([" " + t for t in batch["text"].to_pylist() if t]):
+                starts = piece_starts(block)
+                bounds = [*starts.tolist(), len(block.points)]
+                seen.update(block.joined[a:b] for a, b in zip(bounds, bounds[1:]))
+            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
+                                             ["piece", "n"])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = PieceCounter(model.value)
+        for batch in batches:
+            own = batch["piece"].to_pylist()
+            block = TextBlock(own)
+            keys = stretch_hashes(block.sums(), block.starts[:-1], block.starts[1:])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counter.count_pieces(own))],
+                                             ["key", "n_tokens"])
+
+    sample = docs.select(F.col(text).alias("text")).sample(min(1.0, sample_rows / max(1, docs.count())), seed=0)
+    found = sample.mapInArrow(pieces, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n")).orderBy(
+        F.desc("n"), "piece").limit(most).mapInArrow(encoded, "key bigint, n_tokens bigint").where("n_tokens < 256").toPandas()
+    return found["key"].to_numpy(np.int64).view(np.uint64), found["n_tokens"].to_numpy().astype(np.uint8)
 
 
 _counters: dict[str, PieceCounter] = {}
 
 
 def token_count(docs: DataFrame, text: str = "text", path: str | None = None, common: int = 1 << 16,
-                sample_rows: int = 256) -> Column:
+                sample_rows: int = 4096) -> Column:
     """The number of tokens of a text column (``bigint``); 0 for empty and missing texts.
 
     ``path`` is a sentencepiece model, by default that of ``$TOKENIZER_DIR``.
-    The frequent pieces, at most ``common``, are those of the first
-    ``sample_rows`` rows that Spark returns.  They change the speed only: any
-    other piece is encoded where it occurs.
+    The frequent pieces, at most ``common``, are those of about ``sample_rows``
+    rows from all over the table, so that every source and language has its
+    part.  They change the speed only: any other piece is encoded where it
+    occurs.
     """
     spark = docs.sparkSession
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as f:
         model = f.read()
     ship_package(spark)
-    rows = docs.select(F.col(text).alias("text")).where(F.length(text) < 1 << 16).take(sample_rows)
-    shared = spark.sparkContext.broadcast((model, *common_pieces([r.text for r in rows], PieceCounter(model), common)))
+    pieces = common_pieces(docs, text, spark.sparkContext.broadcast(model), common, sample_rows)
+    shared = spark.sparkContext.broadcast((model, *pieces))
     key = hashlib.sha256(model).hexdigest()
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
