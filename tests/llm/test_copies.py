@@ -59,7 +59,7 @@ def test_near_groups(spark, folder):
     path = folder("documents", rows, "doc_id long, text string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in document_near_copies(spark, path).collect()}
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
-    docs = spark.read.parquet(f"{path}/documents.parquet").selectExpr("*", "1 as node")
+    docs = spark.read.parquet(f"{path}/documents.parquet").selectExpr("*", "1 as node", "2 as gone_id", "3 as component_id")
     assert {r.doc_id for r in without_near_copies(docs).collect()} == set(group.values())
 
 

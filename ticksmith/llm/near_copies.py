@@ -4,15 +4,17 @@ A text is the set of its distinct five-word shingles.  Equal sets are one node.
 Two sets of a and b shingles that are similar enough differ in at most
 (a + b) / 7 of them.  All shingles are dealt to m segments by their hash, with m
 fixed for a band of set sizes, so at least m - (a + b) / 7 segments are equal.
-Each set therefore shows only as many segments as it may have differences, plus
-one, and leaves out its most frequent ones: the rarest equal segment is always
-shown by both.  In the band of the smallest sets, where one difference is the
-most, the whole set and what is left of it without any one shingle cost less.
-
-Sets that show an equal segment are compared in full.  First each is compared
-with one partner of each segment; links join sets to components, and then all
-pairs that share a segment but are still in different components are compared
-too, so no link that matters to the components is lost.
+Each set shows as many segments as it may have differences, and some more: its
+rarest ones.  A set of which too few are shown by others has no partner.  In the
+band of the smallest sets, where one difference is the most, the whole set and
+what is left of it without any one shingle cost less.
+
+The few sets that are left are compared by their rarest shingles.  Where the
+rarest one that two sets have in common stands in the order of each limits how
+large the other can be.  First each set is compared with the most central one
+that shares such a shingle; links join sets to components, and then all pairs
+within these limits that are still in different components are compared too, so
+no link that matters to the components is lost.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +35,10 @@ from ticksmith.session import ship_package
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 DELETION_SIZE = 6
-BAND_WIDTH = 4
+BAND_WIDTH = 2
 ID_BITS = 27
+# Counts of shingles are kept for 2**24 hash values at most (16 MB).
+COUNT_BITS = 24
 
 
 def shingle_sets(texts: list[str | None], k: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -75,46 +80,51 @@ def differences(a: int, b: int) -> int:
     return (100 - SIMILAR_PERCENT) * (a + b) // (100 + SIMILAR_PERCENT)
 
 
-def shown_segments(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, int]:
-    """Signatures of a set: similar but unequal sets have at least one in common.
+def shown_segments(shingles: np.ndarray, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Signatures of a set in each size band, and how many of them a similar but unequal set shows, too.
 
-    ``frequent`` has sorted signatures and their counts; any such table serves,
-    if it is the same for all sets.  The second result is the mean count of all
-    segments: of edited copies, the one nearest to the original has the highest.
+    ``frequent`` has sorted signatures that several sets are known to show.  They
+    come last, so any such table serves, if it is the same for all sets.
     """
-    n, out, common = len(shingles), [], 0
+    n, top = len(shingles), DELETION_SIZE
     most = 100 * n // SIMILAR_PERCENT
-    top = DELETION_SIZE
     if 3 <= n <= top:
         whole = np.add.reduce(mixed(shingles))
-        out.append(mixed(np.append(whole, whole - mixed(shingles)) + U64(1)))
+        yield mixed(np.append(whole, whole - mixed(shingles)) + U64(1)), 1
     while n >= 3 and top < most:
         low, top = top, top * BAND_WIDTH
         if n > top:
             continue
         # Pairs whose larger set is in this band: low < size <= top.
-        # More segments than needed leave room for leaving out empty and frequent ones.
-        m = 3 * differences(top, top) // 2 + 2
-        show = differences(n, min(most, top)) + 1
+        # More segments than needed leave room for empty and frequent ones.
+        limit = differences(top, top)
+        m, need = 3 * limit // 2 + 2, 1 + limit // 8
+        show = differences(n, min(most, top)) + need
         segment = ((shingles >> U64(32)) * U64(m) >> U64(32)).astype(np.int64)
         first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
         signatures = mixed(np.add.reduceat(mixed(shingles), first) ^ mixed(segment[first].astype(U64) + U64(top << 20)))
-        place = np.minimum(np.searchsorted(frequent[0], signatures), max(0, len(frequent[0]) - 1))
-        count = np.where(frequent[0][place] == signatures, frequent[1][place], 0) if len(frequent[0]) else place
-        common = max(common, int(count.mean()))
-        if len(signatures) > show:
-            signatures = signatures[np.lexsort((signatures, count))[:show]]
-        elif len(signatures) < show:
+        if len(signatures) >= show:
+            yield signatures[np.lexsort((signatures, among(signatures, frequent)))[:show]], need
+        else:
             # Too many segments are empty, and two such sets could be equal in empty ones alone.
             # Of all their shingles in hash order, similar sets share one of the first few.
-            prefix = n - -(-SIMILAR_PERCENT * n // 100) + 1
-            out.append(mixed(shingles[:prefix] + U64(top)))
-        out.append(signatures)
-    return np.concatenate(out) if out else np.zeros(0, U64), common
+            yield np.append(signatures, mixed(shingles[:prefix_size(n)] + U64(top))), 1
 
 
-def _per_set(docs: DataFrame, schema: str, rows, only: np.ndarray | None = None) -> DataFrame:
-    """``rows(ids, nodes, sets)`` for each batch of ``docs`` (doc_id, text).
+def among(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether each value is in a sorted table."""
+    if not len(table):
+        return np.zeros(len(values), bool)
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+
+
+def prefix_size(n: int) -> int:
+    """Of ``n`` shingles in any fixed order, a similar set has one of this many first ones."""
+    return n - -(-SIMILAR_PERCENT * n // 100) + 1
+
+
+def _per_set(docs: DataFrame, schema: str, rows, only: np.ndarray | None = None, most_bytes: int = 1 << 21) -> DataFrame:
+    """``rows(ids, nodes, sets)`` for some documents of ``docs`` (doc_id, text) at a time.
 
     ``only`` is a bitmap of ids; documents whose id isn't in it are left out.
     """
@@ -126,58 +136,67 @@ def _per_set(docs: DataFrame, schema: str, rows, only: np.ndarray | None = None)
             if shared.value is not None:
                 at = batch["doc_id"].to_numpy() & ((1 << ID_BITS) - 1)
                 batch = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
-            sets = list(shingle_sets(batch["text"].to_pylist()))
-            nodes = np.fromiter((node_of(s) if len(s) else 0 for s in sets), np.int64, len(sets))
-            yield pa.RecordBatch.from_arrays(rows(batch["doc_id"], nodes, sets), names)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            part = np.cumsum(sizes) // most_bytes
+            bounds = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part)) if len(part) else []
+            for a, b in zip(bounds, bounds[1:]):
+                some = batch.slice(a, b - a)
+                sets = list(shingle_sets(some["text"].to_pylist()))
+                nodes = np.fromiter((node_of(s) if len(s) else 0 for s in sets), np.int64, len(sets))
+                yield pa.RecordBatch.from_arrays(rows(some["doc_id"], nodes, sets), names)
 
     return docs.mapInArrow(run, schema)
 
 
-def _signatures(docs: DataFrame, frequent) -> DataFrame:
-    """(signature, node, common) for each distinct set of a batch."""
+def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(signature, node, need) of all sets; ``need`` says how many of a node's rows must be shared for it to have a partner.
+
+    Known frequent signatures are counted at once and don't become rows.  A node
+    that needs no more than these has one row with ``need`` 0.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def rows(_, nodes, sets):
-        once = np.unique(nodes, return_index=True)[1]
-        shown, common = zip(*(shown_segments(sets[i], shared.value) for i in once.tolist())) if len(once) else ([], [])
-        sizes = [len(s) for s in shown]
-        return [pa.array(np.concatenate([*shown, np.zeros(0, U64)]).view(np.int64)), pa.array(np.repeat(nodes[once], sizes)),
-                pa.array(np.repeat(np.array(common, np.int32), sizes))]
-
-    return _per_set(docs, "signature bigint, node bigint, common int", rows)
-
-
-def frequent_signatures(docs: DataFrame, sample_rows: int, most: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures that several sets of a sample share, with their counts; they only decide which segments are left out."""
+        found, of, needs = [np.zeros(0, U64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int16)]
+        for i in np.unique(nodes, return_index=True)[1].tolist():
+            for signatures, need in shown_segments(sets[i], shared.value):
+                known = among(signatures, shared.value)
+                need = max(0, need - int(known.sum()))
+                signatures = signatures[~known] if need else nodes[i: i + 1].view(U64)
+                found.append(signatures)
+                of.append(np.full(len(signatures), nodes[i]))
+                needs.append(np.full(len(signatures), need, np.int16))
+        return [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(of)), pa.array(np.concatenate(needs))]
+
+    return _per_set(docs, "signature bigint, node bigint, need smallint", rows)
+
+
+def frequent_signatures(docs: DataFrame, sample_rows: int, most: int = 500_000) -> np.ndarray:
+    """Signatures that several sets of a sample show, sorted; they only decide which segments are left out."""
     share = min(1_000_000, -(-sample_rows * 1_000_000 // max(1, docs.count())))
     sample = docs.where(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < share)
-    none = np.zeros(0, U64), np.zeros(0, np.int64)
-    found = _signatures(sample, none).groupBy("signature").agg(F.approx_count_distinct("node").alias("n")).where(
+    found = _signatures(sample, np.zeros(0, U64)).groupBy("signature").agg(F.approx_count_distinct("node").alias("n")).where(
         "n > 2").orderBy(F.desc("n"), "signature").limit(most).toPandas()
-    signatures = found["signature"].to_numpy(np.int64).view(U64)
-    order = np.argsort(signatures)
-    return signatures[order], found["n"].to_numpy(np.int64)[order]
+    return np.sort(found["signature"].to_numpy(np.int64).view(U64))
 
 
-def _shared(signatures: DataFrame) -> DataFrame:
-    """Nodes that share a signature: signature, node and ``other``, the one whose segments are the most common."""
+def _likely(signatures: DataFrame) -> DataFrame:
+    """Nodes of which enough signatures are shown by other nodes, too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = lead = None
+        last: list[np.ndarray] = [np.zeros(0, np.int64)] * 3
         for batch in batches:
-            signature, node = batch["signature"].to_numpy(), batch["node"].to_numpy()
+            signature, node, need = (np.append(a, b) for a, b in zip(last, (batch[c].to_numpy() for c in batch.schema.names)))
             if not len(node):
                 continue
-            new = np.append(signature[0] != last, signature[1:] != signature[:-1])
-            begins = np.flatnonzero(new)
-            # A run that began in an earlier batch keeps the node that it began with.
-            other = np.append(node[begins], lead or 0)[np.cumsum(new) - 1]
-            keep = node != other
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (signature, node, other)],
-                                             ["signature", "node", "other"])
-            last, lead = signature[-1], other[-1]
+            # Rows are in order, so a shared signature has another node before or after it.
+            shared = np.append((signature[1:] == signature[:-1]) & (node[1:] != node[:-1]), False)
+            keep = shared | np.append(False, shared[:-1]) | (need == 0)
+            yield pa.RecordBatch.from_arrays([pa.array(node[keep]), pa.array(need[keep].astype(np.int16))], ["node", "need"])
+            # The last row is looked at again with the next one.
+            last = [signature[-1:], node[-1:], need[-1:]]
 
-    return signatures.repartition("signature").sortWithinPartitions("signature", F.desc("common"), "node").mapInArrow(
-        run, "signature bigint, node bigint, other bigint")
+    shared = signatures.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(run, "node bigint, need smallint")
+    return shared.groupBy("node", "need").count().where("count >= need").select("node").distinct()
 
 
 def _bitmap(ids: DataFrame) -> np.ndarray:
@@ -191,51 +210,78 @@ def _bitmap(ids: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
-    offsets = np.append(0, np.cumsum([len(x) for x in arrays])).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*arrays, np.zeros(0, U64)]).astype(kind)))
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur, on a scale of logarithms, by their first bits; 0 for those in one set only.
 
+    Shingles with the same first bits are counted together.
+    """
+    total = sets.agg(F.sum(F.size("shingles").cast("long"))).first()[0] or 0
+    bits = min(COUNT_BITS, max(16, (2 * total).bit_length()))
 
-def _outlines(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """For the sets of the given documents: node, size ``n``, the distinct last 16 bits of the shingles and ``counts``.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, n = np.unique(batch["shingles"].flatten().to_numpy().view(U64) >> U64(64 - bits), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(n)], ["place", "n"])
 
-    ``counts`` says how many shingles begin with each of 128 bit patterns, 127 at most.
-    """
-    return _per_set(docs, "node bigint, n int, counts array<tinyint>, bits array<smallint>", lambda _, nodes, sets: [
-        pa.array(nodes), pa.array(np.fromiter(map(len, sets), np.int32, len(sets))),
-        _lists([np.minimum(np.bincount((s >> U64(57)).astype(np.int64), minlength=128), 127) for s in sets], np.int8),
-        _lists([np.unique(s & U64(0xFFFF)) for s in sets], np.int16)], _bitmap(ids))
+    found = sets.select("shingles").mapInArrow(run, "place int, n bigint").groupBy("place").agg(F.sum("n").alias("n")).where(
+        "n > 1").select("place", F.least(F.lit(255), F.floor(8 * F.log2("n"))).cast("short").alias("level")).toPandas()
+    levels = np.zeros(1 << bits, np.uint8)
+    levels[found["place"].to_numpy()] = found["level"].to_numpy()
+    return levels
 
 
-def _similar(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, leads: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough.
+def _rarest_shingles(sets: DataFrame, levels: np.ndarray) -> DataFrame:
+    """(shingle, node, n, most, central): rows by which similar sets meet.
 
-    Short outlines rule out most other pairs.  Sets differ in at least as many
-    shingles as their counts do, and have no more in common than common bits,
-    plus one for each that one set has twice.  The rest is decided on the whole
-    sets.
+    A set of ``n`` shingles can have this one as the rarest in common only with
+    sets of at most ``most``.  Of edited copies, the one nearest to the original
+    is the most ``central``.
     """
-    def with_sides(rows: DataFrame, sets: DataFrame) -> DataFrame:
-        for side in "ab":
-            rows = rows.join(sets.select(*(F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in sets.columns)), side)
-        return rows
-
-    def enough(common, a, b):
-        return 100 * common >= SIMILAR_PERCENT * (a + b - common)
-
-    most = F.size(F.array_intersect("bits_a", "bits_b")) + F.least(
-        F.col("n_a") - F.size("bits_a"), F.col("n_b") - F.size("bits_b"))
-    apart = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0),
-                        lambda total, x: total + x)
-    pairs = with_sides(pairs, outlines.select("node", "n", "counts")).where(
-        (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
-    likely = stored(with_sides(pairs, outlines.drop("counts")).where(enough(most, F.col("n_a"), F.col("n_b"))).select("a", "b"), "likely-pairs")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(leads, "node").select("doc_id")
-    sets = _per_set(docs, "node bigint, shingles array<bigint>", lambda _, nodes, sets: [
-        pa.array(nodes), _lists(sets, np.int64)], _bitmap(ids))
+    shared = sets.sparkSession.sparkContext.broadcast(levels)
+    shift = U64(65 - len(levels).bit_length())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [np.zeros((5, 0), np.int64)]
+            flat, offsets = batch["shingles"].values.to_numpy(), batch["shingles"].offsets.to_numpy()
+            for node, a, b in zip(batch["node"].to_numpy(), offsets, offsets[1:]):
+                shingles, n = flat[a:b], int(b - a)
+                level = shared.value[(shingles.view(U64) >> shift).astype(np.int64)]
+                if 100 * np.count_nonzero(level) < SIMILAR_PERCENT * n:
+                    continue
+                first = np.lexsort((shingles, level))[: prefix_size(n)]
+                most = (100 + SIMILAR_PERCENT) * (n - np.arange(len(first))) // SIMILAR_PERCENT - n
+                rows = np.stack([shingles[first], np.full(len(first), node), np.full(len(first), n), most,
+                                 np.full(len(first), int(1000 * level.mean()))])
+                out.append(rows[:, level[first] > 0])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, axis=1)], ["shingle", "node", "n", "most", "central"])
+
+    return sets.mapInArrow(run, "shingle bigint, node bigint, n bigint, most bigint, central bigint")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar enough."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return stored(with_sides(likely, sets).where(enough(common, F.size("shingles_a"), F.size("shingles_b"))).select(
-        "a", "b"), "similar-pairs")
+    union = F.size("shingles_a") + F.size("shingles_b") - common
+    return stored(pairs.where(100 * common >= SIMILAR_PERCENT * union).select("a", "b"), "similar-pairs")
+
+
+def _distinct_pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+    return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a < b").distinct()
+
+
+def _still_apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) that could be similar by ``_rarest_shingles`` but are in different components."""
+    rows = stored(rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "apart")
+    several = rows.groupBy("shingle").agg(F.max_by("component", F.struct("central", "node")).alias("main"), F.min("component").alias(
+        "x"), F.max("component").alias("y")).where("x < y").select("shingle", "main")
+    # Sets outside the component of the most central one are few, and only they are held against all others.
+    outside = rows.join(several, "shingle").where("component <> main").select(
+        "shingle", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "n", "most")))
+    return _distinct_pairs(outside.join(rows, "shingle").where(
+        (F.col("component_a") != F.col("component")) & (F.col("n_a") <= F.col("most")) & (F.col("n") <= F.col("most_a"))), "node_a", "node")
 
 
 def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample_rows: int = 20_000) -> DataFrame:
@@ -247,14 +293,14 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     members = stored(_per_set(docs, "doc_id bigint, n_shingles bigint, node bigint", lambda ids, nodes, sets: [
         ids, pa.array(np.fromiter(map(len, sets), np.int64, len(sets))), pa.array(nodes)]), "shingle-sets")
-    shared = stored(_shared(_signatures(docs, frequent_signatures(docs, sample_rows))).distinct(), "shared-signatures")
     leads = stored(members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "leads")
-    ids = shared.select(F.explode(F.array("node", "other")).alias("node")).distinct().join(leads, "node").select("doc_id")
-    outlines = stored(_outlines(docs, ids), "set-outlines")
-    first = shared.groupBy("node", "other").agg(F.count("*").alias("n")).groupBy(F.col("node").alias("a")).agg(
-        F.max_by("other", F.struct("n", "other")).alias("b"))
-    links = _similar(first, outlines, docs, leads)
-    links = links.unionByName(_similar(_still_apart(shared, components(links), outlines), outlines, docs, leads))
+    likely = _likely(_signatures(docs, frequent_signatures(docs, sample_rows)))
+    sets = stored(_per_set(docs, "node bigint, shingles array<bigint>", lambda _, nodes, sets: [
+        pa.array(nodes), _lists(sets)], _bitmap(likely.join(leads, "node").select("doc_id"))), "likely-sets")
+    rows = stored(_rarest_shingles(sets, _shingle_counts(sets)), "rarest-shingles")
+    central = rows.groupBy("shingle").agg(F.max_by("node", F.struct("central", "node")).alias("lead"))
+    links = _similar(_distinct_pairs(rows.join(central, "shingle"), "node", "lead"), sets)
+    links = links.unionByName(_similar(_still_apart(rows, components(links)), sets))
     lead = leads.join(components(links), "node", "left").select(
         "node", F.col("doc_id").alias("lead"), F.coalesce("component", "node").alias("component"))
     least = lead.groupBy("component").agg(F.min("lead").alias("component_id"))
@@ -263,24 +309,15 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _still_apart(shared: DataFrame, groups: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a signature, could be similar by size, and are in different components."""
-    rows = shared.select("signature", "node").unionByName(shared.select("signature", F.col("other").alias("node"))).distinct()
-    rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_ones = rows.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rows = rows.join(mixed_ones.select("signature"), "signature", "left_semi").join(
-        outlines.select("node", "n"), "node")
-    rows = stored(rows, "apart")
-    a, b = (rows.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n"))) for side in "ab")
-    fits = (100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b"))
-    return a.join(b, "signature").where((F.col("component_a") < F.col("component_b")) & fits).select(
-        F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.append(0, np.cumsum([len(x) for x in arrays])).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*arrays, np.zeros(0, U64)]).view(np.int64)))
 
 
 def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The document with the smallest id of each group of near copies, with its own columns."""
-    gone = near_copy_groups(docs, doc_id, text).where("doc_id <> component_id").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, F.col(doc_id) == F.col("gone_id"), "left_anti")
+    gone = near_copy_groups(docs, doc_id, text).where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id))
+    return docs.join(gone, doc_id, "left_anti").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
