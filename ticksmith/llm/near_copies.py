@@ -23,13 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.llm.components import components
 from ticksmith.llm.tables import read_documents, stored
-from ticksmith.llm.textblocks import U64, blocks, mixed, stretch_hashes
+from ticksmith.llm.textblocks import U64, blocks, mixed, row_ranges, stretch_hashes
 from ticksmith.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -123,7 +122,7 @@ def prefix_size(n: int) -> int:
     return n - -(-SIMILAR_PERCENT * n // 100) + 1
 
 
-def _per_set(docs: DataFrame, schema: str, rows, only: np.ndarray | None = None, most_bytes: int = 1 << 21) -> DataFrame:
+def _per_set(docs: DataFrame, schema: str, rows, only: np.ndarray | None = None) -> DataFrame:
     """``rows(ids, nodes, sets)`` for some documents of ``docs`` (doc_id, text) at a time.
 
     ``only`` is a bitmap of ids; documents whose id isn't in it are left out.
@@ -136,10 +135,7 @@ def _per_set(docs: DataFrame, schema: str, rows, only: np.ndarray | None = None,
             if shared.value is not None:
                 at = batch["doc_id"].to_numpy() & ((1 << ID_BITS) - 1)
                 batch = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
-            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-            part = np.cumsum(sizes) // most_bytes
-            bounds = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part)) if len(part) else []
-            for a, b in zip(bounds, bounds[1:]):
+            for a, b in row_ranges(batch["text"]):
                 some = batch.slice(a, b - a)
                 sets = list(shingle_sets(some["text"].to_pylist()))
                 nodes = np.fromiter((node_of(s) if len(s) else 0 for s in sets), np.int64, len(sets))
@@ -175,8 +171,8 @@ def frequent_signatures(docs: DataFrame, sample_rows: int, most: int = 500_000)
     """Signatures that several sets of a sample show, sorted; they only decide which segments are left out."""
     share = min(1_000_000, -(-sample_rows * 1_000_000 // max(1, docs.count())))
     sample = docs.where(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < share)
-    found = _signatures(sample, np.zeros(0, U64)).groupBy("signature").agg(F.approx_count_distinct("node").alias("n")).where(
-        "n > 2").orderBy(F.desc("n"), "signature").limit(most).toPandas()
+    found = _signatures(sample, np.zeros(0, U64)).groupBy("signature").agg(F.count("*").alias("n"), F.min("node").alias("x"), F.max("node").alias("y")).where(
+        "n > 2 and x < y").orderBy(F.desc("n"), "signature").limit(most).toPandas()
     return np.sort(found["signature"].to_numpy(np.int64).view(U64))
 
 
@@ -188,14 +184,14 @@ def _likely(signatures: DataFrame) -> DataFrame:
             signature, node, need = (np.append(a, b) for a, b in zip(last, (batch[c].to_numpy() for c in batch.schema.names)))
             if not len(node):
                 continue
-            # Rows are in order, so a shared signature has another node before or after it.
+            # Rows are in order of signatures, so every node of a shared one stands beside another node at least once.
             shared = np.append((signature[1:] == signature[:-1]) & (node[1:] != node[:-1]), False)
             keep = shared | np.append(False, shared[:-1]) | (need == 0)
             yield pa.RecordBatch.from_arrays([pa.array(node[keep]), pa.array(need[keep].astype(np.int16))], ["node", "need"])
             # The last row is looked at again with the next one.
             last = [signature[-1:], node[-1:], need[-1:]]
 
-    shared = signatures.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(run, "node bigint, need smallint")
+    shared = signatures.repartition("signature").sortWithinPartitions("signature").mapInArrow(run, "node bigint, need smallint")
     return shared.groupBy("node", "need").count().where("count >= need").select("node").distinct()
 
 

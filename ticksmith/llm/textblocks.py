@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 _MULTIPLIER = 0x9E3779B97F4A7C17 | 3
@@ -88,6 +90,16 @@ def blocks(texts: list[str | None], max_chars: int = 1 << 18) -> Iterator[TextBl
         yield TextBlock(part)
 
 
+def row_ranges(texts: pa.Array, most_bytes: int = 1 << 21) -> list[tuple[int, int]]:
+    """Where to cut a column of texts into parts of about ``most_bytes``; a longer text is a part of its own."""
+    if not len(texts):
+        return []
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = np.cumsum(sizes) // most_bytes
+    bounds = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(texts)]
+    return list(zip(bounds, bounds[1:]))
+
+
 def ragged_take(flat: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``flat[offsets[i]:offsets[i] + lengths[i]]`` for every ``i``, one after another."""
     total = int(lengths.sum())
