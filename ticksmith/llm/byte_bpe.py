@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.llm.tables import read_documents, whole_text
-from ticksmith.llm.textblocks import HashCache, TextBlock, blocks, ragged_take, stretch_hashes
+from ticksmith.llm.textblocks import HashCache, TextBlock, blocks, ragged_take, row_ranges, stretch_hashes
 from ticksmith.session import ship_package
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -32,6 +32,8 @@ LETTER, NUMBER, SPACE, OTHER = 0, 1, 2, 3
 # English endings that the split pattern keeps together with their apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+DIGESTS = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
+
 
 def tokenizer_file(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
     """Path of a tokenizer file; the folder defaults to ``$TOKENIZER_DIR``."""
@@ -239,16 +241,24 @@ def decoded_text(spark: SparkSession, ids: Column, path: str) -> Column:
     return _udf(spark, path, "string", lambda bpe, batch: bpe.decode_lists(batch))(ids)
 
 
+def round_trips(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
+    """Encode and decode texts, some at a time, and keep only ``DIGESTS`` of each."""
+    counts, digests = [np.zeros(0, np.int64)], ([], [])
+    for a, b in row_ranges(texts, 1 << 20):
+        lists = bpe.encode_texts(texts.slice(a, b - a).to_pylist())
+        counts.append(np.diff(lists.offsets.to_numpy()).astype(np.int64))
+        digests[0].extend(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest() for ids in lists.to_pylist())
+        digests[1].extend(hashlib.sha256(text.encode()).hexdigest() for text in bpe.decode_lists(lists).to_pylist())
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(counts)), *(pa.array(d, pa.string()) for d in digests)],
+                                      ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+
 def encoding_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; one row each with digests of ids and decoded text.
 
     Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by
     commas) and decoded_sha256.
     """
-    path = tokenizer_file(tokenizer_dir)
     docs = read_documents(spark, data_dir, "doc_id", "text")
-    encoded = docs.select("doc_id", token_ids(spark, whole_text(), path).alias("ids"))
-    return encoded.select("doc_id", "ids", decoded_text(spark, F.col("ids"), path).alias("decoded")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = _udf(spark, tokenizer_file(tokenizer_dir), DIGESTS, round_trips)
+    return docs.select("doc_id", digests(F.col("text")).alias("digests")).select("doc_id", "digests.*")
