@@ -87,6 +87,16 @@ def test_toxicity_held_out(spark, folder):
     assert not found[900].predicted and not found[901].predicted
 
 
+def test_toxicity_from_six_toxic_rows(spark, folder):
+    # Made-up texts as above; only a few are toxic.
+    rows = [(i, f"word{i % 97} plain{i % 31} text{i % 13}" + (" you idiot" if i % 7 == 0 else " my friend")) for i in range(63)]
+    path = folder("documents", rows, "doc_id long, text string")
+    folder("labels", [(i, int(i % 7 == 0)) for i, _ in rows], "doc_id long, toxic int", path)
+    found = document_toxicity(spark, path).collect()
+    toxic, clean = ([r.score for r in found if (r.doc_id % 7 == 0) == kind] for kind in (True, False))
+    assert min(toxic) > max(clean)
+
+
 def test_every_feature_is_found():
     text = " ".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(1000))
     grams = text_grams(text)

@@ -108,8 +108,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     """Fit on about ``max_rows`` labelled documents, chosen by the hash of their id.
 
     Features are the ``max_features`` n-grams that speak most for toxicity, out
-    of those that at least ``min_toxic`` toxic documents have.  Rows
-    without a label are not used.  Without any label every score is 0.5.
+    of those that at least ``min_toxic`` toxic documents have, or a third of
+    them where they are few.  Rows without a label are not used.  Without any label every score is 0.5.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -126,10 +126,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
             found, n = np.unique(np.concatenate(grams), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
 
-    candidates = rows.where("y = 1").mapInArrow(toxic_grams, "gram bigint, n bigint").groupBy("gram").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= min_toxic).orderBy(F.desc("n"), "gram").limit(max_candidates).toPandas()
     classes = {r.y: r.n for r in rows.groupBy("y").agg(F.count("*").alias("n")).collect()}
     toxic, clean = classes.get(1, 0), sum(n for y, n in classes.items() if y != 1)
+    least = min(min_toxic, -(-toxic // 3))
+    candidates = rows.where("y = 1").mapInArrow(toxic_grams, "gram bigint, n bigint").groupBy("gram").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= least).orderBy(F.desc("n"), "gram").limit(max_candidates).toPandas()
     if not len(candidates) or not clean:
         prior = np.log((toxic + 1) / (clean + 1)) if toxic + clean else 0.0
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(prior))
