@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.llm.components import components
-from ticksmith.llm.tables import read_documents, stored
+from ticksmith.llm.tables import column_arrays, read_documents, stored
 from ticksmith.llm.textblocks import U64, blocks, mixed, row_ranges, stretch_hashes
 from ticksmith.session import ship_package
 
@@ -172,8 +172,8 @@ def frequent_signatures(docs: DataFrame, sample_rows: int, most: int = 500_000)
     share = min(1_000_000, -(-sample_rows * 1_000_000 // max(1, docs.count())))
     sample = docs.where(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < share)
     found = _signatures(sample, np.zeros(0, U64)).groupBy("signature").agg(F.count("*").alias("n"), F.min("node").alias("x"), F.max("node").alias("y")).where(
-        "n > 2 and x < y").orderBy(F.desc("n"), "signature").limit(most).toPandas()
-    return np.sort(found["signature"].to_numpy(np.int64).view(U64))
+        "n > 2 and x < y").orderBy(F.desc("n"), "signature").limit(most).select("signature")
+    return np.sort(column_arrays(found, np.int64)[0].view(U64))
 
 
 def _likely(signatures: DataFrame) -> DataFrame:
@@ -220,9 +220,10 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(n)], ["place", "n"])
 
     found = sets.select("shingles").mapInArrow(run, "place int, n bigint").groupBy("place").agg(F.sum("n").alias("n")).where(
-        "n > 1").select("place", F.least(F.lit(255), F.floor(8 * F.log2("n"))).cast("short").alias("level")).toPandas()
+        "n > 1").select("place", F.least(F.lit(255), F.floor(8 * F.log2("n"))).cast("short").alias("level"))
     levels = np.zeros(1 << bits, np.uint8)
-    levels[found["place"].to_numpy()] = found["level"].to_numpy()
+    place, level = column_arrays(found, np.int32, np.uint8)
+    levels[place] = level
     return levels
 
 

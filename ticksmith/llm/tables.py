@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def column_arrays(df: DataFrame, *kinds: type) -> list[np.ndarray]:
+    """Columns of numbers of a table whose size is bounded, as arrays of the given types.
+
+    They travel as bytes, which takes the driver far less memory than rows.
+    """
+    names = df.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch[c].to_numpy().astype(kind).tobytes()], pa.binary())
+                                              for c, kind in zip(names, kinds)], names)
+
+    rows = df.mapInArrow(run, ", ".join(f"`{c}` binary" for c in names)).collect()
+    return [np.frombuffer(b"".join(bytes(r[i]) for r in rows), kind) for i, kind in enumerate(kinds)]
+
+
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The document table of a data folder, with the given columns only."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet").select(*columns)
