@@ -12,6 +12,8 @@ from oracle import assert_same, duck
 from ticksmith.operators.bars import tumbling_bars
 from ticksmith.operators.indicators import resolve_metrics, trailing_metrics
 from ticksmith.plans import device_metrics as dm
+from ticksmith.session import run_folder
+from ticksmith.sinks.commits import commit, read_commits
 
 T0 = datetime(2000, 1, 1, tzinfo=timezone.utc)
 KEYS = ["major_key", "minor_key"]
@@ -133,29 +135,23 @@ def test_batch_metrics_stay_in_the_jvm(spark, sf_tiny):
 
 
 def test_backfill_replaces_only_its_day(spark, sf_tiny):
-    import tempfile
-    from datetime import date
-
-    table = tempfile.mkdtemp(prefix="metric-table-") + "/t"
+    table = run_folder(spark, "metric-table")
     # Made-up rows already in the table: one from the day before and a stale
     # one for the day being backfilled.
-    old = spark.createDataFrame(
-        [("D", "p", datetime(2026, 3, 1, 12, 1), 50.0, 1.0, date(2026, 3, 1)),
-         ("D", "p", datetime(2026, 3, 2, 12, 1), 50.0, 1.0, date(2026, 3, 2))],
-        "device_id string, property_measured string, timestamp timestamp, "
-        "relative_strength_indicator double, simple_moving_average double, date date")
-    old.write.partitionBy("date").parquet(table)
+    for day in (1, 2):
+        commit(spark.createDataFrame([("D", "p", datetime(2026, 3, day, 12, 1), 50.0, 1.0)], dm.METRIC_ROWS), table, f"2026-03-0{day}")
+
+    def rows(*days: str) -> list[tuple]:
+        return sorted(tuple(r) for r in read_commits(spark, table, dm.METRIC_ROWS, days or None).collect())
+
     dm.backfill_day(spark, sf_tiny, table, "2026-03-02")
-    first = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    first = rows()
     dm.backfill_day(spark, sf_tiny, table, "2026-03-02")
-    second = sorted(tuple(r) for r in spark.read.parquet(table).collect())
-    assert first == second
-    stored = spark.read.parquet(table)
-    assert stored.where("date = '2026-03-01'").count() == 1
-    assert stored.where("date = '2026-03-02' and device_id = 'D'").count() == 0
+    assert rows() == first
+    assert len(rows("2026-03-01")) == 1 and not [r for r in rows("2026-03-02") if r[0] == "D"]
     expected = dm.device_metrics_job(spark, sf_tiny).where(
         "timestamp > '2026-03-02 00:00:00' and timestamp <= '2026-03-03 00:00:00'").count()
-    assert stored.where("date = '2026-03-02'").count() == expected
+    assert len(rows("2026-03-02")) == expected
     # A day without readings becomes empty, whatever it held.
     dm.backfill_day(spark, sf_tiny, table, "2026-03-01")
-    assert spark.read.parquet(table).where("date = '2026-03-01'").count() == 0
+    assert rows("2026-03-01") == []

@@ -85,3 +85,14 @@ def parse_iso_local(text, zone: str) -> Column:
     c = F.trim(_col(text))
     parsed = c.try_cast("timestamp")
     return F.when(has_zone(c), parsed).otherwise(F.to_utc_timestamp(parsed, zone))
+
+
+def epoch_nanos(text, zone: str) -> Column:
+    """ISO text as whole nanoseconds since the epoch, in decimal digits; bad text is null.
+
+    Timestamps hold microseconds only, so the fraction is read from the text.
+    Text without a zone is wall-clock time in ``zone``.
+    """
+    fraction = F.rpad(F.regexp_extract(_col(text), r"\.(\d{1,9})", 1), 9, "0").cast("decimal(9,0)")
+    seconds = F.unix_seconds(parse_iso_local(text, zone)).cast("decimal(20,0)")
+    return (seconds * F.lit(10**9).cast("decimal(10,0)") + fraction).cast("decimal(30,0)").cast("string")

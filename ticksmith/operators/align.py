@@ -1,15 +1,15 @@
 """Cross-series work: regrouping, dense alignment, weighted indexes, bounds.
 
 All of these re-key series onto a group (an index, a remap group, a
-window) with a join against a small membership table, whose size is checked
-before it is broadcast, and one aggregation per group and window.
+window) with a join against a membership table, and one aggregation per group and
+window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.functions.time import window_last_milli
@@ -77,6 +77,11 @@ def blended_index(filled: DataFrame, weights: DataFrame, width_s: float) -> Data
         "index_key", window_last_milli("bar", width_s).alias("ts"), "value")
 
 
+def clamped(last: Column, metric: Column, lower: Column, upper: Column, unfilled: Column) -> Column:
+    """The metric of a bar with real points or without a bound; of others the last value, kept inside the bounds."""
+    return F.when(unfilled, metric).when(last <= lower, lower).when(last >= upper, upper).otherwise(last)
+
+
 def value_in_bounds(primary: DataFrame, lower: DataFrame, upper: DataFrame, metric: str,
                     out: str, keys: Sequence[str] = ("major_key",),
                     window: str = "window_start") -> DataFrame:
@@ -91,10 +96,6 @@ def value_in_bounds(primary: DataFrame, lower: DataFrame, upper: DataFrame, metr
     lo = lower.select(*keys, window, F.col("last_value").alias("_lo"), F.lit(True).alias("_has_lo"))
     hi = upper.select(*keys, window, F.col("last_value").alias("_hi"), F.lit(True).alias("_has_hi"))
     d = primary.join(lo, on=[*keys, window], how="left").join(hi, on=[*keys, window], how="left")
-    p, lov, hiv = F.col("last_value"), F.col("_lo"), F.col("_hi")
     missing = F.col("_has_lo").isNull() | F.col("_has_hi").isNull()
-    bounded = (F.when(~F.col("is_all_gap_fill") | missing, F.col(metric))
-               .when(p <= lov, lov)
-               .when(p >= hiv, hiv)
-               .otherwise(p))
+    bounded = clamped(F.col("last_value"), F.col(metric), F.col("_lo"), F.col("_hi"), ~F.col("is_all_gap_fill") | missing)
     return d.withColumn(out, bounded).drop("_lo", "_hi", "_has_lo", "_has_hi")

@@ -17,6 +17,7 @@ from ticksmith.operators.bars import latest_point_per_window, tumbling_bars
 from ticksmith.operators.indicators import resolve_metrics, trailing_metrics
 from ticksmith.operators.points import measurements_to_points
 from ticksmith.session import run_folder, use_utc
+from ticksmith.sinks.commits import commit, read_commits
 from ticksmith.sources.tables import read_table
 
 BAR_WIDTH_S = 60
@@ -164,12 +165,17 @@ FROM fr
 """
 
 
+METRIC_ROWS = ("device_id string, property_measured string, timestamp timestamp, "
+               "relative_strength_indicator double, simple_moving_average double")
+
+
 def backfill_day(spark: SparkSession, data_dir: str, table_path: str, day: str) -> None:
     """Recompute the deployed metrics for one day (UTC) and replace that day in the table.
 
     Rows are those of bars starting on the day.  Only its readings and those of
-    the frames' lookback are computed.  The day's partition is overwritten
-    whole, so reruns give the same table and a day without rows becomes empty.
+    the frames' lookback are computed.  The new day takes the old one's place in
+    one step, so a run that fails changes nothing, reruns give the same table,
+    and a day without rows becomes empty.
     """
     use_utc(spark)
     start = F.lit(day).cast("timestamp")
@@ -178,14 +184,21 @@ def backfill_day(spark: SparkSession, data_dir: str, table_path: str, day: str)
     bars = tumbling_bars(points, POINT_KEYS, BAR_WIDTH_S).withColumnsRenamed(
         {"major_key": "device_id", "minor_key": "property_measured"})
     rows = deployed_metrics(bars).where(F.col("timestamp") > start)
-    rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/date={day}")
+    commit(rows, table_path, day, replace=True)
 
 
 def device_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill 2026-03-02 into a new metric table and return that day's rows as stored."""
     table = run_folder(spark, "device-metrics")
     backfill_day(spark, data_dir, table, "2026-03-02")
-    return spark.read.parquet(table).where(F.col("date") == F.lit("2026-03-02").cast("date")).drop("date")
+    return read_commits(spark, table, METRIC_ROWS, ["2026-03-02"])
+
+
+def day_tumbling_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute bars of 2026-03-02, as the watermarked bar stream gives them if no point is late."""
+    return day_bars(spark, data_dir).select(
+        *DEVICE_KEYS, "window_start", "window_end", "first_value", "last_value", "min_value", "max_value", "sum_value",
+        "data_point_count")
 
 
 def day_bars(spark: SparkSession, data_dir: str, day_start: str = "2026-03-02T00:00:00Z",
@@ -246,6 +259,11 @@ SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        min_value, max_value, sum_value, data_point_count, false AS has_gap_fill, false AS is_all_gap_fill
 FROM bars"""
 
+DAY_BARS_SQL = f"""
+SELECT device_id, property_measured, window_start, window_end, first_value, last_value, min_value, max_value, sum_value,
+       data_point_count
+FROM ({TUMBLING_BARS_SQL}) WHERE window_start >= '2026-03-02 00:00:00+00' AND window_start < '2026-03-03 00:00:00+00'"""
+
 SMA_SQL = "WITH " + BAR_FRAME_CTES + """
 SELECT device_id, property_measured, to_timestamp(b * 60) AS window_start,
        CASE WHEN fc = 0 THEN 0.0 ELSE fs / fc END AS simple_moving_average, m AS sum_movement_count

@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticksmith.functions.time import parse_iso_local
 from ticksmith.operators import align
+from ticksmith.operators.asof import join_latest
 from ticksmith.operators.bars import tumbling_bars
 from ticksmith.operators.gapfill import gap_fill
 from ticksmith.operators.indicators import trailing_metrics
 from ticksmith.operators.points import measurements_to_points
 from ticksmith.session import use_utc
-from ticksmith.sources.market import quote_points, trade_points
+from ticksmith.sources.market import FEED_ZONE, quote_payloads, quote_points, trade_payloads, trade_points
 from ticksmith.sources.tables import read_messages, read_table
 
 BAR_WIDTH_S = 60
@@ -179,10 +181,33 @@ def remap_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return align.remap_groups(bars, weights, ["last_value"])
 
 
-def feed_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote and trade points together (quotes with a null volume)."""
-    q = quote_feed(spark, data_dir)[0]
-    return q.unionByName(trade_feed(spark, data_dir)[0])
+def numeric_feed_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric series of both feeds at the time of receipt, with the feeds' own times as metadata."""
+    use_utc(spark)
+    options = {"use_source_time": True, "categorical_series": False, "feed_times": True}
+    quotes, _ = quote_points(read_messages(spark, data_dir, "quote_messages"), **options)
+    trades, _ = trade_points(read_messages(spark, data_dir, "trade_messages"), **options)
+    return quotes.unionByName(trades).where(F.col("major_key").isNotNull()).select(
+        *SERIES, F.date_trunc("millisecond", "ts").alias("ts"), "value", "volume", "metadata")
+
+
+def trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade with the quote in force at its time, and the spread that it paid.
+
+    Trades before the first quote of their symbol stay, without a quote.
+    """
+    use_utc(spark)
+    ask, bid = (F.try_element_at(F.col(f"_p.{side}Level"), F.lit(-1)) for side in ("ask", "bid"))
+    symbol, trade = F.col("_p.instrument.symbol").alias("symbol"), F.col("_p.tradeSummary")
+    quotes = quote_payloads(read_messages(spark, data_dir, "quote_messages"))[0].select(
+        symbol, parse_iso_local(ask["lastUpdateTime"], FEED_ZONE).alias("quote_ts"),
+        F.trim(ask["price"]).try_cast("double").alias("ask_price"), F.trim(bid["price"]).try_cast("double").alias("bid_price"))
+    trades = trade_payloads(read_messages(spark, data_dir, "trade_messages"))[0].select(
+        F.col("_id").alias("message_id"), symbol, parse_iso_local(F.col("_p.lastUpdateTime"), FEED_ZONE).alias("ts"),
+        F.trim(trade["tradePrice"]).try_cast("double").alias("trade_price"), F.trim(trade["tradeQty"]).try_cast("bigint").alias("trade_qty"))
+    matched = join_latest(trades, quotes, ["symbol"], "ts", "quote_ts", ["ask_price", "bid_price"])
+    middle = (F.col("ask_price") + F.col("bid_price")) / 2
+    return matched.withColumn("effective_spread", 2 * F.abs(F.col("trade_price") - middle))
 
 
 # Reference SQL (DuckDB) for the plant flow index: each member's value in a

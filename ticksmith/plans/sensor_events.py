@@ -17,6 +17,7 @@ from ticksmith.functions.time import ts_literal
 from ticksmith.operators import events as ev
 from ticksmith.plans.device_metrics import DEPLOYED_METRICS, deployed_metrics
 from ticksmith.operators.bars import tumbling_bars
+from ticksmith.operators.intervals import readings_in_frames
 from ticksmith.operators.points import measurements_to_points
 from ticksmith.session import run_folder, use_utc
 from ticksmith.sources.sensor import (decode_alerts, explode_properties, parse_coordinate,
@@ -272,6 +273,22 @@ def event_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_view(event_framing_batch(spark, data_dir))
 
 
+def event_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per frame of the event table: first and last alert time, and its alerts."""
+    return event_framing_batch(spark, data_dir).groupBy("event_id", "device_id", "event_type").agg(
+        F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"), F.count("*").alias("alert_count"))
+
+
+def event_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each event frame's device measured during the frame and in the ten minutes before it."""
+    frames = event_frames(spark, data_dir)
+    readings = _readings(spark, data_dir).where("property_measured is not null and value is not null")
+    found = readings_in_frames(frames, readings, "event_id", "device_id", ["property_measured"])
+    return frames.join(found, "event_id", "left").select(
+        "device_id", "event_type", "start_time", "end_time", "alert_count", "property_measured",
+        F.coalesce("reading_count", F.lit(0)).alias("reading_count"), "min_value", "max_value", "mean_value", "mean_before")
+
+
 # Reference SQL (DuckDB) for the measurement-feed alerts.  Each uses plain
 # unpartitioned window functions over a device, the simple form of the
 # chunked scans above.

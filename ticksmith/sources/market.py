@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticksmith.functions.time import parse_iso_local
+from ticksmith.functions.time import epoch_nanos, parse_iso_local
 
 FEED_ZONE = "America/Chicago"
 
@@ -65,7 +65,7 @@ def _split(parsed: DataFrame, reason: Column, body: str, time_col: str, source:
 
 
 def _points(payloads: DataFrame, symbol: Column, ts: Column, numeric: dict, categorical: dict,
-            volume: dict | None = None) -> DataFrame:
+            volume: dict | None = None, metadata: dict | None = None) -> DataFrame:
     volume = volume or {}
     items = [F.struct(F.lit(name).alias("minor_key"), c.cast("double").alias("value"),
                       F.lit(None).cast("string").alias("value_str"),
@@ -74,18 +74,21 @@ def _points(payloads: DataFrame, symbol: Column, ts: Column, numeric: dict, cate
     items += [F.struct(F.lit(name).alias("minor_key"), F.lit(None).cast("double").alias("value"),
                        c.cast("string").alias("value_str"), F.lit(None).cast("double").alias("volume"))
               for name, c in categorical.items()]
-    return payloads.select(symbol.alias("major_key"), ts.alias("ts"), F.inline(F.array(*items))) \
-        .select(*POINT_SCHEMA_COLUMNS)
+    extra = []
+    if metadata is not None:
+        extra = [F.create_map(*(x for name, c in metadata.items() for x in (F.lit(name), c))).alias("metadata")]
+    return payloads.select(symbol.alias("major_key"), ts.alias("ts"), *extra, F.inline(F.array(*items))) \
+        .select(*POINT_SCHEMA_COLUMNS, *(["metadata"] if extra else []))
 
 
-def quote_points(messages: DataFrame, body: str = "body", time_col: str = "received_time",
-                 id_col: str = "message_id", use_source_time: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Top-of-book messages to (points, dead letters).
+def _payloads(good: DataFrame, time_col: str, id_col: str) -> DataFrame:
+    return good.select(F.col(id_col).alias("_id"), F.col(time_col).alias("_recv"), F.col("_m.header.sentTime").alias("_sent"),
+                       F.explode("_m.payload").alias("_p"))
 
-    Eleven points per payload: ask and bid price, quantity and order count
-    from the last level of each side, plus five categorical series.  All
-    carry the last ask level's time (or the message time on request).
-    """
+
+def quote_payloads(messages: DataFrame, body: str = "body", time_col: str = "received_time",
+                   id_col: str = "message_id") -> tuple[DataFrame, DataFrame]:
+    """Payloads ``_p`` of valid top-of-book messages with ``_id``, ``_recv`` and ``_sent``, and dead letters."""
     p = _parse(messages, body, QUOTE_SCHEMA)
     payload_ok = F.forall(F.col("_m.payload"), lambda x: _level_ok(_last(x["askLevel"]))
                           & _level_ok(_last(x["bidLevel"]))
@@ -95,7 +98,21 @@ def quote_points(messages: DataFrame, body: str = "body", time_col: str = "recei
               .when(F.col("_m.payload").isNull(), F.lit("missing payload"))
               .when(~payload_ok, F.lit("ask or bid level missing time, price, order count or quantity")))
     good, bad = _split(p, reason, body, time_col, "quote", id_col)
-    pay = good.select(F.col(time_col).alias("_recv"), F.explode("_m.payload").alias("_p"))
+    return _payloads(good, time_col, id_col), bad
+
+
+def quote_points(messages: DataFrame, body: str = "body", time_col: str = "received_time",
+                 id_col: str = "message_id", use_source_time: bool = False, categorical_series: bool = True,
+                 feed_times: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Top-of-book messages to (points, dead letters).
+
+    Eleven points per payload: ask and bid price, quantity and order count
+    from the last level of each side, plus five categorical series unless
+    these are switched off.  All carry the last ask level's time (or the
+    message time on request).  ``feed_times`` adds a ``metadata`` map with the
+    times of the message and of both levels in epoch nanoseconds.
+    """
+    pay, bad = quote_payloads(messages, body, time_col, id_col)
     ask, bid = _last(F.col("_p.askLevel")), _last(F.col("_p.bidLevel"))
     ts = F.col("_recv") if use_source_time else parse_iso_local(ask["lastUpdateTime"], FEED_ZONE)
     inst = F.col("_p.instrument")
@@ -104,18 +121,16 @@ def quote_points(messages: DataFrame, body: str = "body", time_col: str = "recei
                "bidQty": bid["qty"], "bidOrderCnt": bid["orderCnt"]}
     categorical = {"tradingStatus": F.col("_p.tradingStatus"), "periodCode": inst["periodCode"],
                    "productCode": inst["productCode"], "productGroup": inst["productGroup"],
-                   "productType": inst["productType"]}
-    return _points(pay, inst["symbol"], ts, numeric, categorical), bad
-
+                   "productType": inst["productType"]} if categorical_series else {}
+    metadata = {name: F.coalesce(epoch_nanos(text, FEED_ZONE), F.lit("null")) for name, text in (
+        ("sentTime", F.col("_sent")), ("askLevelLastUpdateTime", ask["lastUpdateTime"]),
+        ("bidLevelLastUpdateTime", bid["lastUpdateTime"]))} if feed_times else None
+    return _points(pay, inst["symbol"], ts, numeric, categorical, metadata=metadata), bad
 
-def trade_points(messages: DataFrame, body: str = "body", time_col: str = "received_time",
-                 id_col: str = "message_id", use_source_time: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Trade messages to (points, dead letters).
 
-    Eight points per payload: trade price (with the traded quantity as its
-    volume), quantity and order count, plus five categorical series, each
-    taken from its own field.
-    """
+def trade_payloads(messages: DataFrame, body: str = "body", time_col: str = "received_time",
+                   id_col: str = "message_id") -> tuple[DataFrame, DataFrame]:
+    """Payloads ``_p`` of valid trade messages with ``_id``, ``_recv`` and ``_sent``, and dead letters."""
     p = _parse(messages, body, TRADE_SCHEMA)
 
     def payload_valid(x: Column) -> Column:
@@ -132,7 +147,21 @@ def trade_points(messages: DataFrame, body: str = "body", time_col: str = "recei
               .when(~F.forall(F.col("_m.payload"), payload_valid),
                     F.lit("trade missing time, price, quantity or order count")))
     good, bad = _split(p, reason, body, time_col, "trade", id_col)
-    pay = good.select(F.col(time_col).alias("_recv"), F.explode("_m.payload").alias("_p"))
+    return _payloads(good, time_col, id_col), bad
+
+
+def trade_points(messages: DataFrame, body: str = "body", time_col: str = "received_time",
+                 id_col: str = "message_id", use_source_time: bool = False, categorical_series: bool = True,
+                 feed_times: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Trade messages to (points, dead letters).
+
+    Eight points per payload: trade price (with the traded quantity as its
+    volume), quantity and order count, plus five categorical series, each
+    taken from its own field, unless these are switched off.  ``feed_times``
+    adds a ``metadata`` map with the trade's time in epoch nanoseconds and the
+    message's time as its text.
+    """
+    pay, bad = trade_payloads(messages, body, time_col, id_col)
     s, inst = F.col("_p.tradeSummary"), F.col("_p.instrument")
     ts = F.col("_recv") if use_source_time else parse_iso_local(F.col("_p.lastUpdateTime"), FEED_ZONE)
     qty = F.trim(s["tradeQty"]).try_cast("bigint")
@@ -140,5 +169,7 @@ def trade_points(messages: DataFrame, body: str = "body", time_col: str = "recei
                "tradeOrderCount": F.trim(s["tradeOrderCount"]).try_cast("bigint")}
     categorical = {"tradeUpdateAction": s["tradeUpdateAction"], "periodCode": inst["periodCode"],
                    "productCode": inst["productCode"], "productGroup": inst["productGroup"],
-                   "productType": inst["productType"]}
-    return _points(pay, inst["symbol"], ts, numeric, categorical, volume={"tradePrice": qty}), bad
+                   "productType": inst["productType"]} if categorical_series else {}
+    metadata = {"lastUpdateTime": epoch_nanos(F.col("_p.lastUpdateTime"), FEED_ZONE),
+                "sentTime": F.coalesce("_sent", F.lit("null"))} if feed_times else None
+    return _points(pay, inst["symbol"], ts, numeric, categorical, {"tradePrice": qty}, metadata), bad
