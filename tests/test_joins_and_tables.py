@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ticksmith.operators.asof import join_latest
 from ticksmith.operators.intervals import readings_in_frames
 from ticksmith.plans import market_metrics as mm
+from ticksmith.plans import sensor_events as se
 from ticksmith.plans.market import numeric_feed_points, trade_quote_match, value_in_bounds, vwap_gap_filled
 from ticksmith.session import run_folder
 from ticksmith.sinks import commits
@@ -136,6 +137,16 @@ def test_wrong_options_fail_at_once():
             mm.metric_rows(None, **options)
 
 
+def test_all_dimensions_are_written(spark, sf_tiny):
+    target = run_folder(spark, "dimensions")
+    for _ in range(2):
+        assets = se.dimension_load_job(spark, sf_tiny, target)
+    for name, df in se.load_dimensions(spark, sf_tiny).items():
+        stored = commits.read_commits(spark, f"{target}/{name}", df.schema)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, df.collect())) != []
+    assert dict(assets.dtypes)["latitude"] == "double"
+
+
 def test_stopped_write_is_never_seen(spark, monkeypatch):
     table, rows = run_folder(spark, "committed"), spark.range(10)
     with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):

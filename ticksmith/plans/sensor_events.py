@@ -20,6 +20,7 @@ from ticksmith.operators.bars import tumbling_bars
 from ticksmith.operators.intervals import readings_in_frames
 from ticksmith.operators.points import measurements_to_points
 from ticksmith.session import run_folder, use_utc
+from ticksmith.sinks.commits import commit, read_commits
 from ticksmith.sources.sensor import (decode_alerts, explode_properties, parse_coordinate,
                                       payload_readings)
 from ticksmith.sources.tables import read_messages, read_table
@@ -132,16 +133,22 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return out
 
 
-def write_dimensions(spark: SparkSession, data_dir: str, target_dir: str) -> None:
-    """Write the loaded dimensions as new Parquet tables under ``target_dir``
-    (an existing table is left alone and reported as an error)."""
+def write_dimensions(spark: SparkSession, data_dir: str, target_dir: str) -> dict[str, DataFrame]:
+    """Load the dimensions into tables under ``target_dir`` and return these; a later load takes the place of an earlier one."""
+    out = {}
     for name, df in load_dimensions(spark, data_dir).items():
-        df.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/{name}")
+        table = f"{target_dir.rstrip('/')}/{name}"
+        commit(df, table, "all", replace=True)
+        out[name] = read_commits(spark, table, df.schema)
+    return out
+
 
+def dimension_load_job(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load all four dimension tables and return the assets, coordinates read as numbers.
 
-def dimension_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded assets table, coordinates read as numbers."""
-    return load_dimensions(spark, data_dir)["assets"]
+    Without ``target_dir`` the tables go to a new folder in the checkpoint folder.
+    """
+    return write_dimensions(spark, data_dir, target_dir or run_folder(spark, "dimensions"))["assets"]
 
 
 # --------------------------------------------------------- gateway messages

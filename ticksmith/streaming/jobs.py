@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -216,8 +217,9 @@ def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> Data
         reader = reader.schema(schema)
     try:
         return reader.parquet(path).drop("batch_id")
-    except Exception:
-        if schema:
+    except AnalysisException as e:
+        # A sink without any batch yet; every other failure is an error.
+        if schema and e.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
 
