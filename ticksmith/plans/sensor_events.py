@@ -191,6 +191,11 @@ def ingest_tables(readings: DataFrame, rules: DataFrame) -> tuple[DataFrame, Dat
         "device_id", "timestamp", F.lit(ev.SILENCE_EVENT).alias("property_measured"),
         F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("units_of_measurement"),
         "device_version")
+    return measurements.unionByName(silence_rows), alert_rows(measurements, rules, silence, ev.version_changes(readings))
+
+
+def alert_rows(measurements: DataFrame, rules: DataFrame, silence: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows of the alert table: measurements that match a rule, silence times and version changes."""
     rule_hits = ev.rule_alerts(measurements, rules).select(
         "device_id", F.col("rule_event_type").alias("event_type"), F.col("rule_severity").alias("severity"),
         "device_version", F.lit(None).cast("string").alias("comments"), "timestamp",
@@ -200,15 +205,13 @@ def ingest_tables(readings: DataFrame, rules: DataFrame) -> tuple[DataFrame, Dat
         F.lit(ev.SILENCE_SEVERITY).alias("severity"), "device_version",
         F.lit(ev.SILENCE_COMMENT).alias("comments"), "timestamp",
         F.lit(ev.SILENCE_EVENT).alias("property_measured"), F.lit(None).cast("double").alias("value"))
-    changes = ev.version_changes(readings)
     version_alerts = changes.select(
         "device_id", F.lit(ev.VERSION_EVENT).alias("event_type"),
         F.lit(ev.VERSION_SEVERITY).alias("severity"), F.col("new_version").alias("device_version"),
         F.format_string("Device version changed from %s to %s", "old_version", "new_version").alias("comments"),
         "timestamp", F.lit(ev.VERSION_EVENT).alias("property_measured"),
         F.lit(None).cast("double").alias("value"))
-    alerts = rule_hits.unionByName(silence_alerts).unionByName(version_alerts)
-    return measurements.unionByName(silence_rows), alerts
+    return rule_hits.unionByName(silence_alerts).unionByName(version_alerts)
 
 
 def sensor_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:

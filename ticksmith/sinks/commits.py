@@ -44,9 +44,21 @@ def commit(df: DataFrame, table: str, part: str, replace: bool = False) -> None:
     spark.createDataFrame([(part, time.time_ns(), folder)], LOG).coalesce(1).write.mode("append").parquet(f"{table}/commits")
 
 
+def replace_parts(df: DataFrame, table: str, column: str, parts: Sequence[int]) -> None:
+    """Write several parts at once, each in place of the one before; ``column`` holds the part of each row.
+
+    All parts change together.  One without rows becomes empty.
+    """
+    spark, table, folder = df.sparkSession, table.rstrip("/"), f"rows-{uuid.uuid4().hex}"
+    df.write.partitionBy(column).parquet(f"{table}/{folder}")
+    written = {r[0] for r in spark.read.schema(df.schema).parquet(f"{table}/{folder}").select(column).distinct().collect()}
+    log = [(str(p), time.time_ns(), f"{folder}/{column}={p}" if p in written else "") for p in parts]
+    spark.createDataFrame(log, LOG).coalesce(1).write.mode("append").parquet(f"{table}/commits")
+
+
 def read_commits(spark: SparkSession, table: str, schema: StructType | str, parts: Sequence[str] | None = None) -> DataFrame:
     """The rows of a table, or of some of its parts."""
-    folders = [folder for part, folder in commit_log(spark, table).items() if parts is None or part in parts]
+    folders = [folder for part, folder in commit_log(spark, table).items() if folder and (parts is None or part in parts)]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*(f"{table.rstrip('/')}/{f}" for f in folders))
