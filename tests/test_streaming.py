@@ -6,10 +6,13 @@ import random
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ticksmith.operators import events as ev
 from ticksmith.operators.gapfill import gap_fill
+from ticksmith.sinks import commits
 from ticksmith.streaming import jobs
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -79,3 +82,20 @@ def test_gap_fill_stream_equals_batch(spark):
     want = gap_fill(pts, ["major_key", "minor_key"], 60, ttl_s=120)
     cols = ["major_key", "minor_key", "ts", "value", "is_gap_fill"]
     assert rows_of(got, cols) == rows_of(want, cols)
+
+
+def test_a_batch_that_stopped_half_way_is_written_once(spark, tmp_path, monkeypatch):
+    landing, table, checkpoint = (str(tmp_path / name) for name in ("in", "table", "checkpoint"))
+    spark.range(5).coalesce(1).write.parquet(landing)
+
+    def attempt():
+        jobs.start_sink(jobs.file_stream(spark, landing, "id bigint"), table, checkpoint).awaitTermination()
+
+    # The rows are written, but the log isn't: what a lost job leaves behind.
+    with monkeypatch.context() as m:
+        m.setattr(commits.time, "time_ns", lambda: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            attempt()
+    assert list(tmp_path.glob("table/rows-*/*.parquet")) and jobs.read_sink(spark, table, "id bigint").count() == 0
+    attempt()
+    assert sorted(r.id for r in jobs.read_sink(spark, table, "id bigint").collect()) == [0, 1, 2, 3, 4]

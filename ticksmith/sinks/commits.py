@@ -31,16 +31,17 @@ def commit_log(spark: SparkSession, table: str) -> dict[str, str]:
     return {r.part: r.folder for r in log.groupBy("part").agg(F.max_by("folder", F.struct("at", "folder")).alias("folder")).collect()}
 
 
-def commit(df: DataFrame, table: str, part: str, replace: bool = False) -> None:
+def commit(df: DataFrame, table: str, part: str, replace: bool = False, fmt: str = "parquet") -> None:
     """Write ``df`` as one part of a table, such as a batch or a day.
 
     A part that is there already stays as it is, unless it is to be replaced.
+    ``fmt`` can be text, for messages that another system picks up.
     """
     spark, table = df.sparkSession, table.rstrip("/")
     if not replace and part in commit_log(spark, table):
         return
     folder = f"rows-{uuid.uuid4().hex}"
-    df.write.parquet(f"{table}/{folder}")
+    df.write.format(fmt).save(f"{table}/{folder}")
     spark.createDataFrame([(part, time.time_ns(), folder)], LOG).coalesce(1).write.mode("append").parquet(f"{table}/commits")
 
 
@@ -56,9 +57,10 @@ def replace_parts(df: DataFrame, table: str, column: str, parts: Sequence[int])
     spark.createDataFrame(log, LOG).coalesce(1).write.mode("append").parquet(f"{table}/commits")
 
 
-def read_commits(spark: SparkSession, table: str, schema: StructType | str, parts: Sequence[str] | None = None) -> DataFrame:
+def read_commits(spark: SparkSession, table: str, schema: StructType | str, parts: Sequence[str] | None = None,
+                 fmt: str = "parquet") -> DataFrame:
     """The rows of a table, or of some of its parts."""
     folders = [folder for part, folder in commit_log(spark, table).items() if folder and (parts is None or part in parts)]
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*(f"{table.rstrip('/')}/{f}" for f in folders))
+    return spark.read.schema(schema).format(fmt).load([f"{table.rstrip('/')}/{f}" for f in folders])

@@ -19,14 +19,13 @@ from ticksmith.functions.time import bar_index, to_micros, width_micros
 from ticksmith.plans.sensor_events import ALERT_COLUMNS, alert_rows
 from ticksmith.sinks.commits import commit, read_commits, replace_parts
 from ticksmith.sources.sensor import explode_properties, payload_readings
+from ticksmith.streaming.jobs import ALERT_SCHEMA
 
 READINGS = ("message_id bigint, device_id string, reading_pos int, timestamp timestamp, device_version string, "
             "properties map<string,string>, hour bigint")
 NEWEST = "device_id string, hour bigint, last timestamp, versioned struct<timestamp:timestamp,device_version:string>"
 DEAD_LETTERS = "input_data string, error_message string, ts timestamp"
 PROGRESS = "part string, now bigint"
-ALERTS = ("device_id string, event_type string, severity string, device_version string, comments string, "
-          "timestamp timestamp, property_measured string, value double")
 
 
 @dataclass(frozen=True)
@@ -128,7 +127,7 @@ class AlertTable:
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The alerts as they stand."""
-        return read_commits(spark, f"{self.path}/alerts", ALERTS)
+        return read_commits(spark, f"{self.path}/alerts", ALERT_SCHEMA)
 
     def dead_letters(self, spark: SparkSession) -> DataFrame:
         """Messages and readings that could not be read, with a reason."""

@@ -16,13 +16,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticksmith.functions.time import to_micros, ts_literal
 from ticksmith.session import ship_package
+from ticksmith.sinks.commits import commit, read_commits
 from ticksmith.streaming import processors as P
 
 READINGS_SCHEMA = ("device_id string, timestamp timestamp, property_measured string, value double, "
@@ -169,59 +169,33 @@ def dedupe_messages(messages: DataFrame, id_col: str, time_col: str, delay: str
 
 # ----------------------------------------------------------------- sinks
 
-def batch_committed(folder: str) -> bool:
-    """True when a batch folder already holds a committed write (``_SUCCESS``)."""
-    import pyarrow.fs as pafs
+def batch_part(batch_id: int) -> str:
+    """The part of a table that a micro-batch writes."""
+    return f"batch-{batch_id}"
 
-    fs, path = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
-    return fs.get_file_info(f"{path}/_SUCCESS").type != pafs.FileType.NotFound
 
-
-def write_once(df: DataFrame, folder: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Write one micro-batch's rows to ``folder`` unless an earlier attempt
-    already committed them; a replayed batch therefore adds nothing and
-    nothing is ever deleted."""
-    if batch_committed(folder):
-        return
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.format(fmt).save(folder)
-
-
-def start_sink(df: DataFrame, path: str, checkpoint: str, keep: F.Column | None = None,
-               partition_by: list[str] | None = None, available_now: bool = True,
+def start_sink(df: DataFrame, path: str, checkpoint: str, keep: F.Column | None = None, available_now: bool = True,
                transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Append a stream to Parquet under ``path`` with exactly-once batches.
+    """Append a stream to the table ``path``; :func:`read_sink` gives its rows.
 
-    Each micro-batch is written (after ``transform`` and the ``keep``
-    filter, which drops heartbeats) to its own ``batch_id=<n>`` folder; a
-    batch replayed after a failure finds its folder committed and adds
-    nothing, so no row is repeated.
+    Each micro-batch (after ``transform`` and the ``keep`` filter, which drops
+    heartbeats) is one commit.  A batch that stopped half-way is never seen, and
+    one that is repeated after its commit adds nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
         if keep is not None:
             out = out.where(keep)
-        write_once(out, f"{path.rstrip('/')}/batch_id={batch_id}", partition_by=partition_by)
+        commit(out, path, batch_part(batch_id))
 
     writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The rows a sink holds (all batches)."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    try:
-        return reader.parquet(path).drop("batch_id")
-    except AnalysisException as e:
-        # A sink without any batch yet; every other failure is an error.
-        if schema and e.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that a sink holds."""
+    return read_commits(spark, path, schema)
 
 
 # ------------------------------------------------------- message streams
@@ -249,10 +223,7 @@ def event_framing_stream(messages: DataFrame, gap_s: float = 60,
 
 def market_feed_batches(points_path: str, dead_path: str):
     """A ``foreachBatch`` writer: parse each batch of quote and trade messages
-    (column ``source``) into points (partitioned by date) and dead letters.
-
-    Both outputs of a batch go to ``batch_id=<n>`` folders written once, so
-    a replayed batch adds nothing.
+    (column ``source``) into a table of points and one of dead letters.
     """
     from ticksmith.sources.market import quote_points, trade_points
 
@@ -262,9 +233,8 @@ def market_feed_batches(points_path: str, dead_path: str):
         msgs = batch.where(F.col("body").isNotNull())
         q_pts, q_bad = quote_points(msgs.where(F.col("source") == "quote"))
         t_pts, t_bad = trade_points(msgs.where(F.col("source") == "trade"))
-        pts = q_pts.unionByName(t_pts).withColumn("date", F.to_date("ts"))
-        write_once(pts, f"{points_path}/batch_id={batch_id}", partition_by=["date"])
-        write_once(q_bad.unionByName(t_bad), f"{dead_path}/batch_id={batch_id}")
+        commit(q_pts.unionByName(t_pts), points_path, batch_part(batch_id))
+        commit(q_bad.unionByName(t_bad), dead_path, batch_part(batch_id))
         batch.unpersist()
 
     return write
@@ -280,6 +250,11 @@ def market_feed_stream(quotes: DataFrame, trades: DataFrame, dedupe_delay: str =
 
 # ------------------------------------------------------------ ingest job
 
+MEASUREMENT_SCHEMA = ("device_id string, timestamp timestamp, property_measured string, value double, "
+                      "units_of_measurement string, device_version string")
+ALERT_SCHEMA = ("device_id string, event_type string, severity string, device_version string, comments string, "
+                "timestamp timestamp, property_measured string, value double")
+POINT_SCHEMA = "major_key string, minor_key string, ts timestamp, value double, value_str string, volume double"
 INGEST_SCHEMA = ("kind string, device_id string, timestamp timestamp, property_measured string, "
                  "value double, device_version string, event_type string, severity string, comments string")
 
@@ -322,8 +297,7 @@ def sensor_ingest_stream(messages: DataFrame, rules: DataFrame,
     Payloads are repaired and flattened without state.  Redelivered copies
     are dropped per (message, device, reading position) within the
     watermark on reading time; silence comes from the keyed processor and
-    threshold alerts from a stream-static join with the (size-checked)
-    rules.  Messages with a null payload are heartbeats.  ``kind`` tells the
+    threshold alerts from a stream-static join with the rules.  Messages with a null payload are heartbeats.  ``kind`` tells the
     rows apart: measurement, rule or silence.  Version changes run as their
     own query (:func:`sensor_version_stream`) into the same alert table.
     """
@@ -383,8 +357,7 @@ def split_ingest(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_batches(measurement_path: str | None, alert_path: str, message_path: str):
     """A ``foreachBatch`` writer for the ingest streams: measurement table
-    (when given), alert table and alert JSON messages, each written once
-    per batch id."""
+    (when given), alert table and alert JSON messages, each one commit per batch."""
     from ticksmith.plans.sensor_events import alert_messages_from
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -393,9 +366,9 @@ def ingest_batches(measurement_path: str | None, alert_path: str, message_path:
         batch = batch.where(F.col("device_id").isNotNull()).persist()
         meas, alerts = split_ingest(batch)
         if measurement_path:
-            write_once(meas, f"{measurement_path}/batch_id={batch_id}")
-        write_once(alerts, f"{alert_path}/batch_id={batch_id}")
-        write_once(alert_messages_from(alerts), f"{message_path}/batch_id={batch_id}", fmt="text")
+            commit(meas, measurement_path, batch_part(batch_id))
+        commit(alerts, alert_path, batch_part(batch_id))
+        commit(alert_messages_from(alerts), message_path, batch_part(batch_id), fmt="text")
         batch.unpersist()
 
     return write
@@ -508,8 +481,7 @@ def index_values(values: DataFrame, weights: DataFrame) -> DataFrame:
 
 def index_batches(weights: DataFrame, out_path: str):
     """A ``foreachBatch`` writer computing index values from each batch of
-    window values, written once per ``batch_id`` folder."""
+    window values, one commit each."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(index_values(batch.where(F.col("major_key").isNotNull()), weights),
-                   f"{out_path}/batch_id={batch_id}")
+        commit(index_values(batch.where(F.col("major_key").isNotNull()), weights), out_path, batch_part(batch_id))
     return write
