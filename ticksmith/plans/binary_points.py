@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.operators.export import nested_point_rows
 from ticksmith.session import use_utc
+from ticksmith.sinks.dead_letters import set_aside
 from ticksmith.sources.binary_points import POINT_COLUMNS, decode_frames, valid_points, with_rejection
 from ticksmith.sources.tables import read_messages
 
@@ -17,9 +18,11 @@ def checked_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rejection(decode_frames(read_messages(spark, data_dir, "point_frames", id_col="frame_id")))
 
 
-def binary_point_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated points of well-formed frames."""
-    pts = valid_points(checked_frames(spark, data_dir))
+def binary_point_job(spark: SparkSession, data_dir: str, dead_letters: str | None = None) -> DataFrame:
+    """Validated points of well-formed frames; rejected frames go to the table ``dead_letters``."""
+    checked = checked_frames(spark, data_dir)
+    set_aside(point_dead_letters(checked), "points", dead_letters)
+    pts = valid_points(checked)
     return pts.select(*POINT_COLUMNS).withColumn(
         "metadata", F.coalesce("metadata", F.create_map().cast("map<string,string>")))
 

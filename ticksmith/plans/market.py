@@ -14,6 +14,7 @@ from ticksmith.operators.gapfill import gap_fill
 from ticksmith.operators.indicators import trailing_metrics
 from ticksmith.operators.points import measurements_to_points
 from ticksmith.session import use_utc
+from ticksmith.sinks.dead_letters import set_aside
 from ticksmith.sources.market import FEED_ZONE, quote_payloads, quote_points, trade_payloads, trade_points
 from ticksmith.sources.tables import read_messages, read_table
 
@@ -39,14 +40,18 @@ def trade_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return trade_points(read_messages(spark, data_dir, "trade_messages"))
 
 
-def quote_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eleven points per top-of-book payload; invalid messages are dead-lettered."""
-    return quote_feed(spark, data_dir)[0].drop("volume")
+def quote_feed_job(spark: SparkSession, data_dir: str, dead_letters: str | None = None) -> DataFrame:
+    """Eleven points per top-of-book payload; invalid messages go to the table ``dead_letters``."""
+    points, bad = quote_feed(spark, data_dir)
+    set_aside(bad, "quotes", dead_letters)
+    return points.drop("volume")
 
 
-def trade_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight points per trade payload, quantity as the price's volume."""
-    return trade_feed(spark, data_dir)[0]
+def trade_feed_job(spark: SparkSession, data_dir: str, dead_letters: str | None = None) -> DataFrame:
+    """Eight points per trade payload, quantity as the price's volume; invalid messages go to ``dead_letters``."""
+    points, bad = trade_feed(spark, data_dir)
+    set_aside(bad, "trades", dead_letters)
+    return points
 
 
 def feed_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

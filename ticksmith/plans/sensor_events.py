@@ -21,6 +21,7 @@ from ticksmith.operators.intervals import readings_in_frames
 from ticksmith.operators.points import measurements_to_points
 from ticksmith.session import run_folder, use_utc
 from ticksmith.sinks.commits import commit, read_commits
+from ticksmith.sinks.dead_letters import set_aside
 from ticksmith.sources.sensor import (decode_alerts, explode_properties, parse_coordinate,
                                       payload_readings)
 from ticksmith.sources.tables import read_messages, read_table
@@ -159,16 +160,22 @@ def gateway_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return payload_readings(read_messages(spark, data_dir, "sensor_messages"))
 
 
-def flatten_sensor_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per device reading and property, keeping the message id."""
-    readings, _ = gateway_readings(spark, data_dir)
+def flatten_sensor_payloads(spark: SparkSession, data_dir: str, dead_letters: str | None = None) -> DataFrame:
+    """One row per device reading and property, keeping the message id; what can't be read goes to ``dead_letters``."""
+    readings, bad = gateway_readings(spark, data_dir)
+    set_aside(bad, "payloads", dead_letters)
+    return measurement_rows(readings)
+
+
+def measurement_rows(readings: DataFrame) -> DataFrame:
+    """One row per property of parsed readings."""
     return explode_properties(readings).select("message_id", "device_id", "timestamp",
                                                "property_measured", "value", "device_version")
 
 
 def sensor_payload_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute SMA and RSI per series and minute, straight from gateway messages."""
-    rows = flatten_sensor_payloads(spark, data_dir)
+    rows = measurement_rows(gateway_readings(spark, data_dir)[0])
     points = measurements_to_points(rows)
     bars = tumbling_bars(points, ["major_key", "minor_key"], 60).withColumnsRenamed(
         {"major_key": "device_id", "minor_key": "property_measured"})
@@ -268,9 +275,11 @@ def decoded_alerts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return decode_alerts(read_messages(spark, data_dir, "alert_messages"))
 
 
-def decode_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert messages as typed rows with their message id."""
-    return decoded_alerts(spark, data_dir)[0]
+def decode_alert_messages(spark: SparkSession, data_dir: str, dead_letters: str | None = None) -> DataFrame:
+    """Alert messages as typed rows with their message id; other messages go to the table ``dead_letters``."""
+    alerts, bad = decoded_alerts(spark, data_dir)
+    set_aside(bad, "alerts", dead_letters)
+    return alerts
 
 
 def event_framing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
