@@ -61,14 +61,15 @@ def bar_documents(bars: DataFrame, major: str, minor: str, metrics: Mapping[str,
 def nested_point_rows(points: DataFrame) -> DataFrame:
     """Points as rows mirroring the point message: key, typed data, time, metadata, flag.
 
-    Expects ``major_key``, ``minor_key``, ``ts``, ``value``, ``value_type``
-    ('double', 'int', 'long', 'float'), ``metadata`` and ``is_gap_fill``.
+    Expects ``major_key``, ``minor_key``, ``ts``, ``value``, ``value_long`` (the
+    exact value of long points), ``value_type`` ('double', 'int', 'long',
+    'float'), ``metadata`` and ``is_gap_fill``.
     """
     vt = F.col("value_type")
     data = F.struct(
         F.when(vt == "double", F.col("value")).alias("double_val"),
         F.when(vt == "int", F.col("value").cast("int")).alias("int_val"),
-        F.when(vt == "long", F.col("value").cast("bigint")).alias("long_val"),
+        F.when(vt == "long", F.col("value_long")).alias("long_val"),
         F.when(vt == "float", F.col("value").cast("float")).alias("float_val"))
     return points.select(
         F.struct(F.col("major_key").alias("major_key"),

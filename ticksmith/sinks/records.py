@@ -3,67 +3,109 @@
 Record files use the common length-prefixed record framing: for each record
 an 8-byte little-endian length, a masked CRC-32C of the length, the payload
 and a masked CRC-32C of the payload.  The payload is an example message
-(features map of bytes, float or int64 lists).  Files are written by a
-Python data source on the executors; each (group, shard) is routed to one
-task by ``repartition``, so every group directory holds one file per shard.
+(features map of bytes, float or int64 lists).
+
+Executors write the files in place, one after another, and each task returns
+a row for every file that it finished.  These rows become the folder's manifest
+in one commit.  Files that a lost or repeated task leaves behind are in no
+manifest, so :func:`read_record_files` never sees them.
 """
 
 from __future__ import annotations
 
-import struct
+import io
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import batched, groupby
+from typing import BinaryIO
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from ticksmith.session import ship_package
+from ticksmith.sinks.commits import commit, read_commits
 
-FORMAT_NAME = "ticksmith_records"
 DEFAULT_SHARDS = 5
+FILES = "path string, group string, records bigint"
 
-# CRC-32C (Castagnoli) lookup table, generated from the reflected polynomial.
-_POLY = 0x82F63B78
-_TABLE = []
-for _i in range(256):
-    _c = _i
-    for _ in range(8):
-        _c = (_c >> 1) ^ _POLY if _c & 1 else _c >> 1
-    _TABLE.append(_c)
+_POLY = 0x82F63B78          # CRC-32C (Castagnoli), reflected
 _MASK_DELTA = 0xA282EAD8
+_BLOCK = 4096               # bytes of a record that are looked up together
+_TOGETHER = 256             # records that are checked together
 
 
-def crc32c(data: bytes) -> int:
-    crc = 0xFFFFFFFF
-    table = _TABLE
-    for b in data:
-        crc = table[(crc ^ b) & 0xFF] ^ (crc >> 8)
-    return crc ^ 0xFFFFFFFF
+@cache
+def _byte_effects() -> np.ndarray:
+    """Row ``d``: what each byte value adds to a checksum when ``d`` more bytes follow."""
+    last = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        last = np.where(last & 1, (last >> 1) ^ np.uint32(_POLY), last >> 1)
+    rows = np.empty((_BLOCK, 256), np.uint32)
+    rows[0] = last
+    for d in range(1, _BLOCK):
+        rows[d] = (rows[d - 1] >> 8) ^ last[rows[d - 1] & 0xFF]
+    return rows
 
 
-def masked_crc(data: bytes) -> int:
-    c = crc32c(data)
-    return (((c >> 15) | (c << 17)) + _MASK_DELTA) & 0xFFFFFFFF
+def crc32c(records: Sequence[bytes]) -> np.ndarray:
+    """CRC-32C of many byte strings at once.
+
+    Each byte adds to a checksum independently of the others, so a block of
+    every record is looked up in one step.
+    """
+    effects, data = _byte_effects(), np.frombuffer(b"".join(records), np.uint8)
+    lengths = np.array([len(r) for r in records], np.int64)
+    ends = np.cumsum(lengths)
+    at, crc = ends - lengths, np.full(len(records), 0xFFFFFFFF, np.uint32)
+    while len(left := np.flatnonzero(at < ends)):
+        size, before = np.minimum(ends[left] - at[left], _BLOCK), crc[left]
+        first = np.cumsum(size) - size
+        place = np.arange(size.sum()) - np.repeat(first, size)
+        added = effects[np.repeat(size, size) - 1 - place, data[np.repeat(at[left], size) + place]]
+        now = np.bitwise_xor.reduceat(added, first)
+        # The checksum so far acts like four more bytes, laid over the start of the block.
+        for k in range(4):
+            byte = (before >> np.uint32(8 * k)) & np.uint32(0xFF)
+            now ^= np.where(k < size, effects[np.maximum(size - 1 - k, 0), byte], byte << (8 * np.maximum(k - size, 0)).astype(np.uint32))
+        crc[left], at[left] = now, at[left] + size
+    return crc ^ np.uint32(0xFFFFFFFF)
+
+
+def masked_crcs(records: Sequence[bytes]) -> list[bytes]:
+    """Checksums as they stand in record files."""
+    c = crc32c(records)
+    return [x.tobytes() for x in (((c >> np.uint32(15)) | (c << np.uint32(17))) + np.uint32(_MASK_DELTA)).astype("<u4")]
+
+
+def frame_records(payloads: Sequence[bytes]) -> bytes:
+    heads = [len(p).to_bytes(8, "little") for p in payloads]
+    return b"".join(part for parts in zip(heads, masked_crcs(heads), payloads, masked_crcs(payloads)) for part in parts)
 
 
 def frame_record(payload: bytes) -> bytes:
-    head = struct.pack("<Q", len(payload))
-    return head + struct.pack("<I", masked_crc(head)) + payload + struct.pack("<I", masked_crc(payload))
+    return frame_records([payload])
 
 
-def read_records(blob: bytes) -> list[tuple[bytes, bool]]:
-    """Split framed records; each with whether both checksums hold."""
-    out, pos = [], 0
-    while pos + 12 <= len(blob):
-        head = blob[pos:pos + 8]
-        (n,) = struct.unpack("<Q", head)
-        (hcrc,) = struct.unpack("<I", blob[pos + 8:pos + 12])
-        payload = blob[pos + 12:pos + 12 + n]
-        (pcrc,) = struct.unpack("<I", blob[pos + 12 + n:pos + 16 + n])
-        out.append((payload, hcrc == masked_crc(head) and pcrc == masked_crc(payload)))
-        pos += 16 + n
-    return out
+def _framed(file: BinaryIO) -> Iterator[tuple[bytes, bytes, bytes, bytes]]:
+    """Length, its checksum, payload and its checksum of each record; the payload of an unreadable length is empty."""
+    while head := file.read(12):
+        length, check = head[:8], head[8:]
+        if masked_crcs([length]) != [check]:
+            yield length, check, b"", b""
+            return
+        yield length, check, file.read(int.from_bytes(length, "little")), file.read(4)
+
+
+def read_records(source: bytes | BinaryIO) -> Iterator[tuple[bytes, bool]]:
+    """Payloads of framed records, each with whether it is as written.
+
+    Reading stops at a length that is damaged, as nothing tells where the next record starts.
+    """
+    for some in batched(_framed(io.BytesIO(source) if isinstance(source, bytes) else source), _TOGETHER):
+        for (_, _, payload, check), right in zip(some, masked_crcs([r[2] for r in some])):
+            yield payload, check == right
 
 
 _EXAMPLE = None
@@ -125,89 +167,45 @@ def encode_example(float_features, int_features, bytes_features) -> bytes:
     return ex.SerializeToString()
 
 
-@dataclass
-class _Written(WriterCommitMessage):
-    files: list          # (staged path, final path) pairs of one successful task
-    records: int
-
-
 def _fs(path: str):
     import pyarrow.fs as pafs
 
+    path = path.rstrip("/")
     return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
 
 
-class _RecordWriter(DataSourceWriter):
-    """Tasks write into a staging folder of this job; ``commit`` moves the
-    files of successful tasks into place, so a retried or lost task never
-    leaves a duplicate behind in the output."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-        self.job = uuid.uuid4().hex[:12]
-
-    def write(self, iterator):
-        fs, base = _fs(self.path)
-        streams, files, records, token = {}, [], 0, uuid.uuid4().hex[:8]
-        staging = f"{base}/_staging-{self.job}/{token}"
-        try:
-            for row in iterator:
-                key = (row["_group"], row["_shard"])
-                if key not in streams:
-                    fs.create_dir(staging, recursive=True)
-                    name = f"part-{row['_shard']:05d}-{token}.records"
-                    staged = f"{staging}/{row['_group']}-{name}"
-                    files.append((staged, f"{base}/data/{row['_group']}/{name}"))
-                    streams[key] = fs.open_output_stream(staged)
-                streams[key].write(frame_record(encode_example(
-                    row["float_features"], row["int_features"], row["bytes_features"])))
-                records += 1
-        finally:
-            for stream in streams.values():
-                stream.close()
-        return _Written(files=files, records=records)
-
-    def commit(self, messages):
-        fs, base = _fs(self.path)
-        for m in messages:
-            for staged, final in (m.files if m else []):
-                fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
-                fs.move(staged, final)
-        self._drop_staging(fs, base)
-
-    def abort(self, messages):
-        fs, base = _fs(self.path)
-        self._drop_staging(fs, base)
-
-    def _drop_staging(self, fs, base):
-        # Only this job's own staging folder is removed.
-        import pyarrow.fs as pafs
-
-        staging = f"{base}/_staging-{self.job}"
-        if fs.get_file_info(staging).type != pafs.FileType.NotFound:
-            fs.delete_dir(staging)
-
-
-class RecordFileDataSource(DataSource):
-    """Write-only data source for example record files (option ``path``)."""
-
-    @classmethod
-    def name(cls):
-        return FORMAT_NAME
-
-    def writer(self, schema, overwrite):
-        return _RecordWriter(self.options["path"])
+def _file_writer(path: str):
+    """Writes rows that are sorted by group and shard, with one file open at a time."""
+    import pyarrow as pa
+
+    def rows(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, _TOGETHER):
+                yield from batch.slice(at, _TOGETHER).to_pylist()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = _fs(path)
+        for (group, shard), own in groupby(rows(batches), lambda r: (r["_group"], r["_shard"])):
+            name, records = f"data/{group}/part-{shard:05d}-{uuid.uuid4().hex[:12]}.records", 0
+            fs.create_dir(f"{base}/data/{group}", recursive=True)
+            with fs.open_output_stream(f"{base}/{name}") as out:
+                for some in batched(own, _TOGETHER):
+                    out.write(frame_records([encode_example(
+                        *[dict(r[kind] or ()) for kind in ("float_features", "int_features", "bytes_features")]) for r in some]))
+                    records += len(some)
+            yield pa.RecordBatch.from_pydict({"path": [name], "group": [group], "records": [records]})
+
+    return write
 
 
 def write_record_files(examples: DataFrame, path: str, shard_key: str, shards: int = DEFAULT_SHARDS,
                        group_by: str = "span") -> None:
-    """Write examples under ``<path>/data/<group>/`` in ``shards`` files per group.
+    """Add examples under ``<path>/data/<group>/``, in ``shards`` files per group.
 
-    ``group_by`` is 'span' (one folder per span start) or 'hour'.
+    ``group_by`` is 'span' (one folder per span start) or 'hour'.  All files of a
+    call become readable together.
     """
-    spark = examples.sparkSession
-    ship_package(spark)
-    spark.dataSource.register(RecordFileDataSource)
+    ship_package(examples.sparkSession)
     fmt = "yyyyMMdd'T'HHmmss" if group_by == "span" else "yyyyMMdd'T'HH"
     d = examples.select(
         F.date_format("span_start", fmt).alias("_group"),
@@ -215,46 +213,39 @@ def write_record_files(examples: DataFrame, path: str, shard_key: str, shards: i
         "float_features", "int_features",
         (F.col("bytes_features") if "bytes_features" in examples.columns
          else F.create_map().cast("map<string,array<string>>")).alias("bytes_features"))
-    d.repartition("_group", "_shard").write.format(FORMAT_NAME).mode("append").option("path", path).save()
+    d = d.repartition("_group", "_shard").sortWithinPartitions("_group", "_shard")
+    commit(d.mapInArrow(_file_writer(path), FILES), f"{path.rstrip('/')}/manifest", uuid.uuid4().hex)
 
 
-def _decode_files(batches):
+def _file_reader(path: str):
     import pyarrow as pa
 
-    for batch in batches:
-        paths, groups, starts, counts, ok = [], [], [], [], []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            for payload, good in read_records(content):
-                ex = example_class()()
-                ex.ParseFromString(payload)
-                feat = ex.features.feature
-                start = feat["METADATA_SPAN_START_TS"].int64_list.value[0] \
-                    if "METADATA_SPAN_START_TS" in feat else None
-                paths.append(path)
-                groups.append(path.rsplit("/", 2)[-2])
-                starts.append(start)
-                counts.append(len(feat))
-                ok.append(good)
-        yield pa.RecordBatch.from_pydict({
-            "path": pa.array(paths, pa.string()), "group": pa.array(groups, pa.string()),
-            "span_start_ms": pa.array(starts, pa.int64()), "feature_count": pa.array(counts, pa.int32()),
-            "checksums_ok": pa.array(ok, pa.bool_())})
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = _fs(path)
+        for name, group in ((r["path"], r["group"]) for batch in batches for r in batch.to_pylist()):
+            with fs.open_input_stream(f"{base}/{name}") as file:
+                for some in batched(read_records(file), _TOGETHER):
+                    starts, counts = [], []
+                    for payload, good in some:
+                        features = example_class().FromString(payload if good else b"").features.feature
+                        counts.append(len(features))
+                        start = "METADATA_SPAN_START_TS"
+                        starts.append(features[start].int64_list.value[0] if start in features else None)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(some)), pa.array([group] * len(some)), pa.array(starts, pa.int64()),
+                         pa.array(counts, pa.int32()), pa.array([good for _, good in some])],
+                        ["path", "group", "span_start_ms", "feature_count", "checksums_ok"])
+
+    return read
 
 
 def read_record_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record found under ``<path>/data``: its file, group, span
-    start, feature count and whether its checksums hold."""
-    from pyspark.errors import AnalysisException
-
+    """One row per record under ``path``: its file, group, span start, feature
+    count and whether its checksums hold.  A damaged record has no features."""
     ship_package(spark)
-    schema = "path string, group string, span_start_ms bigint, feature_count int, checksums_ok boolean"
-    try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-            .load(f"{path.rstrip('/')}/data")
-    except AnalysisException:
-        # Nothing was written: no example had a complete span.
-        return spark.createDataFrame([], schema)
-    return files.select("path", "content").mapInArrow(_decode_files, schema)
+    files = read_commits(spark, f"{path.rstrip('/')}/manifest", FILES).select("path", "group")
+    return files.repartition(4 * spark.sparkContext.defaultParallelism).mapInArrow(
+        _file_reader(path), "path string, group string, span_start_ms bigint, feature_count int, checksums_ok boolean")
 
 
 def example_messages(examples: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -29,7 +29,7 @@ VOLUME_KEY = "Data::VOL"
 DECODED_SCHEMA = (
     "frame_id bigint, received_time timestamp, data binary, well_formed boolean, "
     "has_key boolean, major_key string, minor_key string, has_data boolean, value_type string, "
-    "value double, value_str string, has_timestamp boolean, ts timestamp, is_gap_fill boolean, "
+    "value double, value_long bigint, value_str string, has_timestamp boolean, ts timestamp, is_gap_fill boolean, "
     "volume double, metadata map<string,string>")
 
 _POINT_CLASS = None
@@ -121,6 +121,9 @@ def decode_frame(data: bytes | None) -> dict:
         out["value_type"], out["value_str"] = "categorical", msg.data.categorical_val
     elif kind is not None:
         out["value_type"], out["value"] = _NUMERIC[kind], float(getattr(msg.data, kind))
+        if kind == "long_val":
+            # Doubles hold whole numbers up to 2**53 only.
+            out["value_long"] = msg.data.long_val
     # A time outside the years 1 to 9999 fits no timestamp column and counts as missing.
     out["has_timestamp"] = msg.HasField("timestamp") and FIRST_SECOND <= msg.timestamp.seconds <= LAST_SECOND
     if out["has_timestamp"]:
@@ -136,7 +139,7 @@ def _decode_batches(batches):
     import pyarrow as pa
 
     fields = ["well_formed", "has_key", "major_key", "minor_key", "has_data", "value_type", "value",
-              "value_str", "has_timestamp", "ts_us", "is_gap_fill", "volume", "metadata"]
+              "value_long", "value_str", "has_timestamp", "ts_us", "is_gap_fill", "volume", "metadata"]
     for batch in batches:
         cols = {f: [] for f in fields}
         for raw in batch.column("data").to_pylist():
@@ -154,6 +157,7 @@ def _decode_batches(batches):
             "has_data": pa.array(cols["has_data"], pa.bool_()),
             "value_type": pa.array(cols["value_type"], pa.string()),
             "value": pa.array(cols["value"], pa.float64()),
+            "value_long": pa.array(cols["value_long"], pa.int64()),
             "value_str": pa.array(cols["value_str"], pa.string()),
             "has_timestamp": pa.array(cols["has_timestamp"], pa.bool_()),
             "ts": pa.array(cols["ts_us"], pa.timestamp("us", tz="UTC")),
