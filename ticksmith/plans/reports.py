@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticksmith.functions.time import bar_index, parse_iso_local, to_micros, ts_literal, width_micros
@@ -10,12 +10,14 @@ from ticksmith.operators import events as ev
 from ticksmith.operators.lateness import arrival_lag
 from ticksmith.operators.ordered import sessionize, with_neighbour
 from ticksmith.plans.device_metrics import BAR_WIDTH_S, DEVICE_KEYS
+from ticksmith.plans.market import trade_price_points
 from ticksmith.plans.sensor_events import DAY_START, FRAME_GAP_S, HORIZON, SILENCE_TIMEOUT_S, rule_load
 from ticksmith.session import use_utc
 from ticksmith.sources.market import FEED_ZONE, quote_payloads, trade_payloads
 from ticksmith.sources.sensor import payload_readings
 from ticksmith.sources.tables import read_messages, read_table
 
+RETURN_WIDTH_S = 300
 DELAYS_S = (60, 600, 3600, 14_400)
 
 
@@ -120,6 +122,40 @@ def instrument_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol", "trade_date", "open_price", "high_price", "low_price", "close_price", "trade_count", "volume", "vwap", "mean_spread")
 
 
+def price_returns(prices: DataFrame, width_s: float) -> DataFrame:
+    """Log return of each symbol from one window's last price to that of the next window.
+
+    Windows without a price give no return, and neither do prices of 0.
+    """
+    last = prices.where("symbol is not null").groupBy("symbol", bar_index("ts", width_s).alias("bar")).agg(
+        F.max(F.struct("ts", "price"))["price"].alias("price"))
+    # One row per symbol and window is left, so a symbol's rows follow the time covered, not its trades.
+    order = Window.partitionBy("symbol").orderBy("bar")
+    before = last.withColumns({"was": F.lag("price").over(order), "was_bar": F.lag("bar").over(order)})
+    return before.where("was_bar = bar - 1 and price != 0 and was != 0").select(
+        "symbol", "bar", F.ln(F.abs(F.col("price") / F.col("was"))).alias("r"))
+
+
+def return_correlations(returns: DataFrame) -> DataFrame:
+    """Pearson correlation of each two symbols over the windows in which both have a return, if there are two or more.
+
+    Pairs are added up within each task before they are shuffled, so what moves
+    follows the number of pairs and not that of windows.
+    """
+    a, b = (returns.select("bar", F.col("symbol").alias(f"symbol_{x}"), F.col("r").alias(x)) for x in "ab")
+    pairs = a.join(b, "bar").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count("*").alias("return_count"), F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("c"),
+        ((F.min("a") == F.max("a")) | (F.min("b") == F.max("b"))).alias("flat"))
+    bounded = F.greatest(F.least(F.round("c", 9), F.lit(1.0)), F.lit(-1.0))
+    return pairs.where("return_count >= 2").select("symbol_a", "symbol_b", "return_count", F.when(~F.col("flat"), bounded).alias("correlation"))
+
+
+def instrument_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which instruments move together, by their returns over five minutes."""
+    prices = trade_price_points(spark, data_dir).select(F.col("major_key").alias("symbol"), "ts", F.col("value").alias("price"))
+    return return_correlations(price_returns(prices, RETURN_WIDTH_S))
+
+
 # Reference SQL (DuckDB), in plain windows over a whole key.
 DELAY_REPORT_SQL = """
 WITH p AS (SELECT device_id, property_measured, epoch_us("timestamp") AS t, epoch_us(ingest_time) AS a FROM device_readings
