@@ -91,10 +91,8 @@ def learn_languages(docs: DataFrame, lang: str = "lang", text: str = "text", doc
     counts = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return build_filter({})
-    parts = spark.createDataFrame([(k, min(1_000_000, -(-rows_per_language * 1_000_000 // n))) for k, n in counts.items()],
-                                  "of_lang string, per_million bigint")
-    sample = docs.join(parts, F.col("lang") == F.col("of_lang")).where(
-        F.pmod("h", F.lit(1_000_000)) < F.col("per_million")).select("lang", "text")
+    per_million = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1_000_000, -(-rows_per_language * 1_000_000 // n)))])
+    sample = docs.where(F.pmod("h", F.lit(1_000_000)) < per_million[F.col("lang")]).select("lang", "text")
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
