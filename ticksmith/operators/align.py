@@ -82,20 +82,21 @@ def clamped(last: Column, metric: Column, lower: Column, upper: Column, unfilled
     return F.when(unfilled, metric).when(last <= lower, lower).when(last >= upper, upper).otherwise(last)
 
 
-def value_in_bounds(primary: DataFrame, lower: DataFrame, upper: DataFrame, metric: str,
-                    out: str, keys: Sequence[str] = ("major_key",),
-                    window: str = "window_start") -> DataFrame:
-    """Add ``out`` to the primary bars: the metric, or on filled bars the last
-    value clamped to the lower and upper series' last values.
+def value_in_bounds(bars: DataFrame, series: str, primary: str, lower: str, upper: str, metric: str, out: str,
+                    key: str = "major_key", window: str = "window_start") -> DataFrame:
+    """Bars of the ``primary`` series with ``metric`` and ``out``: the metric, or on
+    filled bars the last value clamped to the lower and upper series' last values.
 
     First matching case wins: the primary bar has a real point, or a bound
     bar is missing → the metric; else last ≤ lower → lower; last ≥ upper →
-    upper; else last.  Nulls are not skipped.
+    upper; else last.  Nulls are not skipped, and bars without a key have no bounds.
+    ``bars`` holds all three series, named in the column ``series``, one bar each per key and window.
     """
-    keys = list(keys)
-    lo = lower.select(*keys, window, F.col("last_value").alias("_lo"), F.lit(True).alias("_has_lo"))
-    hi = upper.select(*keys, window, F.col("last_value").alias("_hi"), F.lit(True).alias("_has_hi"))
-    d = primary.join(lo, on=[*keys, window], how="left").join(hi, on=[*keys, window], how="left")
-    missing = F.col("_has_lo").isNull() | F.col("_has_hi").isNull()
-    bounded = clamped(F.col("last_value"), F.col(metric), F.col("_lo"), F.col("_hi"), ~F.col("is_all_gap_fill") | missing)
-    return d.withColumn(out, bounded).drop("_lo", "_hi", "_has_lo", "_has_hi")
+    def bar_of(name: str) -> Column:
+        return F.first(F.when(F.col(series) == name, F.struct("last_value", F.col(metric).alias("m"), "is_all_gap_fill")), ignorenulls=True)
+
+    d = bars.where(F.col(series).isin(primary, lower, upper)).groupBy(key, window).agg(
+        bar_of(primary).alias("p"), bar_of(lower).alias("lo"), bar_of(upper).alias("hi")).where("p is not null")
+    unbounded = F.col("lo").isNull() | F.col("hi").isNull() | F.col(key).isNull()
+    bounded = clamped(F.col("p.last_value"), F.col("p.m"), F.col("lo.last_value"), F.col("hi.last_value"), ~F.col("p.is_all_gap_fill") | unbounded)
+    return d.select(key, window, F.col("p.m").alias(metric), bounded.alias(out))

@@ -128,11 +128,8 @@ def value_in_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = trades.unionByName(quotes.withColumn("volume", F.lit(None).cast("double")))
     filled = gap_fill(pts, SERIES, BAR_WIDTH_S, ttl_s=FILL_TTL_S, hold=True)
     bars = tumbling_bars(filled, SERIES, BAR_WIDTH_S, volume="volume")
-    primary = trailing_metrics(bars.where(F.col("minor_key") == "tradePrice"), SERIES, BAR_WIDTH_S,
-                               LOOKBACK_S, ["vwap"])
-    lower = bars.where(F.col("minor_key") == "bidPrice")
-    upper = bars.where(F.col("minor_key") == "askPrice")
-    out = align.value_in_bounds(primary, lower, upper, "vwap", "bounded")
+    priced = trailing_metrics(bars, SERIES, BAR_WIDTH_S, LOOKBACK_S, ["vwap"])
+    out = align.value_in_bounds(priced, "minor_key", "tradePrice", "bidPrice", "askPrice", "vwap", "bounded")
     return out.select("major_key", "window_start", "vwap", "bounded")
 
 
