@@ -8,8 +8,10 @@ from datetime import datetime, timedelta
 
 from ticksmith.plans.sensor_events import HORIZON, ingest_tables
 from ticksmith.session import run_folder
+from ticksmith.sinks.commits import read_commits
 from ticksmith.sources.sensor import payload_readings
 from ticksmith.streaming.alerts import AlertTable
+from ticksmith.streaming.jobs import ALERT_SCHEMA
 
 DAY = datetime(2026, 3, 2)
 MESSAGES = "message_id bigint, publish_time timestamp, gateway_id string, payload string"
@@ -49,3 +51,15 @@ def test_table_equals_the_batch_job(spark):
     assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.select(found.columns).collect()))
     assert {r.event_type for r in found.select("event_type").distinct().collect()} == {"Low", "Nine", "Device Error", "Device Version Change"}
     assert [r.input_data for r in table.dead_letters(spark).collect()] == ["{broken"]
+
+
+def test_threshold_alerts_are_not_worked_out_again(spark):
+    """A late reading replaces the silence and version alerts of its hour only."""
+    rules = spark.createDataFrame([("Low", "High", "hot", "flow", 3.0, "<")], RULES)
+    table = AlertTable(run_folder(spark, "alerts"), rules, HORIZON)
+    for i, second in enumerate((40, 5)):
+        text = json.dumps({"hot": [{"ts": f"2026-03-02T01:00:{second:02}Z", "flow": 1}]})
+        table.add(spark.createDataFrame([(i, DAY + timedelta(hours=1, minutes=1), "g", text)], MESSAGES), i)
+    low = read_commits(spark, f"{table.path}/alerts", ALERT_SCHEMA, ["batch-0"])
+    assert [r.timestamp.second for r in low.collect()] == [40]
+    assert table.rows(spark).where("event_type = 'Low'").count() == 2

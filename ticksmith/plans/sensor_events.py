@@ -188,25 +188,38 @@ def ingest_silence_rows(readings: DataFrame) -> DataFrame:
     return ev.silence_alerts(times, SILENCE_TIMEOUT_S, HORIZON)
 
 
-def ingest_tables(readings: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(measurement rows, alert rows) of the ingest job from parsed readings."""
-    measurements = explode_properties(readings).select(
-        "device_id", "timestamp", "property_measured", "value",
-        F.lit(None).cast("string").alias("units_of_measurement"), "device_version")
-    silence = ingest_silence_rows(readings)
-    silence_rows = silence.select(
+def measurement_columns(measurements: DataFrame) -> DataFrame:
+    """Flattened readings as rows of the measurement table."""
+    return measurements.select("device_id", "timestamp", "property_measured", "value",
+                               F.lit(None).cast("string").alias("units_of_measurement"), "device_version")
+
+
+def silence_measurements(silence: DataFrame) -> DataFrame:
+    """Silence times as rows of the measurement table."""
+    return silence.select(
         "device_id", "timestamp", F.lit(ev.SILENCE_EVENT).alias("property_measured"),
         F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("units_of_measurement"),
         "device_version")
-    return measurements.unionByName(silence_rows), alert_rows(measurements, rules, silence, ev.version_changes(readings))
 
 
-def alert_rows(measurements: DataFrame, rules: DataFrame, silence: DataFrame, changes: DataFrame) -> DataFrame:
-    """Rows of the alert table: measurements that match a rule, silence times and version changes."""
-    rule_hits = ev.rule_alerts(measurements, rules).select(
+def ingest_tables(readings: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(measurement rows, alert rows) of the ingest job from parsed readings."""
+    measurements = measurement_columns(explode_properties(readings))
+    silence = ingest_silence_rows(readings)
+    alerts = threshold_alerts(measurements, rules).unionByName(order_alerts(silence, ev.version_changes(readings)))
+    return measurements.unionByName(silence_measurements(silence)), alerts
+
+
+def threshold_alerts(measurements: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows of the alert table for measurements that match a rule."""
+    return ev.rule_alerts(measurements, rules).select(
         "device_id", F.col("rule_event_type").alias("event_type"), F.col("rule_severity").alias("severity"),
         "device_version", F.lit(None).cast("string").alias("comments"), "timestamp",
         "property_measured", "value")
+
+
+def order_alerts(silence: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows of the alert table for silence times and version changes."""
     silence_alerts = silence.select(
         "device_id", F.lit(ev.SILENCE_EVENT).alias("event_type"),
         F.lit(ev.SILENCE_SEVERITY).alias("severity"), "device_version",
@@ -218,7 +231,7 @@ def alert_rows(measurements: DataFrame, rules: DataFrame, silence: DataFrame, ch
         F.format_string("Device version changed from %s to %s", "old_version", "new_version").alias("comments"),
         "timestamp", F.lit(ev.VERSION_EVENT).alias("property_measured"),
         F.lit(None).cast("double").alias("value"))
-    return rule_hits.unionByName(silence_alerts).unionByName(version_alerts)
+    return silence_alerts.unionByName(version_alerts)
 
 
 def sensor_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,23 +47,21 @@ def payload_readings(messages: DataFrame, payload: str = "payload", time_col: st
     that do not parse, and readings without a parseable ``ts``, go to the
     dead letters with the input, a reason and the message time.
     """
-    parsed = parse_payloads(messages, payload)
-    bad_payload = parsed.where(F.col("_parsed").isNull()).select(
-        F.col(payload).alias("input_data"), F.lit("unparseable payload").alias("error_message"),
-        F.col(time_col).alias("ts"))
-    devices = parsed.where(F.col("_parsed").isNotNull()).select(
-        *keep, time_col, F.explode("_parsed").alias("device_id", "_readings"))
-    readings = devices.select(*keep, time_col, "device_id",
-                              F.posexplode_outer("_readings").alias("reading_pos", "_r")
-                              ).where(F.col("_r").isNotNull())
+    # Outer explodes, filtered afterwards: a filter on the parsed payload would have Spark parse it once more.
+    parsed = parse_payloads(messages, payload).select(*keep, time_col, "_parsed", F.col("_parsed").isNull().alias("_failed"),
+                                                      F.when(F.col("_parsed").isNull(), F.col(payload)).alias("_text"))
+    devices = parsed.select(*keep, time_col, "_failed", "_text", F.explode_outer("_parsed").alias("device_id", "_readings"))
+    readings = devices.select(*keep, time_col, "_failed", "_text", "device_id",
+                              F.posexplode_outer("_readings").alias("reading_pos", "_r"))
     readings = readings.withColumn("timestamp", parse_iso_utc(F.col("_r")["ts"]))
-    bad_reading = readings.where(F.col("timestamp").isNull()).select(
-        F.to_json(F.create_map(F.col("device_id"), F.col("_r"))).alias("input_data"),
-        F.lit("reading without a parseable ts").alias("error_message"), F.col(time_col).alias("ts"))
+    bad = readings.where((F.col("_failed") | F.col("_r").isNotNull()) & F.col("timestamp").isNull()).select(
+        F.when(F.col("_failed"), F.col("_text")).otherwise(F.to_json(F.create_map(F.col("device_id"), F.col("_r")))).alias("input_data"),
+        F.when(F.col("_failed"), "unparseable payload").otherwise("reading without a parseable ts").alias("error_message"),
+        F.col(time_col).alias("ts"))
     good = readings.where(F.col("timestamp").isNotNull()).select(
         *keep, "device_id", "reading_pos", "timestamp", F.col("_r")["device_version"].alias("device_version"),
         F.map_filter("_r", lambda k, v: ~k.isin(*READING_META_KEYS)).alias("properties"))
-    return good, bad_payload.unionByName(bad_reading)
+    return good, bad
 
 
 def explode_properties(readings: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
-"""An alert table that a stream of gateway messages keeps right, however late readings arrive.
+"""Tables that a stream of gateway messages keeps right, however late readings arrive.
 
-Alerts are stored by the hour that they fall in.  What an hour's alerts depend on
-is its own readings and, for each device, the newest reading and version from
-before it.  So each micro-batch works out again the hours that its readings touch,
+A message is parsed once, and its measurements and threshold alerts are added with
+its micro-batch.  Silence and version alerts depend on the order of readings, so they
+are stored by the hour that they fall in.  What an hour's alerts depend on is the times
+and versions of its own readings and, for each device, the newest reading and version
+from before it.  So each micro-batch works out again the hours that its readings touch,
 and replaces them; other hours stay as they are.
 """
 
@@ -16,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksmith.functions.ranges import explode_range
 from ticksmith.functions.time import bar_index, to_micros, width_micros
-from ticksmith.plans.sensor_events import ALERT_COLUMNS, alert_rows
-from ticksmith.sinks.commits import commit, read_commits, replace_parts
+from ticksmith.plans.sensor_events import ALERT_COLUMNS, order_alerts, threshold_alerts
+from ticksmith.sinks.commits import commit, commit_log, read_commits, replace_parts
 from ticksmith.sources.sensor import explode_properties, payload_readings
 from ticksmith.streaming.jobs import ALERT_SCHEMA
 
@@ -28,6 +30,10 @@ DEAD_LETTERS = "input_data string, error_message string, ts timestamp"
 PROGRESS = "part string, now bigint"
 
 
+def _tasks(spark: SparkSession) -> int:
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 @dataclass(frozen=True)
 class AlertTable:
     """Alerts under ``path`` with the readings, dead letters and progress behind them.
@@ -52,7 +58,7 @@ class AlertTable:
         newest_message = batch.agg(F.max(F.unix_micros("publish_time"))).first()[0]
         if newest_message is None:
             return
-        readings, dead = payload_readings(batch.dropDuplicates(["message_id"]))
+        readings, dead = payload_readings(self._unseen(batch, part))
         commit(dead, f"{self.path}/dead_letters", part)
         readings = readings.withColumn("hour", bar_index("timestamp", self.hour_s)).sortWithinPartitions("hour")
         commit(readings, f"{self.path}/readings", part)
@@ -60,8 +66,19 @@ class AlertTable:
         versioned = F.when(F.col("device_version").isNotNull(), F.struct("timestamp", "device_version"))
         commit(new.groupBy("device_id", "hour").agg(F.max("timestamp").alias("last"), F.max(versioned).alias("versioned")),
                f"{self.path}/newest", part)
-        now = max(newest_message, before or newest_message)
-        self._refresh(spark, part, before, now)
+        self._add_measurements(explode_properties(new), part)
+        self._refresh(spark, part, before, max(newest_message, before or newest_message))
+
+    def _unseen(self, batch: DataFrame, part: str) -> DataFrame:
+        """The messages of a batch, each once, without those of earlier batches."""
+        spark, table = batch.sparkSession, f"{self.path}/readings"
+        earlier = [p for p in commit_log(spark, table) if p != part]
+        # Parsing costs far more than the size of the messages suggests, so the number of tasks is set.
+        messages = batch.repartition(_tasks(spark), "message_id").dropDuplicates(["message_id"])
+        return messages.join(read_commits(spark, table, READINGS, earlier).select("message_id"), "message_id", "left_anti")
+
+    def _add_measurements(self, measurements: DataFrame, part: str) -> None:
+        commit(threshold_alerts(measurements, self.rules), f"{self.path}/alerts", part)
 
     def close(self, spark: SparkSession) -> None:
         """At the end of the input: give silence alerts up to the horizon."""
@@ -91,21 +108,27 @@ class AlertTable:
         if before is not None:
             hours |= set(range(before // width, end // width + 1))
         if hours:
-            replace_parts(self._alerts(spark, newest, sorted(hours), end), f"{self.path}/alerts", "hour", sorted(hours))
+            self._replace_hours(self._order_alerts(spark, newest, sorted(hours), end), sorted(hours))
+        self._finish(spark, part, before, now)
         commit(spark.createDataFrame([(part, now)], PROGRESS).coalesce(1), f"{self.path}/progress", part)
 
-    def _alerts(self, spark: SparkSession, newest: DataFrame, hours: list[int], end: int) -> DataFrame:
-        """All alerts that fall in some hours, silence only up to ``end``."""
+    def _replace_hours(self, alerts: DataFrame, hours: list[int]) -> None:
+        replace_parts(alerts, f"{self.path}/alerts", "hour", hours)
+
+    def _finish(self, spark: SparkSession, part: str, before: int | None, now: int) -> None:
+        """What else belongs to a batch once its alerts are in the table."""
+
+    def _order_alerts(self, spark: SparkSession, newest: DataFrame, hours: list[int], end: int) -> DataFrame:
+        """The silence and version alerts that fall in some hours, silence only up to ``end``."""
         width, step, t = width_micros(self.hour_s), F.lit(width_micros(self.timeout_s)), F.unix_micros("timestamp")
-        readings = read_commits(spark, f"{self.path}/readings", READINGS).where(F.col("hour").isin(hours)).dropDuplicates(
-            ["message_id", "device_id", "reading_pos"])
+        readings = read_commits(spark, f"{self.path}/readings", READINGS).where(F.col("hour").isin(hours))
         # What each hour takes over from before it, as readings of its own.
         applies = F.filter(F.array(*map(F.lit, hours)), lambda h: (h > F.col("hour")) & (h <= F.coalesce("next_hour", h)))
         earlier = newest.withColumn("hour", F.explode(applies))
         columns = ["device_id", "hour", "timestamp", "device_version"]
         rows = readings.select(*columns).unionByName(
             earlier.select("device_id", "hour", F.col("last").alias("timestamp"), F.lit(None).cast("string").alias("device_version"))).unionByName(
-            earlier.where("versioned is not null").select("device_id", "hour", "versioned.*"))
+            earlier.where("versioned is not null").select("device_id", "hour", "versioned.*")).repartition(_tasks(spark), "device_id", "hour")
 
         order = Window.partitionBy("device_id", "hour").orderBy("timestamp")
         times = rows.groupBy("device_id", "hour", "timestamp").agg(F.max("device_version").alias("device_version")).select(
@@ -122,8 +145,9 @@ class AlertTable:
         previous = F.lag("device_version").over(Window.partitionBy("device_id", "hour").orderBy("timestamp", "device_version"))
         changes = pairs.withColumn("old_version", previous).where((F.col("old_version") != F.col("device_version")) & (t >= start)).select(
             "device_id", "timestamp", "old_version", F.col("device_version").alias("new_version"))
-        return alert_rows(explode_properties(readings), self.rules, silence, changes).select(
-            *ALERT_COLUMNS, bar_index("timestamp", self.hour_s).alias("hour"))
+        alerts = order_alerts(silence, changes).select(*ALERT_COLUMNS, bar_index("timestamp", self.hour_s).alias("hour"))
+        # A few files for each hour, not one from every task.
+        return alerts.repartition(_tasks(spark), "hour", F.pmod(F.hash("device_id"), F.lit(4)))
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The alerts as they stand."""
