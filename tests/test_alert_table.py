@@ -10,7 +10,7 @@ from ticksmith.plans.sensor_events import HORIZON, ingest_tables
 from ticksmith.session import run_folder
 from ticksmith.sinks.commits import read_commits
 from ticksmith.sources.sensor import payload_readings
-from ticksmith.streaming.alerts import AlertTable
+from ticksmith.streaming.alerts import AlertTable, IngestTables
 from ticksmith.streaming.jobs import ALERT_SCHEMA
 
 DAY = datetime(2026, 3, 2)
@@ -53,6 +53,28 @@ def test_table_equals_the_batch_job(spark):
     assert [r.input_data for r in table.dead_letters(spark).collect()] == ["{broken"]
 
 
+def test_ingest_tables_equal_the_batch_job(spark):
+    rules = spark.createDataFrame([("Low", "High", "hot", "flow", 3.0, "<")], RULES)
+    # Made up for the test: one reading comes ten hours late, and a message comes again in a later batch.
+    late = (901, DAY + timedelta(hours=11), "g", json.dumps({"hot": [{"ts": "2026-03-02T01:00:07Z", "flow": 1, "device_version": "9"}]}))
+    rows = sorted([*gateway_messages(), late], key=lambda r: r[1])
+    tables = IngestTables(run_folder(spark, "ingest"), rules, HORIZON)
+    for i, part in enumerate([rows[:100], rows[99:]]):
+        tables.add(spark.createDataFrame(part, MESSAGES), i)
+        tables.add(spark.createDataFrame(part, MESSAGES), i)
+        published = tables.messages(spark).collect()
+    tables.close(spark)
+    measurements, alerts = ingest_tables(payload_readings(spark.createDataFrame(rows, MESSAGES))[0], rules)
+    for found, expected in ((tables.measurements(spark), measurements), (tables.rows(spark), alerts)):
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.select(found.columns).collect()))
+    # Each threshold alert is published with its batch, silence only once its hour is final.
+    messages = [json.loads(r.message) for r in tables.messages(spark).collect()]
+    low = [r for r in alerts.collect() if r.event_type == "Low"]
+    assert len([m for m in messages if m["event_type"] == "Low"]) == len(low) == sum('"event_type":"Low"' in r.message for r in published)
+    assert {m["timestamp"][:13] for m in messages if m["event_type"] == "Device Error"} >= {"2026-03-02T00", "2026-03-02T23"}
+    assert max(m["timestamp"] for m in map(json.loads, (r.message for r in published)) if m["event_type"] == "Device Error") < "2026-03-02T08"
+
+
 def test_threshold_alerts_are_not_worked_out_again(spark):
     """A late reading replaces the silence and version alerts of its hour only."""
     rules = spark.createDataFrame([("Low", "High", "hot", "flow", 3.0, "<")], RULES)

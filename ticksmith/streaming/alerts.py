@@ -18,10 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksmith.functions.ranges import explode_range
 from ticksmith.functions.time import bar_index, to_micros, width_micros
-from ticksmith.plans.sensor_events import ALERT_COLUMNS, order_alerts, threshold_alerts
+from ticksmith.operators.events import SILENCE_EVENT
+from ticksmith.plans.sensor_events import (ALERT_COLUMNS, alert_messages_from, measurement_columns, order_alerts, silence_measurements,
+                                           threshold_alerts)
 from ticksmith.sinks.commits import commit, commit_log, read_commits, replace_parts
 from ticksmith.sources.sensor import explode_properties, payload_readings
-from ticksmith.streaming.jobs import ALERT_SCHEMA
+from ticksmith.streaming.jobs import ALERT_SCHEMA, MEASUREMENT_SCHEMA
 
 READINGS = ("message_id bigint, device_id string, reading_pos int, timestamp timestamp, device_version string, "
             "properties map<string,string>, hour bigint")
@@ -160,3 +162,45 @@ class AlertTable:
     def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         """Take in all that a stream holds now, from where ``checkpoint`` left off."""
         return stream.writeStream.foreachBatch(self.add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+@dataclass(frozen=True)
+class IngestTables(AlertTable):
+    """The alert table with a table of measurements, silence included, and the alerts as JSON messages.
+
+    A message can't be taken back.  Threshold alerts are published with their batch, silence
+    and version alerts once the newest message is ``delay_s`` past their hour, or at :meth:`close`.
+    """
+
+    delay_s: float = 4 * 3600
+
+    def _add_measurements(self, measurements: DataFrame, part: str) -> None:
+        spark = measurements.sparkSession
+        commit(measurement_columns(measurements), f"{self.path}/measurements", part)
+        super()._add_measurements(measurements, part)
+        alerts = read_commits(spark, f"{self.path}/alerts", ALERT_SCHEMA, [part])
+        commit(alert_messages_from(alerts), f"{self.path}/messages", part, fmt="text")
+
+    def _replace_hours(self, alerts: DataFrame, hours: list[int]) -> None:
+        super()._replace_hours(alerts, hours)
+        spark = alerts.sparkSession
+        written = read_commits(spark, f"{self.path}/alerts", ALERT_SCHEMA, [str(h) for h in hours])
+        silence = silence_measurements(written.where(F.col("event_type") == SILENCE_EVENT))
+        replace_parts(silence.withColumn("hour", bar_index("timestamp", self.hour_s)), f"{self.path}/measurements", "hour", hours)
+
+    def _finish(self, spark: SparkSession, part: str, before: int | None, now: int) -> None:
+        def first_open(moment: int) -> int:
+            return (moment - width_micros(self.delay_s)) // width_micros(self.hour_s)
+
+        hours = [int(p) for p in commit_log(spark, f"{self.path}/alerts") if not p.startswith("batch-")]
+        final = [str(h) for h in hours if (before is None or h >= first_open(before)) and (part == "end" or h < first_open(now))]
+        alerts = read_commits(spark, f"{self.path}/alerts", ALERT_SCHEMA, final)
+        commit(alert_messages_from(alerts), f"{self.path}/messages", f"final-{part}", fmt="text")
+
+    def measurements(self, spark: SparkSession) -> DataFrame:
+        """The measurements as they stand, with a row for each silence alert."""
+        return read_commits(spark, f"{self.path}/measurements", MEASUREMENT_SCHEMA)
+
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """The alerts published so far, each as JSON."""
+        return read_commits(spark, f"{self.path}/messages", "message string", fmt="text")
