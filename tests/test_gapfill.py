@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from ticksmith.functions.time import bar_index
-from ticksmith.operators.gapfill import gap_fill
+from ticksmith.operators.bars import tumbling_bars
+from ticksmith.operators.gapfill import fill_bars, gap_fill
 from ticksmith.plans import gap_fill as gf
 
 T0 = datetime(2000, 1, 1, tzinfo=timezone.utc)
@@ -62,3 +63,18 @@ def test_ttl_fill_matches_sql_and_never_shares_a_window(spark, sf_small):
     w = out.withColumn("b", bar_index("ts", 60)).groupBy("device_id", "property_measured", "b") \
         .agg(F.bool_or("is_gap_fill").alias("f"), F.bool_or(~F.col("is_gap_fill")).alias("r"))
     assert w.where("f and r").count() == 0
+
+
+def test_filled_bars_equal_bars_of_filled_points(spark):
+    day = 86_400
+    seconds = [0, 1, 1, 59, 60, 400, day - 61, day - 1, day + 130, day + 3_000, 2 * day - 1, 2 * day]
+    rows = [(key, minor, T0 + timedelta(seconds=s + shift), value, 2.0)
+            for key, minor, shift in (("A", "m", 0), ("A", "n", 30), (None, "m", 7_200), ("B", None, 7_200))
+            for s, value in zip(seconds, [1.0, None, 3.0, 3.0, None, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0, 11.0])]
+    points = spark.createDataFrame(rows * 2, "major_key string, minor_key string, ts timestamp, value double, volume double")
+    expected = tumbling_bars(gap_fill(points, KEYS, 60, ttl_s=300, hold=True), KEYS, 60, volume="volume")
+    found = fill_bars(tumbling_bars(points, KEYS, 60, volume="volume"), KEYS, 60, 300)
+    totals = [F.when(~F.col("is_all_gap_fill"), F.col(c)).alias(c) for c in ("price_vol", "sum_vol")]
+    columns = [*KEYS, "bar", "window_start", "last_value", "is_all_gap_fill", *totals]
+    assert sorted(map(str, found.select(*columns).collect())) == sorted(map(str, expected.select(*columns).collect()))
+    assert fill_bars(tumbling_bars(points.limit(0), KEYS, 60, volume="volume"), KEYS, 60, 300).isEmpty()

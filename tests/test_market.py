@@ -101,6 +101,11 @@ def test_filled_prices_stay_between_bid_and_ask(spark, market):
     assert {(r.major_key, r.window_start): (r.vwap, r.bounded) for r in value_in_bounds(spark, folder).collect()} == expected
 
 
+def test_bounded_prices_read_each_feed_once(spark, market):
+    plan = value_in_bounds(spark, market[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+
+
 def test_groups_and_dense_alignment(spark, market):
     folder, points = market
     series = [("one", "A", "askPrice"), ("one", "B", "tradePrice"), ("IDX", "A", "askPrice"), ("IDX", "A", "tradePrice"), ("IDX", "none", "x")]

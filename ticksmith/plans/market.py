@@ -10,7 +10,7 @@ from ticksmith.functions.time import parse_iso_local
 from ticksmith.operators import align
 from ticksmith.operators.asof import join_latest
 from ticksmith.operators.bars import tumbling_bars
-from ticksmith.operators.gapfill import gap_fill
+from ticksmith.operators.gapfill import fill_bars, gap_fill
 from ticksmith.operators.indicators import trailing_metrics
 from ticksmith.operators.points import measurements_to_points
 from ticksmith.session import use_utc
@@ -126,8 +126,7 @@ def value_in_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = trade_price_points(spark, data_dir)
     quotes = quote_feed(spark, data_dir)[0].where(F.col("minor_key").isin("askPrice", "bidPrice"))
     pts = trades.unionByName(quotes.withColumn("volume", F.lit(None).cast("double")))
-    filled = gap_fill(pts, SERIES, BAR_WIDTH_S, ttl_s=FILL_TTL_S, hold=True)
-    bars = tumbling_bars(filled, SERIES, BAR_WIDTH_S, volume="volume")
+    bars = fill_bars(tumbling_bars(pts, SERIES, BAR_WIDTH_S, volume="volume"), SERIES, BAR_WIDTH_S, FILL_TTL_S)
     priced = trailing_metrics(bars, SERIES, BAR_WIDTH_S, LOOKBACK_S, ["vwap"])
     out = align.value_in_bounds(priced, "minor_key", "tradePrice", "bidPrice", "askPrice", "vwap", "bounded")
     return out.select("major_key", "window_start", "vwap", "bounded")
