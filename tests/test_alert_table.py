@@ -6,7 +6,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from ticksmith.plans.sensor_events import HORIZON, ingest_tables
+from ticksmith.plans.sensor_events import HORIZON, ingest_tables, load_rules, sensor_alerts_job
 from ticksmith.session import run_folder
 from ticksmith.sinks.commits import read_commits
 from ticksmith.sources.sensor import payload_readings
@@ -16,6 +16,7 @@ from ticksmith.streaming.jobs import ALERT_SCHEMA
 DAY = datetime(2026, 3, 2)
 MESSAGES = "message_id bigint, publish_time timestamp, gateway_id string, payload string"
 RULES = "event_type string, severity string, device_id string, property_measured string, baseline_value double, condition string"
+STORED_RULES = RULES.replace("device_id string", "device_id array<string>")
 
 
 def gateway_messages() -> list[tuple]:
@@ -85,3 +86,21 @@ def test_threshold_alerts_are_not_worked_out_again(spark):
     low = read_commits(spark, f"{table.path}/alerts", ALERT_SCHEMA, ["batch-0"])
     assert [r.timestamp.second for r in low.collect()] == [40]
     assert table.rows(spark).where("event_type = 'Low'").count() == 2
+
+
+def test_stored_messages_are_parsed_once(spark):
+    folder = run_folder(spark, "gateway")
+    # Made up for the test: copies, readings without a property, with null values or without a time, and a device without readings.
+    odd = json.dumps({"b": [{"ts": "2026-03-02T03:00:00Z"}, {"flow": 9}, {"ts": "2026-03-02T03:00:00Z", "flow": None, "device_version": "2"},
+                            {"ts": "2026-03-02T03:00:10Z", "flow": "9"}], "": [{"ts": "2026-03-02T04:00:00Z", "flow": 9}], "none": []})
+    rows = [*gateway_messages(), (950, DAY + timedelta(hours=3), "g", odd)]
+    spark.createDataFrame(rows + rows[:50], MESSAGES).write.parquet(f"{folder}/sensor_messages.parquet")
+    rules = [("Low", "High", ["hot", "hot", None, ""], "flow", 3.0, "<"), ("Nine", None, ["b", ""], "flow", 9.0, "=="), ("None", "Low", None, "flow", 0.0, ">")]
+    spark.createDataFrame(rules, STORED_RULES).write.parquet(f"{folder}/event_rules.parquet")
+    found = sensor_alerts_job(spark, folder)
+    expected = ingest_tables(payload_readings(spark.createDataFrame(rows, MESSAGES))[0], load_rules(spark, folder))[1]
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    plan = found._jdf.queryExecution()
+    assert "from_json" not in plan.optimizedPlan().toString()
+    # Silence and version changes each shuffle a device's readings once for both their scans.
+    assert plan.executedPlan().toString().split("Initial Plan")[0].count("ReusedExchange") == 2

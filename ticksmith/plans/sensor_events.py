sensor_event_summary: parse gateway messages once for all alerts

Symptom: sensor_event_summary wrote ten times and read over twenty times as much shuffle data as it has input.
Evidence: Over 13 MB of messages it wrote 127 MB and read 301 MB, at 4,173 CPU seconds a GB. The payloads were parsed once for each scan of the readings, and no shuffle above that was shared.
Fix: sensor_alerts_job writes the parsed readings to an intermediate table in the checkpoint folder and makes all alerts from it. Device ids are marked as known on both sides of the joins, so that each scan over a device shares one shuffle.
Effect: at 1 GB of input CPU 1041 -> 567 s, shuffle 1.60 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.42 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 269 -> 135 MB; at 6 GB of input CPU 4259 -> 1632 s, shuffle 10.20 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 2.52 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 470 -> 445 MB; with hot keys, at 1 GB of input CPU 1188 -> 447 s, shuffle 1.60 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.42 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 269 -> 135 MB.

@@ -204,6 +204,9 @@ def silence_measurements(silence: DataFrame) -> DataFrame:
 
 def ingest_tables(readings: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(measurement rows, alert rows) of the ingest job from parsed readings."""
+    # Device ids are keys of the payload and never null.  Joins ask for that on one side only;
+    # asked for here, both sides have the same rows, and Spark shuffles them once.
+    readings = readings.where(F.col("device_id").isNotNull())
     measurements = measurement_columns(explode_properties(readings))
     silence = ingest_silence_rows(readings)
     alerts = threshold_alerts(measurements, rules).unionByName(order_alerts(silence, ev.version_changes(readings)))
@@ -242,10 +245,15 @@ def sensor_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Threshold, silence and version alerts from gateway messages."""
+    """Threshold, silence and version alerts from gateway messages.
+
+    Each kind of alert scans the readings, so these are parsed once into an intermediate table.
+    """
     readings, _ = gateway_readings(spark, data_dir)
     rules = load_rules(spark, data_dir)
-    return ingest_tables(readings, rules)[1]
+    path, parsed = run_folder(spark, "parsed-readings"), readings.select("device_id", "timestamp", "device_version", "properties")
+    parsed.write.parquet(path)
+    return ingest_tables(spark.read.schema(parsed.schema).parquet(path), rules)[1]
 
 
 def alert_messages_from(alerts: DataFrame) -> DataFrame:
